@@ -54,7 +54,8 @@ def money(c: Column) -> Column:
 
 
 def _digits_to_long(c: Column) -> Column:
-    return F.when(c != "", c.try_cast("bigint"))
+    """Digits as a bigint; an empty string (no digits) gives NULL."""
+    return c.try_cast("bigint")
 
 
 def leading_int(c: Column) -> Column:

@@ -58,12 +58,22 @@ def _card_structs(nodes):
     cards = F.transform(
         N.select(nodes, "card"),
         lambda c: F.struct(
-            N.first_of(nodes, "a", N.first_of(nodes, "title", c)).alias("a"),
+            N.first_of(nodes, "title", c).alias("title"),
             F.when(F.size(N.inside(nodes, "white", c)) > 0, "W").otherwise("").alias("white"),
             F.when(F.size(N.inside(nodes, "black", c)) > 0, "B").otherwise("").alias("black"),
         ),
     )
-    return F.filter(cards, lambda c: c["a"].isNotNull())
+    return cards
+
+
+def _card_links(cards):
+    with_link = F.transform(
+        cards,
+        lambda c: F.struct(
+            N.first_of(F.col("nodes"), "a", c["title"]).alias("a"), c["white"].alias("white"), c["black"].alias("black")
+        ),
+    )
+    return F.filter(with_link, lambda c: c["a"].isNotNull())
 
 
 def complex_cards(fetched: DataFrame, regions: DataFrame) -> DataFrame:
@@ -73,7 +83,8 @@ def complex_cards(fetched: DataFrame, regions: DataFrame) -> DataFrame:
     el = select_elements(pages, CARD_SELECTORS)
     card = F.col("col")
     link = ustrip(N.attr(card["a"], "href"))
-    return el.select("region", "root_url", "page_num", F.posexplode(_card_structs(F.col("nodes")))).select(
+    el = el.select("region", "root_url", "page_num", "nodes", _card_structs(F.col("nodes")).alias("cards"))
+    return el.select("region", "root_url", "page_num", F.posexplode(_card_links(F.col("cards")))).select(
         "region",
         "page_num",
         F.col("pos").cast("int").alias("pos"),
