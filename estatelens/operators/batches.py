@@ -80,7 +80,7 @@ def quarantine(files: DataFrame, kind: str, pattern: str) -> DataFrame:
     )
 
 
-def _as_string_list(v: Column) -> Column:
+def as_string_list(v: Column) -> Column:
     """A record value as a list: a string becomes a one-item list."""
     return F.when(
         F.schema_of_variant(v) == "STRING", F.array(F.variant_get(v, "$", "string"))
@@ -109,7 +109,7 @@ def flat_records(files: DataFrame) -> DataFrame:
         "page_num",
         F.col("idx").cast("int").alias("idx"),
         F.transform_values(
-            F.try_variant_get("rec", "$", "map<string,variant>"), lambda k, v: _as_string_list(v)
+            F.try_variant_get("rec", "$", "map<string,variant>"), lambda k, v: as_string_list(v)
         ).alias("fields"),
         "path",
         "modified_at",

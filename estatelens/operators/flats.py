@@ -40,7 +40,7 @@ def last_wins_map(entries: Column) -> Column:
     return F.map_from_entries(N.last_wins(entries, "key"))
 
 
-def _main_pairs(nodes: Column, info: Column) -> Column:
+def main_pairs(nodes: Column, info: Column) -> Column:
     labels = F.transform(N.inside(nodes, "name", info), N.text)
     values = N.inside(nodes, "value", info)
     return N.pair_by_position(labels, values)
@@ -85,7 +85,7 @@ def flat_details(fetched: DataFrame) -> DataFrame:
     )
     s2 = s1.select(
         "*",
-        _main_pairs(nodes, col("info")).alias("pairs"),
+        main_pairs(nodes, col("info")).alias("pairs"),
         N.pair_by_position(
             F.transform(N.inside(nodes, "header", col("house_div")), N.text), N.inside(nodes, "field", col("house_div"))
         ).alias("house_pairs"),
@@ -153,7 +153,7 @@ def flat_fetch_prices(fetched: DataFrame) -> DataFrame:
     )
     el = select_elements(ok.select("url", "page_id", "fetched_at", "html"), PRICE_SELECTORS)
     staged = el.select("url", "page_id", "fetched_at", "nodes", N.first_of(F.col("nodes"), "info").alias("info"))
-    main = main_map(_main_pairs(F.col("nodes"), F.col("info")))
+    main = main_map(main_pairs(F.col("nodes"), F.col("info")))
     return (
         staged.select("url", "page_id", "fetched_at", F.array_join(main["main_Цена"], "\n").alias("price_text"))
         .dropDuplicates(["url", "page_id"])

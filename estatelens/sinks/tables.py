@@ -27,19 +27,22 @@ def save_catalog_table(df: DataFrame, database: str, name: str) -> None:
     df.write.format("parquet").mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
 
 
-def keyed_table_upsert(changes: DataFrame, path: str, key: str, version: str, batch_id: str) -> None:
+def keyed_table_upsert(
+    changes: DataFrame, path: str, key: str | list[str], version: str, batch_id: str | int
+) -> None:
     """Append versioned rows for keys; the newest ``version`` of a key wins
     on read. ``batch_id`` names the batch for auditing."""
     changes.withColumn("_batch", F.lit(str(batch_id))).write.mode("append").parquet(path)
 
 
-def keyed_table_read(spark: SparkSession, path: str, key: str, version: str) -> DataFrame:
+def keyed_table_read(spark: SparkSession, path: str, key: str | list[str], version: str) -> DataFrame:
     """Current rows of a keyed table: per key, the row with the greatest
     ``version`` (a map-side partial aggregate, so hot keys stay cheap)."""
+    keys = [key] if isinstance(key, str) else list(key)
     log = spark.read.parquet(path).drop("_batch")
-    cols = [c for c in log.columns if c != key]
-    return log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_r")).select(
-        key, *[F.col(f"_r.{c}").alias(c) for c in cols]
+    cols = [c for c in log.columns if c not in keys]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_r")).select(
+        *keys, *[F.col(f"_r.{c}").alias(c) for c in cols]
     )
 
 
