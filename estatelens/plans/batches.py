@@ -184,3 +184,30 @@ def resume_complexes_load(spark: SparkSession, base_dir: str, limit: int = 0) ->
     plan = L.plan_complexes_pages(fetched, regions, limit)
     done = B.done_pages(S.complex_batch_files(spark, base_dir), B.COMPLEX_PATH)
     return plan.join(done, ["region", "page_num"], "left_anti")
+
+
+# Reference SQL (DuckDB) restating the validation and resume jobs.
+
+QUARANTINE_BAD_BATCHES_SQL = r"""
+WITH files AS (
+    SELECT 'flat' AS kind, path, modified_at, length, content,
+        regexp_full_match(path, 'cache/[^/]+/batches_load_[0-9]+\.txt') AS path_ok FROM flat_batch_files
+    UNION ALL
+    SELECT 'complex', path, modified_at, length, content,
+        regexp_full_match(path, 'json/[^/]+/page_[0-9]+\.json') FROM complex_batch_files
+),
+checked AS (
+    SELECT *, coalesce(
+        json_valid(content) AND json_type(content) = 'ARRAY'
+        AND coalesce(list_bool_and(list_transform(CAST(json_extract(content, '$[*]') AS JSON[]),
+                                                  lambda x: json_type(x) = 'OBJECT')), true),
+        false) AS loadable
+    FROM files
+)
+SELECT DISTINCT kind, path, modified_at,
+    CASE WHEN NOT loadable THEN 'unparsable'
+         WHEN NOT path_ok THEN 'bad_path'
+         ELSE 'length_mismatch' END AS reason
+FROM checked
+WHERE NOT loadable OR NOT path_ok OR length <> octet_length(encode(content))
+"""

@@ -380,3 +380,131 @@ def extract_text_job(spark: SparkSession, base_dir: str, selectors: dict | None
         N.text(n).alias("text"),
         N.strings(n).alias("strings"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names). These restate
+# the jobs above without an HTML parser, using the regular markup of the
+# listing pages, and serve as independent checks in the tests.
+
+_LATEST_OK_CTE = """
+ok AS (
+    SELECT DISTINCT page_id, url, fetched_at, html FROM fetched_pages
+    WHERE http_status = 200 AND html IS NOT NULL
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn FROM ok
+    ) WHERE rn = 1
+)"""
+
+_TAGGED_CTE = """
+tagged AS (
+    SELECT l.*, r.region, r.root_url, substr(l.url, length(r.root_url) + 1) AS rest
+    FROM latest l JOIN site_regions r ON starts_with(l.url, r.root_url || '/')
+)"""
+
+LATEST_FETCH_PER_URL_SQL = f"""
+WITH {_LATEST_OK_CTE},
+fetches AS (SELECT url, count(DISTINCT page_id) AS fetches FROM fetched_pages GROUP BY url)
+SELECT l.url, l.page_id, l.fetched_at, l.html, f.fetches
+FROM latest l JOIN fetches f USING (url)
+"""
+
+PAGE_REGIONS_SQL = """
+WITH u AS (SELECT DISTINCT url FROM fetched_pages),
+t AS (
+    SELECT u.url, r.region, substr(u.url, length(r.root_url) + 1) AS rest
+    FROM u LEFT JOIN site_regions r ON starts_with(u.url, r.root_url || '/')
+)
+SELECT url, region,
+    CASE WHEN region IS NULL THEN 'other'
+         WHEN rest = '/new-flats/' THEN 'count'
+         WHEN regexp_full_match(rest, '/new-flats/\\?page=[0-9]+') THEN 'flat_listing'
+         WHEN regexp_full_match(rest, '/buildings/\\?Building_page=[0-9]+') THEN 'complex_listing'
+         WHEN starts_with(rest, '/flats/') THEN 'flat'
+         WHEN starts_with(rest, '/zhk/') THEN 'complex'
+         ELSE 'other' END AS kind,
+    CASE WHEN region IS NOT NULL AND (regexp_full_match(rest, '/new-flats/\\?page=[0-9]+')
+                                      OR regexp_full_match(rest, '/buildings/\\?Building_page=[0-9]+'))
+         THEN CAST(regexp_extract(rest, '=([0-9]+)$', 1) AS BIGINT) END AS page_num
+FROM t
+"""
+
+FETCH_FAILURES_BY_REGION_SQL = """
+WITH f AS (
+    SELECT DISTINCT page_id, url, fetched_at, http_status, (http_status = 200 AND html IS NOT NULL) AS ok
+    FROM fetched_pages
+),
+t AS (
+    SELECT f.*, r.region, substr(f.url, length(r.root_url) + 1) AS rest
+    FROM f LEFT JOIN site_regions r ON starts_with(f.url, r.root_url || '/')
+),
+k AS (
+    SELECT *,
+        CASE WHEN region IS NULL THEN 'other'
+             WHEN rest = '/new-flats/' THEN 'count'
+             WHEN regexp_full_match(rest, '/new-flats/\\?page=[0-9]+') THEN 'flat_listing'
+             WHEN regexp_full_match(rest, '/buildings/\\?Building_page=[0-9]+') THEN 'complex_listing'
+             WHEN starts_with(rest, '/flats/') THEN 'flat'
+             WHEN starts_with(rest, '/zhk/') THEN 'complex'
+             ELSE 'other' END AS kind,
+        CAST(timezone('UTC', fetched_at) AS DATE) AS day
+    FROM t
+)
+SELECT region, kind, day, count(*) AS attempts, count(*) FILTER (WHERE ok) AS ok,
+    count(*) - count(*) FILTER (WHERE ok) AS failed,
+    coalesce(list_sort(list_distinct(list(http_status) FILTER (WHERE http_status <> 200))), []) AS statuses
+FROM k GROUP BY region, kind, day
+"""
+
+EXTRACT_FLAT_LINKS_SQL = f"""
+WITH {_LATEST_OK_CTE}, {_TAGGED_CTE},
+pages AS (
+    SELECT region, root_url, CAST(regexp_extract(rest, '=([0-9]+)$', 1) AS BIGINT) AS page_num,
+        regexp_extract_all(html, '<a class="title bind-click" href="([^"]*)"', 1) AS hrefs
+    FROM tagged WHERE regexp_full_match(rest, '/new-flats/\\?page=[0-9]+')
+)
+SELECT region, page_num, CAST(pos AS INTEGER) AS pos, href, root_url || href AS url FROM (
+    SELECT region, root_url, page_num, unnest(hrefs) AS href, generate_subscripts(hrefs, 1) - 1 AS pos FROM pages
+)
+"""
+
+FLATS_PAGE_COUNT_SQL = f"""
+WITH {_LATEST_OK_CTE}, {_TAGGED_CTE},
+c AS (
+    SELECT region, regexp_extract_all(html, '<span class="count">([^<]*)</span>', 1) AS counts
+    FROM tagged WHERE rest = '/new-flats/'
+)
+SELECT region, total, CAST(floor(total / 60) AS BIGINT) + 1 AS last_page FROM (
+    SELECT region, TRY_CAST(regexp_replace(counts[2], '[ ' || chr(160) || ']', '', 'g') AS BIGINT) AS total FROM c
+)
+"""
+
+COMPLEXES_PAGE_COUNT_SQL = f"""
+WITH {_LATEST_OK_CTE}, {_TAGGED_CTE},
+p AS (
+    SELECT region, TRY_CAST(regexp_extract_all(html, '<div class="page">([^<]*)</div>', 1)[-1] AS BIGINT) AS v
+    FROM tagged WHERE regexp_full_match(rest, '/buildings/\\?Building_page=[0-9]+')
+)
+SELECT region, max(v) AS last_page, count(*) AS pages_seen FROM p WHERE v IS NOT NULL GROUP BY region
+"""
+
+PLAN_FLATS_PAGES_SQL = f"""
+WITH counts AS ({FLATS_PAGE_COUNT_SQL})
+SELECT c.region, n AS page_num, r.root_url || '/new-flats/?page=' || CAST(n AS VARCHAR) AS url
+FROM counts c JOIN site_regions r USING (region), range(0, c.last_page + 1) t(n)
+WHERE c.last_page IS NOT NULL
+"""
+
+PLAN_COMPLEXES_PAGES_SQL = f"""
+WITH counts AS ({COMPLEXES_PAGE_COUNT_SQL})
+SELECT c.region, n AS page_num, r.root_url || '/buildings/?Building_page=' || CAST(n AS VARCHAR) AS url
+FROM counts c JOIN site_regions r USING (region), range(1, c.last_page + 1) t(n)
+"""
+
+DEDUPE_FLAT_LINKS_SQL = f"""
+WITH links AS ({EXTRACT_FLAT_LINKS_SQL})
+SELECT url, arg_min(region, (page_num, pos)) AS region, min(page_num) AS first_page,
+    arg_min(pos, (page_num, pos)) AS first_pos, count(*) AS times_listed, count(DISTINCT page_num) AS pages
+FROM links GROUP BY url
+"""
