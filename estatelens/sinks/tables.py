@@ -64,7 +64,6 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quoteAll": "false",
