@@ -46,6 +46,20 @@ def inside(nodes: Column, sel: str, parent: Column) -> Column:
     )
 
 
+def descendants(nodes: Column, parent: Column) -> Column:
+    """All nodes inside ``parent`` (any selector); NULL when the parent is NULL.
+
+    Scoping later lookups to this smaller array keeps them from scanning the
+    whole page again and again."""
+    return let(
+        parent,
+        lambda p: F.when(
+            p.isNotNull(),
+            F.filter(nodes, lambda n: (n["node_id"] > p["node_id"]) & (n["node_id"] <= p["end_id"])),
+        ),
+    )
+
+
 def count_inside(nodes: Column, sel: str, parent: Column) -> Column:
     """Number of ``sel`` nodes inside ``parent`` (NULL parent gives NULL)."""
     return F.size(inside(nodes, sel, parent))

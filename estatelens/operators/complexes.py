@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import nodes as N
 from estatelens.functions.html import Selector
+from estatelens.functions.stages import apply_stages, cached_stages
 from estatelens.functions.text import normalize_ws, ustrip
 from estatelens.operators.elements import select_elements
 from estatelens.operators.pages import latest_pages
@@ -120,51 +121,58 @@ def complex_details(fetched: DataFrame) -> DataFrame:
     value_text>> of known labels present), expert, people, builder, address,
     metro, sales_status, apartments, floors, ceiling, project_type, parking,
     deadline, description.
-
-    Each stage materialises the elements the next stage scopes into, so no
-    element search is repeated inside another.
     """
-    el = complex_pages(fetched)
+    return apply_stages(complex_pages(fetched), _complex_stages())
+
+
+@cached_stages
+def _complex_stages() -> list:
+    """Select stages of :func:`complex_details`. Each stage materialises the
+    elements the next stage scopes into, so no element search is repeated
+    inside another."""
+    stages: list = []
     nodes = F.col("nodes")
     col = F.col
-    s1 = el.select(
+    stages.append([
         "url",
         "page_id",
         "nodes",
         N.first_of(nodes, "block").alias("block"),
         N.first_of(nodes, "h1").alias("h1_node"),
         N.first_of(nodes, "description").alias("desc_div"),
-    )
-    s2 = s1.select(
+    ])
+    stages.append(["*", (N.descendants(nodes, col("block"))).alias("bnodes")])
+    bnodes = col("bnodes")
+    stages.append([
         "*",
         N.pair_by_position(
-            F.transform(N.inside(nodes, "name", col("block")), N.text), N.inside(nodes, "value", col("block"))
+            F.transform(N.inside(bnodes, "name", col("block")), N.text), N.inside(bnodes, "value", col("block"))
         ).alias("pairs"),
-        N.first_of(nodes, "deadline", col("block")).alias("deadline_card"),
-    )
+        N.first_of(bnodes, "deadline", col("block")).alias("deadline_card"),
+    ])
 
     def value_of(label: str) -> Column:
         return N.first(F.filter(col("pairs"), lambda e: e["label"] == F.lit(label)))["value"]
 
-    s3 = s2.select(
+    stages.append([
         "*",
         *[value_of(lab).alias(f"v{i}") for i, lab in enumerate(KNOWN_LABELS)],
-        N.first_of(nodes, "title", col("deadline_card")).alias("deadline_title"),
-    )
+        N.first_of(bnodes, "title", col("deadline_card")).alias("deadline_title"),
+    ])
     v = {lab: col(f"v{i}") for i, lab in enumerate(KNOWN_LABELS)}
-    s4 = s3.select(
+    stages.append([
         "*",
-        *[N.first_of(nodes, f"crit{i}", v[PEOPLE]).alias(f"crit{i}") for i in range(3)],
-        N.first_of(nodes, "aggregate", v[PEOPLE]).alias("agg"),
-        _expert_parts(nodes, v[EXPERT]).alias("expert_parts"),
-    )
-    s5 = s4.select(
+        *[N.first_of(bnodes, f"crit{i}", v[PEOPLE]).alias(f"crit{i}") for i in range(3)],
+        N.first_of(bnodes, "aggregate", v[PEOPLE]).alias("agg"),
+        _expert_parts(bnodes, v[EXPERT]).alias("expert_parts"),
+    ])
+    stages.append([
         "*",
-        *[N.first_of(nodes, "crit_label", col(f"crit{i}")).alias(f"crit_label{i}") for i in range(3)],
-        *[_stars(nodes, col(f"crit{i}")).alias(f"crit_stars{i}") for i in range(3)],
-        N.first_of(nodes, "count", col("agg")).alias("agg_count"),
-        _stars(nodes, col("agg")).alias("agg_stars"),
-    )
+        *[N.first_of(bnodes, "crit_label", col(f"crit{i}")).alias(f"crit_label{i}") for i in range(3)],
+        *[_stars(bnodes, col(f"crit{i}")).alias(f"crit_stars{i}") for i in range(3)],
+        N.first_of(bnodes, "count", col("agg")).alias("agg_count"),
+        _stars(bnodes, col("agg")).alias("agg_stars"),
+    ])
     complete = v[PEOPLE].isNotNull() & col("agg").isNotNull() & col("agg_count").isNotNull()
     for i in range(3):
         complete = complete & col(f"crit{i}").isNotNull() & col(f"crit_label{i}").isNotNull()
@@ -186,15 +194,16 @@ def complex_details(fetched: DataFrame) -> DataFrame:
             ).alias("criteria"),
         ),
     )
-    link = N.first_of(nodes, "link", v[BUILDER])
-    rating = N.first_of(nodes, "builder_rating", v[BUILDER])
-    p = N.first_of(nodes, "p", v[ADDRESS])
-    gps = N.first_of(nodes, "gps", v[ADDRESS])
-    spans = F.transform(N.inside(nodes, "span", col("deadline_title")), lambda x: ustrip(N.text(x)))
-    s6 = s5.select(
+    link = N.first_of(bnodes, "link", v[BUILDER])
+    rating = N.first_of(bnodes, "builder_rating", v[BUILDER])
+    p = N.first_of(bnodes, "p", v[ADDRESS])
+    gps = N.first_of(bnodes, "gps", v[ADDRESS])
+    spans = F.transform(N.inside(bnodes, "span", col("deadline_title")), lambda x: ustrip(N.text(x)))
+    stages.append([
         "url",
         "page_id",
         "nodes",
+        "bnodes",
         "block",
         "h1_node",
         "desc_div",
@@ -208,16 +217,16 @@ def complex_details(fetched: DataFrame) -> DataFrame:
         gps.alias("a_gps"),
         spans.alias("deadline_spans"),
         F.transform(N.inside(nodes, "p", col("desc_div")), N.text).alias("desc_ps"),
-    )
+    ])
 
     def text_of(lab: str) -> Column:
         return normalize_ws(N.text(v[lab]))
 
     def first_text(sel: str, lab: str) -> Column:
-        return normalize_ws(N.text(N.first_of(nodes, sel, v[lab])))
+        return normalize_ws(N.text(N.first_of(bnodes, sel, v[lab])))
 
     spans = col("deadline_spans")
-    return s6.select(
+    stages.append([
         "url",
         "page_id",
         col("block").isNotNull().alias("has_block"),
@@ -261,4 +270,5 @@ def complex_details(fetched: DataFrame) -> DataFrame:
             ),
         ).alias("deadline"),
         F.when(col("desc_div").isNotNull(), normalize_ws(F.array_join(col("desc_ps"), " "))).alias("description"),
-    )
+    ])
+    return stages

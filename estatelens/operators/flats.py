@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import nodes as N
 from estatelens.functions.html import Selector
+from estatelens.functions.stages import apply_stages, cached_stages
 from estatelens.functions.text import ustrip
 from estatelens.operators.elements import select_elements
 from estatelens.operators.pages import latest_pages, successful
@@ -71,10 +72,16 @@ def flat_details(fetched: DataFrame) -> DataFrame:
     array<string>>), has_bottom, description (array<string>), has_house,
     house (array<struct<label, value>>), complex_link.
     """
-    el = flat_pages(fetched)
+    return apply_stages(flat_pages(fetched), _flat_stages())
+
+
+@cached_stages
+def _flat_stages() -> list:
+    """Select stages of :func:`flat_details`."""
+    stages: list = []
     nodes = F.col("nodes")
     col = F.col
-    s1 = el.select(
+    stages.append([
         "url",
         "page_id",
         "fetched_at",
@@ -82,19 +89,19 @@ def flat_details(fetched: DataFrame) -> DataFrame:
         N.first_of(nodes, "info").alias("info"),
         N.first_of(nodes, "bottom").alias("bottom"),
         N.first_of(nodes, "house").alias("house_div"),
-    )
-    s2 = s1.select(
+    ])
+    stages.append([
         "*",
         main_pairs(nodes, col("info")).alias("pairs"),
         N.pair_by_position(
             F.transform(N.inside(nodes, "header", col("house_div")), N.text), N.inside(nodes, "field", col("house_div"))
         ).alias("house_pairs"),
-    )
-    s3 = s2.select(
+    ])
+    stages.append([
         "*",
         N.first(F.filter(col("pairs"), lambda e: e["label"] == F.lit("Комплекс")))["value"].alias("complex_value"),
-    )
-    return s3.select(
+    ])
+    stages.append([
         "url",
         "page_id",
         "fetched_at",
@@ -111,7 +118,8 @@ def flat_details(fetched: DataFrame) -> DataFrame:
             ),
         ).alias("house"),
         N.attr(N.first_of(nodes, "a", col("complex_value")), "href").alias("complex_link"),
-    )
+    ])
+    return stages
 
 
 def merged_entries(main: Column, description: Column, house: Column) -> Column:

@@ -216,7 +216,9 @@ def _fetch_prices(fetched: DataFrame) -> DataFrame:
 
 def price_changes_between_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Asking-price changes between consecutive successful fetches of a flat."""
-    prices = _fetch_prices(S.fetched_pages(spark, base_dir))
+    ensure_checkpoint_dir(spark)
+    # The narrow price series feeds three branches of the pairing; parse once.
+    prices = _fetch_prices(S.fetched_pages(spark, base_dir)).checkpoint()
     pairs = consecutive_pairs(prices, "url", "fetched_at", "page_id", ["price"])
     return pairs.where(
         F.col("prev.price").isNotNull()
