@@ -91,7 +91,11 @@ class Selector:
 class _Collector(HTMLParser):
     def __init__(self, selectors: dict[str, Selector]):
         super().__init__(convert_charrefs=True)
-        self.selectors = list(selectors.items())
+        # Selectors indexed by tag name; those without a tag apply to all.
+        self.by_tag: dict[str | None, list[tuple[str, Selector]]] = {}
+        for name, sel in selectors.items():
+            self.by_tag.setdefault(sel.tag, []).append((name, sel))
+        self.any_tag = self.by_tag.pop(None, [])
         self.stack: list[list] = []  # [tag, node_id, first_text_index, matched_entries]
         self.texts: list[str] = []
         self.out: list[dict] = []
@@ -125,7 +129,10 @@ class _Collector(HTMLParser):
         node_id = self.next_id
         self.next_id += 1
         entries = []
-        for name, sel in self.selectors:
+        candidates = self.by_tag.get(tag)
+        if self.any_tag:
+            candidates = (candidates or []) + self.any_tag
+        for name, sel in candidates or ():
             if sel.matches(tag, attrs):
                 entry = {
                     "sel": name,

@@ -19,7 +19,8 @@ from estatelens.operators.elements import select_elements
 from estatelens.operators.reshape import collect_keys, map_keys, unique_names
 from estatelens.operators.series import consecutive_pairs
 from estatelens.plans.listings import latest_keys
-from estatelens.session import ensure_checkpoint_dir
+from estatelens.session import ensure_checkpoint_dir, scratch_path
+from estatelens.sinks.tables import save_table
 from estatelens.sources import tables as S
 
 WALKING = "пешком"
@@ -344,7 +345,12 @@ def build_flats_frame(fetched: DataFrame, regions: DataFrame, limit: int = 0) ->
     )
 
 
-def build_flats_table(spark: SparkSession, base_dir: str, limit: int = 0) -> DataFrame:
-    """The flats table for all regions from count, listing and detail pages."""
+def build_flats_table(
+    spark: SparkSession, base_dir: str, limit: int = 0, path: str | None = None
+) -> DataFrame:
+    """The flats table for all regions from count, listing and detail pages,
+    written as Parquet at ``path`` (overwriting) and read back."""
     ensure_checkpoint_dir(spark)
-    return build_flats_frame(*_inputs(spark, base_dir), limit=limit)
+    path = path or scratch_path(spark, "flats_table")
+    save_table(build_flats_frame(*_inputs(spark, base_dir), limit=limit), path)
+    return spark.read.parquet(path)
