@@ -67,6 +67,19 @@ def _parse_batches(selectors: dict[str, Selector], html_col: str, keep: list[str
     return run
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Round-robin a small input over all cores before a Python stage.
+
+    Only when ``df`` has fewer partitions than the cluster's default
+    parallelism (a single small file, say); large inputs already come in
+    enough partitions and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def select_elements(
     pages: DataFrame,
     selectors: dict[str, Selector],

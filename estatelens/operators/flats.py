@@ -15,7 +15,7 @@ from estatelens.functions import nodes as N
 from estatelens.functions.html import Selector
 from estatelens.functions.stages import apply_stages, cached_stages
 from estatelens.functions.text import ustrip
-from estatelens.operators.elements import select_elements
+from estatelens.operators.elements import select_elements, spread_for_python
 from estatelens.operators.pages import latest_pages, successful
 
 FLAT_MARKER = "/flats/"
@@ -159,7 +159,7 @@ def flat_fetch_prices(fetched: DataFrame) -> DataFrame:
     ok = successful(fetched.select("url", "page_id", "fetched_at", "http_status", "html")).where(
         F.col("url").contains(FLAT_MARKER)
     )
-    el = select_elements(ok.select("url", "page_id", "fetched_at", "html"), PRICE_SELECTORS)
+    el = select_elements(spread_for_python(ok.select("url", "page_id", "fetched_at", "html")), PRICE_SELECTORS)
     staged = el.select("url", "page_id", "fetched_at", "nodes", N.first_of(F.col("nodes"), "info").alias("info"))
     main = main_map(main_pairs(F.col("nodes"), F.col("info")))
     return (
