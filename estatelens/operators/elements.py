@@ -44,24 +44,53 @@ _ARROW_NODE = pa.struct(
 _ARROW_NODES = pa.list_(_ARROW_NODE)
 
 
+def _nodes_array(parsed: list[list[dict] | None]) -> pa.Array:
+    """Build the ``nodes`` column directly from flat value lists (no per-row
+    Arrow conversion)."""
+    page_offsets, page_null = [0], []
+    sel, node_id, end_id, tag = [], [], [], []
+    attr_offsets, attr_keys, attr_vals = [0], [], []
+    text_offsets, text_vals = [0], []
+    for found in parsed:
+        page_null.append(found is None)
+        for e in found or ():
+            sel.append(e["sel"])
+            node_id.append(e["node_id"])
+            end_id.append(e["end_id"])
+            tag.append(e["tag"])
+            attrs = e["attrs"]
+            attr_keys.extend(attrs.keys())
+            attr_vals.extend(attrs.values())
+            attr_offsets.append(len(attr_keys))
+            text_vals.extend(e["texts"])
+            text_offsets.append(len(text_vals))
+        page_offsets.append(len(sel))
+    attrs_arr = pa.MapArray.from_arrays(
+        pa.array(attr_offsets, pa.int32()), pa.array(attr_keys, pa.string()), pa.array(attr_vals, pa.string())
+    )
+    texts_arr = pa.ListArray.from_arrays(pa.array(text_offsets, pa.int32()), pa.array(text_vals, pa.string()))
+    nodes = pa.StructArray.from_arrays(
+        [
+            pa.array(sel, pa.string()),
+            pa.array(node_id, pa.int32()),
+            pa.array(end_id, pa.int32()),
+            pa.array(tag, pa.string()),
+            attrs_arr,
+            texts_arr,
+        ],
+        fields=list(_ARROW_NODE),
+    )
+    return pa.ListArray.from_arrays(
+        pa.array(page_offsets, pa.int32()), nodes, type=_ARROW_NODES, mask=pa.array(page_null, pa.bool_())
+    )
+
+
 def _parse_batches(selectors: dict[str, Selector], html_col: str, keep: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = batch.column(html_col).to_pylist()
-            parsed = []
-            for body in bodies:
-                found = select_nodes(body, selectors)
-                if found is None:
-                    parsed.append(None)
-                else:
-                    parsed.append(
-                        [
-                            {**e, "attrs": list(e["attrs"].items())}
-                            for e in found
-                        ]
-                    )
+            parsed = [select_nodes(body, selectors) for body in batch.column(html_col).to_pylist()]
             arrays = [batch.column(c) for c in keep]
-            arrays.append(pa.array(parsed, type=_ARROW_NODES))
+            arrays.append(_nodes_array(parsed))
             yield pa.RecordBatch.from_arrays(arrays, names=keep + ["nodes"])
 
     return run
