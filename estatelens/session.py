@@ -24,6 +24,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         # Small advisory partitions keep the Python parsing stage spread over
         # all local cores; on a cluster the data volume does that by itself.
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
