@@ -10,6 +10,7 @@ from estatelens.functions.text import ustrip
 from estatelens.operators import batches as B
 from estatelens.operators import cleaning as CL
 from estatelens.operators import listings as L
+from estatelens.plans import listings as PL
 from estatelens.operators.reshape import (
     collect_keys,
     map_keys,
@@ -211,3 +212,23 @@ SELECT DISTINCT kind, path, modified_at,
 FROM checked
 WHERE NOT loadable OR NOT path_ok OR length <> octet_length(encode(content))
 """
+
+RESUME_FLATS_LOAD_SQL = f"""
+WITH plan AS ({PL.PLAN_FLATS_PAGES_SQL}),
+done AS (
+    SELECT DISTINCT regexp_extract(path, '^cache/([^/]+)/', 1) AS region,
+        CAST(regexp_extract(path, '_([0-9]+)\\.txt$', 1) AS BIGINT) AS page_num
+    FROM flat_batch_files WHERE regexp_full_match(path, 'cache/[^/]+/batches_load_[0-9]+\\.txt')
+)
+SELECT p.region, p.page_num, p.url FROM plan p ANTI JOIN done d USING (region, page_num)
+"""
+
+RESUME_COMPLEXES_LOAD_SQL = f"""
+WITH plan AS ({PL.PLAN_COMPLEXES_PAGES_SQL}),
+done AS (
+    SELECT DISTINCT regexp_extract(path, '^json/([^/]+)/', 1) AS region,
+        CAST(regexp_extract(path, '_([0-9]+)\\.json$', 1) AS BIGINT) AS page_num
+    FROM complex_batch_files WHERE regexp_full_match(path, 'json/[^/]+/page_[0-9]+\\.json')
+)
+SELECT p.region, p.page_num, p.url FROM plan p ANTI JOIN done d USING (region, page_num)
+"""

@@ -17,6 +17,8 @@ CASES = [
     ("plan_complexes_pages", PL.plan_complexes_pages, PL.PLAN_COMPLEXES_PAGES_SQL),
     ("dedupe_flat_links", PL.dedupe_flat_links, PL.DEDUPE_FLAT_LINKS_SQL),
     ("quarantine_bad_batches", PB.quarantine_bad_batches, PB.QUARANTINE_BAD_BATCHES_SQL),
+    ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
+    ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
 ]
 
 
