@@ -1,6 +1,5 @@
 """Golden cases for HTML extraction: listing, flat and complex pages."""
 
-from pyspark.sql import functions as F
 
 from estatelens.functions.html import Selector, select_nodes
 from estatelens.operators import complexes as C

@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from estatelens.sinks import batches as SB
 from estatelens.sinks import tables as ST
