@@ -72,3 +72,33 @@ def test_flat_refresh_restart_equals_batch(spark, sf001):
         return sorted((r["region"], r["page_num"], sorted(r["fields"].items())) for r in df.collect())
 
     assert rows(got) == rows(expect)
+
+
+def test_latest_prices_and_polls_restart_equal_batch(spark, sf001):
+    from estatelens.operators import pages as P
+    from estatelens.plans import flats as PF
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    incoming = os.path.join(work, "incoming")
+    staging = os.path.join(work, "staging")
+    os.makedirs(incoming)
+    os.makedirs(staging)
+    files = _split_into_files(S.table_path(sf001, S.FETCHED_PAGES), staging, 3)
+    regions = S.site_regions(spark, sf001)
+    prices_t, prices_c = os.path.join(work, "prices"), os.path.join(work, "prices-ckpt")
+    polls_t, polls_c = os.path.join(work, "polls"), os.path.join(work, "polls-ckpt")
+    for i, f in enumerate(files):
+        os.rename(f, os.path.join(incoming, os.path.basename(f)))
+        prices = FLOG.run_latest_flat_prices(spark, incoming, prices_t, prices_c)
+        monitor = FLOG.run_site_total_monitor(spark, incoming, regions, polls_t, polls_c)
+    fetched = S.fetched_pages(spark, sf001)
+    batch_prices = PF._fetch_prices(fetched)
+    latest = batch_prices.groupBy("url").agg(
+        F.max_by(F.struct("page_id", "fetched_at", "price", "per_m2"), F.struct("fetched_at", "page_id")).alias("r")
+    ).select("url", "r.*")
+    cols = ["url", "page_id", "fetched_at", "price", "per_m2"]
+    assert sorted(map(tuple, prices.select(cols).collect())) == sorted(map(tuple, latest.select(cols).collect()))
+    polls = FLOG.poll_totals(fetched, regions).dropDuplicates(["page_id"])
+    expect = FLOG.site_total_summary(polls)
+    assert sorted(map(tuple, monitor.collect()), key=repr) == sorted(map(tuple, expect.collect()), key=repr)
+    assert P.latest_pages(fetched).count() > 0
