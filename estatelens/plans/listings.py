@@ -275,7 +275,9 @@ def detail_flags(fetched: DataFrame) -> DataFrame:
 
 
 def errors_column(kind, has_page, has_info, has_bottom, has_block):
-    flat = F.col("kind") == "flat"
+    """Missing required parts, in order: the page, then the flat blocks or
+    the complex parameters block."""
+    flat = kind == "flat"
     return F.array_compact(
         F.array(
             F.when(~has_page, F.lit("page")),
