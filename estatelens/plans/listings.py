@@ -510,3 +510,127 @@ SELECT url, arg_min(region, (page_num, pos)) AS region, min(page_num) AS first_p
     arg_min(pos, (page_num, pos)) AS first_pos, count(*) AS times_listed, count(DISTINCT page_num) AS pages
 FROM links GROUP BY url
 """
+
+# Cards of the complexes listing pages: the text of each card up to the next
+# card (or the pager), its first title block and the title link, if any.
+_CARDS_CTE = r"""
+card_parts AS (
+    SELECT region, root_url, CAST(regexp_extract(rest, '=([0-9]+)$', 1) AS BIGINT) AS page_num,
+        string_split(html, '<div class="nwb-list-item">') AS parts
+    FROM tagged WHERE regexp_full_match(rest, '/buildings/\?Building_page=[0-9]+')
+),
+card_rows AS (
+    SELECT region, root_url, page_num, unnest(parts[2:]) AS card, generate_subscripts(parts[2:], 1) AS idx
+    FROM card_parts
+),
+card_titles AS (
+    SELECT region, root_url, page_num, idx, split_part(card, '<div class="pager">', 1) AS body,
+        regexp_extract(card, '<div class="nwb-list-item__title">(.*?)</div>', 1, 's') AS title
+    FROM card_rows
+),
+cards AS (
+    SELECT region, root_url, page_num,
+        CAST(row_number() OVER (PARTITION BY region, page_num ORDER BY idx) - 1 AS INTEGER) AS pos,
+        regexp_extract(title, '<a href="([^"]*)">', 1) AS href,
+        regexp_extract(title, '<a href="[^"]*">(.*?)</a>', 1, 's') AS raw,
+        CASE WHEN contains(body, 'class="badge badge-white-list button spl"') THEN 'W' ELSE '' END AS white,
+        CASE WHEN contains(body, 'class="badge badge-black-list button spl"') THEN 'B' ELSE '' END AS black
+    FROM card_titles WHERE contains(title, '<a ')
+),
+stripped AS (
+    SELECT *, regexp_replace(raw, '^[\s\x{a0}]+|[\s\x{a0}]+$', '', 'g') AS name,
+        regexp_replace(href, '^[\s\x{a0}]+|[\s\x{a0}]+$', '', 'g') AS link
+    FROM cards
+)"""
+
+EXTRACT_COMPLEX_CARDS_SQL = f"""
+WITH {_LATEST_OK_CTE}, {_TAGGED_CTE}, {_CARDS_CTE}
+SELECT region, page_num, pos, name, link, root_url || link AS url FROM stripped
+"""
+
+FLAG_COMPLEX_BADGES_SQL = f"""
+WITH {_LATEST_OK_CTE}, {_TAGGED_CTE}, {_CARDS_CTE}
+SELECT region, page_num, pos, white, black FROM stripped
+"""
+
+NORMALIZE_WHITESPACE_SQL = f"""
+WITH {_LATEST_OK_CTE}, {_TAGGED_CTE}, {_CARDS_CTE}
+SELECT region, page_num, pos, raw,
+    trim(regexp_replace(raw, '[\\n\\t\\r' || chr(160) || ']+', ' ', 'g'), ' ') AS clean
+FROM stripped
+"""
+
+ATTACH_DETAIL_PAGES_SQL = f"""
+WITH links AS (
+    SELECT 'flat' AS kind, region, page_num, pos, url FROM ({EXTRACT_FLAT_LINKS_SQL})
+    UNION ALL
+    SELECT 'complex', region, page_num, pos, url FROM ({EXTRACT_COMPLEX_CARDS_SQL})
+),
+{_LATEST_OK_CTE}
+SELECT k.kind, k.region, k.page_num, k.pos, k.url, l.page_id, l.fetched_at, l.page_id IS NOT NULL AS has_page
+FROM links k LEFT JOIN latest l USING (url)
+"""
+
+MISSING_DETAIL_PAGES_SQL = f"""
+WITH links AS (
+    SELECT 'flat' AS kind, region, url FROM ({EXTRACT_FLAT_LINKS_SQL})
+    UNION ALL
+    SELECT 'complex', region, url FROM ({EXTRACT_COMPLEX_CARDS_SQL})
+),
+listed AS (SELECT url, min(kind) AS kind, min(region) AS region, count(*) AS times_listed FROM links GROUP BY url),
+f AS (SELECT DISTINCT page_id, url, fetched_at, http_status, html FROM fetched_pages),
+attempts AS (
+    SELECT url, count(DISTINCT page_id) AS attempts,
+        arg_max(http_status, (fetched_at, page_id)) AS last_status,
+        bool_or(http_status = 200 AND html IS NOT NULL) AS any_ok
+    FROM f GROUP BY url
+)
+SELECT l.url, l.kind, l.region, l.times_listed, coalesce(a.attempts, 0) AS attempts, a.last_status
+FROM listed l LEFT JOIN attempts a USING (url)
+WHERE NOT coalesce(a.any_ok, false)
+"""
+
+RECORD_ERRORS_SQL = f"""
+WITH att AS ({ATTACH_DETAIL_PAGES_SQL}),
+{_LATEST_OK_CTE}
+SELECT a.kind, a.region, a.page_num, a.pos,
+    list_filter([
+        CASE WHEN NOT a.has_page THEN 'page' END,
+        CASE WHEN a.has_page AND a.kind = 'flat' AND NOT contains(l.html, '<div id="info-about"') THEN 'info-about' END,
+        CASE WHEN a.has_page AND a.kind = 'flat' AND NOT contains(l.html, '<div id="bottom-text"') THEN 'bottom-text' END,
+        CASE WHEN a.has_page AND a.kind = 'complex' AND NOT contains(l.html, '<div id="parameters-block"')
+             THEN 'parameters-block' END
+    ], lambda x: x IS NOT NULL) AS errors
+FROM att a LEFT JOIN latest l USING (url)
+"""
+
+CRAWL_COVERAGE_SQL = f"""
+WITH plans AS (
+    SELECT region, 'flats' AS kind, url FROM ({PLAN_FLATS_PAGES_SQL})
+    UNION ALL
+    SELECT region, 'complexes', url FROM ({PLAN_COMPLEXES_PAGES_SQL})
+),
+links AS (
+    SELECT region, 'flats' AS kind, url FROM ({EXTRACT_FLAT_LINKS_SQL})
+    UNION ALL
+    SELECT region, 'complexes', url FROM ({EXTRACT_COMPLEX_CARDS_SQL})
+),
+good AS (SELECT DISTINCT url FROM fetched_pages WHERE http_status = 200 AND html IS NOT NULL),
+planned AS (
+    SELECT p.region, p.kind, count(*) AS planned, count(g.url) AS listed_fetched
+    FROM plans p LEFT JOIN good g USING (url) GROUP BY p.region, p.kind
+),
+linked AS (
+    SELECT k.region, k.kind, count(*) AS links, count(g.url) AS details_ok
+    FROM links k LEFT JOIN good g USING (url) GROUP BY k.region, k.kind
+),
+grid AS (
+    SELECT region, 'flats' AS kind FROM site_regions
+    UNION ALL
+    SELECT region, 'complexes' FROM site_regions WHERE lists_complexes
+)
+SELECT g.region, g.kind, coalesce(p.planned, 0) AS planned, coalesce(p.listed_fetched, 0) AS listed_fetched,
+    coalesce(l.links, 0) AS links, coalesce(l.details_ok, 0) AS details_ok,
+    coalesce(l.links, 0) - coalesce(l.details_ok, 0) AS details_missing
+FROM grid g LEFT JOIN planned p USING (region, kind) LEFT JOIN linked l USING (region, kind)
+"""

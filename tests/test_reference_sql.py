@@ -16,6 +16,13 @@ CASES = [
     ("plan_flats_pages", PL.plan_flats_pages, PL.PLAN_FLATS_PAGES_SQL),
     ("plan_complexes_pages", PL.plan_complexes_pages, PL.PLAN_COMPLEXES_PAGES_SQL),
     ("dedupe_flat_links", PL.dedupe_flat_links, PL.DEDUPE_FLAT_LINKS_SQL),
+    ("extract_complex_cards", PL.extract_complex_cards, PL.EXTRACT_COMPLEX_CARDS_SQL),
+    ("flag_complex_badges", PL.flag_complex_badges, PL.FLAG_COMPLEX_BADGES_SQL),
+    ("normalize_whitespace", PL.normalize_whitespace, PL.NORMALIZE_WHITESPACE_SQL),
+    ("attach_detail_pages", PL.attach_detail_pages, PL.ATTACH_DETAIL_PAGES_SQL),
+    ("missing_detail_pages", PL.missing_detail_pages, PL.MISSING_DETAIL_PAGES_SQL),
+    ("record_errors", PL.record_errors, PL.RECORD_ERRORS_SQL),
+    ("crawl_coverage", PL.crawl_coverage, PL.CRAWL_COVERAGE_SQL),
     ("quarantine_bad_batches", PB.quarantine_bad_batches, PB.QUARANTINE_BAD_BATCHES_SQL),
     ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
