@@ -289,3 +289,56 @@ def build_complexes_table(spark: SparkSession, base_dir: str, limit: int = 0) ->
     fetched, regions = S.fetched_pages(spark, base_dir), S.site_regions(spark, base_dir)
     ensure_checkpoint_dir(spark)
     return wide_complexes(complex_records(fetched, regions, limit).checkpoint())
+
+
+# Reference SQL (DuckDB) for the plain-text fields of complex pages, reading
+# the regular markup of the parameters block directly.
+
+def _sql_text(expr: str) -> str:
+    """Tags removed, common character references decoded, whitespace normalised."""
+    decoded = (
+        f"replace(replace(replace(replace(replace(replace(replace(replace("
+        f"regexp_replace({expr}, '<[^>]*>', '', 'g'), '&#10;', chr(10)), '&#9;', chr(9)), "
+        f"'&nbsp;', chr(160)), '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&#39;', ''''), '&amp;', '&')"
+    )
+    return f"trim(regexp_replace({decoded}, '[' || chr(10) || chr(9) || chr(13) || chr(160) || ']+', ' ', 'g'), ' ')"
+
+
+_COMPLEX_PAGES_CTE = """
+ok AS (
+    SELECT DISTINCT page_id, url, fetched_at, html FROM fetched_pages
+    WHERE http_status = 200 AND html IS NOT NULL AND contains(url, '/zhk/')
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn FROM ok
+    ) WHERE rn = 1
+)"""
+
+
+def _label_value_sql(label: str, column: str) -> str:
+    values = f"regexp_extract_all(html, '<div class=\"name\">{label}</div><div class=\"value\">(.*?)</div>', 1, 's')"
+    return f"""
+WITH {_COMPLEX_PAGES_CTE}
+SELECT url, CASE WHEN len(vals) > 0 THEN {_sql_text('vals[-1]')} END AS {column}
+FROM (SELECT url, {values} AS vals FROM latest)
+"""
+
+
+SALES_STATUS_SQL = _label_value_sql("Статус продаж", "status")
+FLOORS_COUNT_SQL = _label_value_sql("Этажей", "floors")
+CEILING_HEIGHT_SQL = _label_value_sql("Высота потолков", "ceiling")
+PROJECT_TYPE_SQL = _label_value_sql("Тип проекта", "project_type")
+PARKING_TEXT_SQL = _label_value_sql("Парковка", "parking")
+
+COMPLEX_DESCRIPTION_SQL = f"""
+WITH {_COMPLEX_PAGES_CTE},
+d AS (
+    SELECT url, contains(html, '<div class="card-info description">') AS has_div,
+        regexp_extract(html, '<div class="card-info description">(.*?)</div>', 1, 's') AS body
+    FROM latest
+)
+SELECT url, CASE WHEN has_div THEN
+    {_sql_text("array_to_string(regexp_extract_all(body, '<p>(.*?)</p>', 1, 's'), ' ')")} END AS description
+FROM d
+"""

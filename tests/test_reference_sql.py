@@ -3,6 +3,7 @@
 import pytest
 
 from estatelens.plans import batches as PB
+from estatelens.plans import complexes as PC
 from estatelens.plans import listings as PL
 from tests.compare import duck, duck_rows, spark_rows
 
@@ -23,6 +24,12 @@ CASES = [
     ("missing_detail_pages", PL.missing_detail_pages, PL.MISSING_DETAIL_PAGES_SQL),
     ("record_errors", PL.record_errors, PL.RECORD_ERRORS_SQL),
     ("crawl_coverage", PL.crawl_coverage, PL.CRAWL_COVERAGE_SQL),
+    ("sales_status", PC.sales_status, PC.SALES_STATUS_SQL),
+    ("floors_count", PC.floors_count, PC.FLOORS_COUNT_SQL),
+    ("ceiling_height", PC.ceiling_height, PC.CEILING_HEIGHT_SQL),
+    ("project_type", PC.project_type, PC.PROJECT_TYPE_SQL),
+    ("parking_text", PC.parking_text, PC.PARKING_TEXT_SQL),
+    ("complex_description", PC.complex_description, PC.COMPLEX_DESCRIPTION_SQL),
     ("quarantine_bad_batches", PB.quarantine_bad_batches, PB.QUARANTINE_BAD_BATCHES_SQL),
     ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
