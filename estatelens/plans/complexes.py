@@ -342,3 +342,42 @@ SELECT url, CASE WHEN has_div THEN
     {_sql_text("array_to_string(regexp_extract_all(body, '<p>(.*?)</p>', 1, 's'), ' ')")} END AS description
 FROM d
 """
+
+
+def _label_value_cte(label: str) -> str:
+    values = f"regexp_extract_all(html, '<div class=\"name\">{label}</div><div class=\"value\">(.*?)</div>', 1, 's')"
+    return f"""
+WITH {_COMPLEX_PAGES_CTE},
+v AS (SELECT url, CASE WHEN len(vals) > 0 THEN vals[-1] END AS val FROM (SELECT url, {values} AS vals FROM latest))"""
+
+
+def _first(pattern: str) -> str:
+    """Text of the first match of ``pattern`` (one group) in the value, NULL if none."""
+    quoted = "'" + pattern + "'"
+    found = _sql_text(f"regexp_extract(val, {quoted}, 1, 's')")
+    return f"CASE WHEN regexp_matches(val, {quoted}, 's') THEN {found} END"
+
+
+APARTMENTS_COUNT_SQL = f"""{_label_value_cte("Квартиры")}
+SELECT url, {_first('<span class="spl">(.*?)</span>')} AS apartments FROM v
+"""
+
+METRO_NAME_SQL = f"""{_label_value_cte("Метро")}
+SELECT url, {_first('<a target="_blank"[^>]*>(.*?)</a>')} AS metro FROM v
+"""
+
+BUILDER_INFO_SQL = f"""{_label_value_cte("Застройщик")},
+b AS (
+    SELECT url, {_first('<a class="link"[^>]*>(.*?)</a>')} AS name,
+        coalesce({_first('<span class="builder-rating[^"]*">(.*?)</span>')}, '') AS rating
+    FROM v
+)
+SELECT url, name, CASE WHEN name IS NOT NULL THEN rating END AS rating FROM b
+"""
+
+ADDRESS_INFO_SQL = f"""{_label_value_cte("Адрес")},
+a AS (SELECT url, {_first('<p>(.*?)</p>')} AS address, {_first('<a class="gps[^"]*"[^>]*>(.*?)</a>')} AS gps FROM v)
+SELECT url, CASE WHEN address IS NOT NULL AND gps IS NOT NULL THEN address END AS address,
+    CASE WHEN address IS NOT NULL AND gps IS NOT NULL THEN gps END AS gps
+FROM a
+"""

@@ -30,6 +30,10 @@ CASES = [
     ("project_type", PC.project_type, PC.PROJECT_TYPE_SQL),
     ("parking_text", PC.parking_text, PC.PARKING_TEXT_SQL),
     ("complex_description", PC.complex_description, PC.COMPLEX_DESCRIPTION_SQL),
+    ("apartments_count", PC.apartments_count, PC.APARTMENTS_COUNT_SQL),
+    ("metro_name", PC.metro_name, PC.METRO_NAME_SQL),
+    ("builder_info", PC.builder_info, PC.BUILDER_INFO_SQL),
+    ("address_info", PC.address_info, PC.ADDRESS_INFO_SQL),
     ("quarantine_bad_batches", PB.quarantine_bad_batches, PB.QUARANTINE_BAD_BATCHES_SQL),
     ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
