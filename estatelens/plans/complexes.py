@@ -381,3 +381,46 @@ SELECT url, CASE WHEN address IS NOT NULL AND gps IS NOT NULL THEN address END A
     CASE WHEN address IS NOT NULL AND gps IS NOT NULL THEN gps END AS gps
 FROM a
 """
+
+_STARS = """len(regexp_extract_all({w}, 'class="star [^"]*"'))"""
+_ON = """len(regexp_extract_all({w}, 'class="(?:[^"]* )?on(?: [^"]*)?"'))"""
+_OFF = """len(regexp_extract_all({w}, 'class="(?:[^"]* )?off(?: [^"]*)?"'))"""
+
+AGGREGATE_RATING_SQL = f"""
+WITH {_COMPLEX_PAGES_CTE},
+p AS (
+    SELECT url,
+        contains(html, '<div class="name">Народный рейтинг</div>')
+        AND contains(html, '<div class="criterion location"><div class="criterion_label">')
+        AND contains(html, '<div class="criterion project"><div class="criterion_label">')
+        AND contains(html, '<div class="criterion risks"><div class="criterion_label">')
+        AND regexp_matches(html, '<div class="aggregate">.*?<div class="count">', 's') AS complete,
+        regexp_extract(html, '<div class="aggregate">(.*?)<div class="count">', 1, 's') AS agg,
+        regexp_extract(html, '<div class="aggregate">.*?<div class="count">(.*?)</div>', 1, 's') AS cnt
+    FROM latest
+),
+s AS (
+    SELECT url, complete, cnt, {_STARS.format(w="agg")} AS stars, {_ON.format(w="agg")} AS n_on,
+        {_OFF.format(w="agg")} AS n_off
+    FROM p
+)
+SELECT url,
+    CASE WHEN complete THEN CASE WHEN n_on + n_off = stars THEN CAST(n_on AS DOUBLE) ELSE n_on - 0.5 END END AS score,
+    CASE WHEN complete THEN CAST(stars AS BIGINT) END AS max,
+    CASE WHEN complete THEN {_sql_text("cnt")} END AS voters
+FROM s
+"""
+
+COMPLEX_DEADLINE_SQL = f"""
+WITH {_COMPLEX_PAGES_CTE},
+d AS (
+    SELECT url, list_transform(
+        regexp_extract_all(
+            regexp_extract(html, '<div class="card-info deadline"><div class="title">(.*?)</div>', 1, 's'),
+            '<span>(.*?)</span>', 1, 's'),
+        lambda x: regexp_replace(x, '^[\\s\\x{{a0}}]+|[\\s\\x{{a0}}]+$', '', 'g')) AS spans
+    FROM latest
+)
+SELECT url, spans[1] AS deadline_key, spans[2] AS status, coalesce(spans[3], '') AS buildings
+FROM d WHERE len(spans) >= 2
+"""

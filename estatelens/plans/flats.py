@@ -354,3 +354,46 @@ def build_flats_table(
     path = path or scratch_path(spark, "flats_table")
     save_table(build_flats_frame(*_inputs(spark, base_dir), limit=limit), path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) for flat page blocks, reading their regular markup.
+
+_FLAT_PAGES_CTE = """
+ok AS (
+    SELECT DISTINCT page_id, url, fetched_at, html FROM fetched_pages
+    WHERE http_status = 200 AND html IS NOT NULL AND contains(url, '/flats/')
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn FROM ok
+    ) WHERE rn = 1
+)"""
+
+_STRIP = "regexp_replace({x}, '^[\\s\\x{{a0}}]+|[\\s\\x{{a0}}]+$', '', 'g')"
+
+FLAT_DESCRIPTION_SQL = f"""
+WITH {_FLAT_PAGES_CTE}
+SELECT url, CASE WHEN contains(html, '<div id="bottom-text">') THEN
+    list_filter(list_transform(
+        regexp_extract_all(regexp_extract(html, '<div id="bottom-text">(.*?)</div>', 1, 's'), '<p>(.*?)</p>', 1, 's'),
+        lambda x: {_STRIP.format(x="x")}), lambda x: x <> '') END AS description
+FROM latest
+"""
+
+FLAT_HOUSE_FIELDS_SQL = f"""
+WITH {_FLAT_PAGES_CTE},
+h AS (
+    SELECT url, regexp_extract(html, '<div class="card-info gkh_house_info">(.*?)</div></div>', 1, 's') AS block
+    FROM latest WHERE contains(html, '<div class="card-info gkh_house_info">')
+),
+pairs AS (
+    SELECT url, unnest(regexp_extract_all(block || '</div>',
+        '<div class="field_header">(.*?)</div><div class="field_value">(.*?)</div>', ['label', 'value'], 's')) AS p,
+        generate_subscripts(regexp_extract_all(block || '</div>',
+        '<div class="field_header">(.*?)</div><div class="field_value">(.*?)</div>', ['label', 'value'], 's'), 1) AS i
+    FROM h
+)
+SELECT url, 'sub_' || p.label AS label, {_STRIP.format(x="p.value")} AS value FROM (
+    SELECT *, row_number() OVER (PARTITION BY url, p.label ORDER BY i DESC) AS last FROM pairs
+) WHERE last = 1
+"""

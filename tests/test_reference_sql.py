@@ -4,6 +4,7 @@ import pytest
 
 from estatelens.plans import batches as PB
 from estatelens.plans import complexes as PC
+from estatelens.plans import flats as PF
 from estatelens.plans import listings as PL
 from tests.compare import duck, duck_rows, spark_rows
 
@@ -34,6 +35,10 @@ CASES = [
     ("metro_name", PC.metro_name, PC.METRO_NAME_SQL),
     ("builder_info", PC.builder_info, PC.BUILDER_INFO_SQL),
     ("address_info", PC.address_info, PC.ADDRESS_INFO_SQL),
+    ("aggregate_rating", PC.aggregate_rating, PC.AGGREGATE_RATING_SQL),
+    ("complex_deadline", PC.complex_deadline, PC.COMPLEX_DEADLINE_SQL),
+    ("flat_description", PF.flat_description, PF.FLAT_DESCRIPTION_SQL),
+    ("flat_house_fields", PF.flat_house_fields, PF.FLAT_HOUSE_FIELDS_SQL),
     ("quarantine_bad_batches", PB.quarantine_bad_batches, PB.QUARANTINE_BAD_BATCHES_SQL),
     ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
