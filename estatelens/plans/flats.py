@@ -397,3 +397,84 @@ SELECT url, 'sub_' || p.label AS label, {_STRIP.format(x="p.value")} AS value FR
     SELECT *, row_number() OVER (PARTITION BY url, p.label ORDER BY i DESC) AS last FROM pairs
 ) WHERE last = 1
 """
+
+# Main fields of each current flat page as rows (url, region, label, items):
+# the value's text nodes, each stripped, blanks dropped; a repeated label
+# keeps its last value.
+_DECODE = (
+    "replace(replace(replace(replace(replace(replace(replace(replace({x}, '&#10;', chr(10)), "
+    "'&#9;', chr(9)), '&nbsp;', chr(160)), '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&#39;', ''''), "
+    "'&amp;', '&')"
+)
+
+_FLAT_FIELDS_CTE = f"""{_FLAT_PAGES_CTE},
+tagged AS (
+    SELECT l.url, l.html, r.region FROM latest l
+    LEFT JOIN site_regions r ON starts_with(l.url, r.root_url || '/')
+),
+info AS (
+    SELECT url, region, regexp_extract(html, '<div id="info-about">(.*?)</div></div>', 1, 's') || '</div>' AS block
+    FROM tagged WHERE contains(html, '<div id="info-about">')
+),
+raw_pairs AS (
+    SELECT url, region,
+        unnest(regexp_extract_all(block, '<div class="name">(.*?)</div><div class="value">(.*?)</div>',
+            ['label', 'value'], 's')) AS p,
+        generate_subscripts(regexp_extract_all(block, '<div class="name">(.*?)</div><div class="value">(.*?)</div>',
+            ['label', 'value'], 's'), 1) AS i
+    FROM info
+),
+fields AS (
+    SELECT url, region, label, list_filter(list_transform(regexp_split_to_array(value, '<[^>]*>'),
+        lambda x: {_STRIP.format(x=_DECODE.format(x="x"))}), lambda x: x <> '') AS items
+    FROM (
+        SELECT url, region, p.label AS label, p.value AS value,
+            row_number() OVER (PARTITION BY url, p.label ORDER BY i DESC) AS last
+        FROM raw_pairs
+    ) WHERE last = 1
+),
+flats AS (
+    SELECT t.url, t.region,
+        max(items) FILTER (WHERE label = 'Цена') AS price,
+        max(items) FILTER (WHERE label = 'Комнат') AS rooms,
+        max(items) FILTER (WHERE label = 'Метро') AS metro,
+        max(items) FILTER (WHERE label = 'Комплекс') AS complex,
+        max(items) FILTER (WHERE label = 'Срок сдачи') AS deadline
+    FROM tagged t LEFT JOIN fields f USING (url) GROUP BY t.url, t.region
+),
+priced AS (
+    SELECT *, TRY_CAST(replace(replace(regexp_extract(
+            list_last(string_split_regex(regexp_replace(array_to_string(price, chr(10)), '[()]', '', 'g'), '[\\t\\r\\n]')),
+            '^([0-9][0-9 ' || chr(160) || ']*)', 1), ' ', ''), chr(160), '') AS BIGINT) AS ppm
+    FROM flats
+)"""
+
+FLATS_PRICE_PER_M2_BY_REGION_SQL = f"""
+WITH {_FLAT_FIELDS_CTE}
+SELECT region, array_to_string(rooms, ', ') AS rooms, count(*) AS flats, min(ppm) AS min_ppm, max(ppm) AS max_ppm,
+    avg(ppm) AS avg_ppm, quantile_cont(ppm, 0.5) AS median_ppm
+FROM priced WHERE ppm IS NOT NULL GROUP BY region, array_to_string(rooms, ', ')
+"""
+
+DEADLINE_POSTPONEMENTS_SQL = f"""
+WITH {_FLAT_FIELDS_CTE}
+SELECT region, array_to_string(complex, ', ') AS complex, count(*) AS flats,
+    count(*) FILTER (WHERE len(deadline) >= 2) AS postponed,
+    count(*) FILTER (WHERE len(deadline) >= 2) / count(*) AS share
+FROM flats GROUP BY region, array_to_string(complex, ', ')
+"""
+
+METRO_STATION_SUMMARY_SQL = f"""
+WITH {_FLAT_FIELDS_CTE},
+m AS (
+    SELECT region, coalesce(metro[1], '') AS station,
+        CASE WHEN len(metro) >= 2 THEN metro[2] ELSE '' END AS time,
+        CASE WHEN len(metro) >= 2 THEN metro[-1] ELSE '' END AS extra
+    FROM flats WHERE metro IS NOT NULL
+)
+SELECT region, station, count(*) AS flats,
+    min(TRY_CAST(regexp_extract(time, '^([0-9]+)', 1) AS BIGINT)) AS min_minutes,
+    quantile_disc(TRY_CAST(regexp_extract(time, '^([0-9]+)', 1) AS BIGINT), 0.5) AS median_minutes,
+    count(*) FILTER (WHERE extra = 'пешком') / count(*) AS walk_share
+FROM m GROUP BY region, station
+"""

@@ -39,6 +39,9 @@ CASES = [
     ("complex_deadline", PC.complex_deadline, PC.COMPLEX_DEADLINE_SQL),
     ("flat_description", PF.flat_description, PF.FLAT_DESCRIPTION_SQL),
     ("flat_house_fields", PF.flat_house_fields, PF.FLAT_HOUSE_FIELDS_SQL),
+    ("flats_price_per_m2_by_region", PF.flats_price_per_m2_by_region, PF.FLATS_PRICE_PER_M2_BY_REGION_SQL),
+    ("deadline_postponements", PF.deadline_postponements, PF.DEADLINE_POSTPONEMENTS_SQL),
+    ("metro_station_summary", PF.metro_station_summary, PF.METRO_STATION_SUMMARY_SQL),
     ("quarantine_bad_batches", PB.quarantine_bad_batches, PB.QUARANTINE_BAD_BATCHES_SQL),
     ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
