@@ -407,17 +407,25 @@ _DECODE = (
     "'&amp;', '&')"
 )
 
-_FLAT_FIELDS_CTE = f"""{_FLAT_PAGES_CTE},
+_MONEY = (
+    "TRY_CAST(replace(replace(regexp_extract({x}, '^([0-9][0-9 ' || chr(160) || ']*)', 1), ' ', ''), "
+    "chr(160), '') AS BIGINT)"
+)
+
+def _flat_fields_cte(pages: str) -> str:
+    """Field rows and prices of the flat pages in CTE ``pages`` (``latest`` or
+    ``ok``), keyed by url and page_id."""
+    return f"""{_FLAT_PAGES_CTE},
 tagged AS (
-    SELECT l.url, l.html, r.region FROM latest l
+    SELECT l.url, l.page_id, l.fetched_at, l.html, r.region FROM {pages} l
     LEFT JOIN site_regions r ON starts_with(l.url, r.root_url || '/')
 ),
 info AS (
-    SELECT url, region, regexp_extract(html, '<div id="info-about">(.*?)</div></div>', 1, 's') || '</div>' AS block
+    SELECT url, page_id, region, regexp_extract(html, '<div id="info-about">(.*?)</div></div>', 1, 's') || '</div>' AS block
     FROM tagged WHERE contains(html, '<div id="info-about">')
 ),
 raw_pairs AS (
-    SELECT url, region,
+    SELECT url, page_id, region,
         unnest(regexp_extract_all(block, '<div class="name">(.*?)</div><div class="value">(.*?)</div>',
             ['label', 'value'], 's')) AS p,
         generate_subscripts(regexp_extract_all(block, '<div class="name">(.*?)</div><div class="value">(.*?)</div>',
@@ -425,30 +433,32 @@ raw_pairs AS (
     FROM info
 ),
 fields AS (
-    SELECT url, region, label, list_filter(list_transform(regexp_split_to_array(value, '<[^>]*>'),
+    SELECT url, page_id, region, label, list_filter(list_transform(regexp_split_to_array(value, '<[^>]*>'),
         lambda x: {_STRIP.format(x=_DECODE.format(x="x"))}), lambda x: x <> '') AS items
     FROM (
-        SELECT url, region, p.label AS label, p.value AS value,
-            row_number() OVER (PARTITION BY url, p.label ORDER BY i DESC) AS last
+        SELECT url, page_id, region, p.label AS label, p.value AS value,
+            row_number() OVER (PARTITION BY url, page_id, p.label ORDER BY i DESC) AS last
         FROM raw_pairs
     ) WHERE last = 1
 ),
 flats AS (
-    SELECT t.url, t.region,
+    SELECT t.url, t.page_id, t.fetched_at, t.region,
         max(items) FILTER (WHERE label = 'Цена') AS price,
         max(items) FILTER (WHERE label = 'Комнат') AS rooms,
         max(items) FILTER (WHERE label = 'Метро') AS metro,
         max(items) FILTER (WHERE label = 'Комплекс') AS complex,
         max(items) FILTER (WHERE label = 'Срок сдачи') AS deadline
-    FROM tagged t LEFT JOIN fields f USING (url) GROUP BY t.url, t.region
+    FROM tagged t LEFT JOIN fields f USING (url, page_id) GROUP BY t.url, t.page_id, t.fetched_at, t.region
 ),
 priced AS (
-    SELECT *, TRY_CAST(replace(replace(regexp_extract(
-            list_last(string_split_regex(regexp_replace(array_to_string(price, chr(10)), '[()]', '', 'g'), '[\\t\\r\\n]')),
-            '^([0-9][0-9 ' || chr(160) || ']*)', 1), ' ', ''), chr(160), '') AS BIGINT) AS ppm
-    FROM flats
+    SELECT *, {_MONEY.format(x="list_last(pieces)")} AS ppm, {_MONEY.format(x="pieces[1]")} AS total
+    FROM (SELECT *, string_split_regex(regexp_replace(array_to_string(price, chr(10)), '[()]', '', 'g'),
+        '[\\t\\r\\n]') AS pieces FROM flats)
 )"""
 
+
+_FLAT_FIELDS_CTE = _flat_fields_cte("latest")
+
 FLATS_PRICE_PER_M2_BY_REGION_SQL = f"""
 WITH {_FLAT_FIELDS_CTE}
 SELECT region, array_to_string(rooms, ', ') AS rooms, count(*) AS flats, min(ppm) AS min_ppm, max(ppm) AS max_ppm,
@@ -478,3 +488,16 @@ SELECT region, station, count(*) AS flats,
     count(*) FILTER (WHERE extra = 'пешком') / count(*) AS walk_share
 FROM m GROUP BY region, station
 """
+
+PRICE_CHANGES_BETWEEN_FETCHES_SQL = f"""
+WITH {_flat_fields_cte("ok")},
+series AS (
+    SELECT url, fetched_at, total,
+        lag(total) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS prev_total,
+        lag(fetched_at) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS prev_at
+    FROM priced
+)
+SELECT url, prev_at AS old_at, fetched_at AS new_at, prev_total AS old_price, total AS new_price,
+    total - prev_total AS delta
+FROM series WHERE prev_total IS NOT NULL AND total IS NOT NULL AND prev_total <> total
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estatelens.plans import flats as PF
 from estatelens.plans.batches import flatten_complex_frame
 from estatelens.session import scratch_path
 from estatelens.sources import tables as S
@@ -68,3 +69,40 @@ def refresh_complexes_from_batches(
     )
     records = BR.current_complex_records(spark, table)
     return flatten_complex_frame(records, ["region", "page_num"])
+
+
+# Reference SQL (DuckDB): the final tables the streams converge to, computed
+# in one batch over the whole fetch log.
+
+STREAM_FETCH_STATUS_BY_HOUR_SQL = """
+WITH f AS (SELECT DISTINCT page_id, url, fetched_at, http_status FROM fetched_pages),
+t AS (SELECT f.*, r.region FROM f LEFT JOIN site_regions r ON starts_with(f.url, r.root_url || '/'))
+SELECT region, to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS hour_start, http_status,
+    count(*) AS fetches
+FROM t GROUP BY ALL
+"""
+
+STREAM_LATEST_FLAT_PRICES_SQL = f"""
+WITH {PF._flat_fields_cte("latest")}
+SELECT url, page_id, fetched_at,
+    CASE WHEN price IS NOT NULL THEN total END AS price,
+    CASE WHEN price IS NOT NULL THEN ppm END AS per_m2
+FROM priced
+"""
+
+STREAM_SITE_TOTAL_MONITOR_SQL = """
+WITH p AS (
+    SELECT DISTINCT f.page_id, f.fetched_at, r.region, f.html
+    FROM fetched_pages f JOIN site_regions r ON f.url = r.root_url || '/new-flats/'
+    WHERE f.http_status = 200 AND f.html IS NOT NULL
+),
+t AS (
+    SELECT region, page_id, fetched_at, TRY_CAST(replace(replace(
+        regexp_extract_all(html, '<span class="count">([^<]*)</span>', 1)[2], ' ', ''), chr(160), '') AS BIGINT) AS total
+    FROM p
+)
+SELECT region, count(*) AS polls, count(total) AS valid, min(total) AS min_total, max(total) AS max_total,
+    arg_max(fetched_at, (fetched_at, page_id)) FILTER (WHERE total IS NOT NULL) AS latest_at,
+    arg_max(total, (fetched_at, page_id)) FILTER (WHERE total IS NOT NULL) AS latest_total
+FROM t GROUP BY region
+"""

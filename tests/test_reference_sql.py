@@ -5,6 +5,7 @@ import pytest
 from estatelens.plans import batches as PB
 from estatelens.plans import complexes as PC
 from estatelens.plans import flats as PF
+from estatelens.plans import streams as PS
 from estatelens.plans import listings as PL
 from tests.compare import duck, duck_rows, spark_rows
 
@@ -42,6 +43,10 @@ CASES = [
     ("flats_price_per_m2_by_region", PF.flats_price_per_m2_by_region, PF.FLATS_PRICE_PER_M2_BY_REGION_SQL),
     ("deadline_postponements", PF.deadline_postponements, PF.DEADLINE_POSTPONEMENTS_SQL),
     ("metro_station_summary", PF.metro_station_summary, PF.METRO_STATION_SUMMARY_SQL),
+    ("price_changes_between_fetches", PF.price_changes_between_fetches, PF.PRICE_CHANGES_BETWEEN_FETCHES_SQL),
+    ("stream_fetch_status_by_hour", PS.stream_fetch_status_by_hour, PS.STREAM_FETCH_STATUS_BY_HOUR_SQL),
+    ("stream_latest_flat_prices", PS.stream_latest_flat_prices, PS.STREAM_LATEST_FLAT_PRICES_SQL),
+    ("stream_site_total_monitor", PS.stream_site_total_monitor, PS.STREAM_SITE_TOTAL_MONITOR_SQL),
     ("quarantine_bad_batches", PB.quarantine_bad_batches, PB.QUARANTINE_BAD_BATCHES_SQL),
     ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
