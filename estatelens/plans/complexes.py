@@ -12,6 +12,7 @@ from estatelens.operators import listings as L
 from estatelens.operators import pages as P
 from estatelens.operators.reshape import unique_names
 from estatelens.operators.topk import top_k_per_group
+from estatelens.plans import listings as PL
 from estatelens.plans.listings import latest_keys
 from estatelens.session import ensure_checkpoint_dir
 from estatelens.sources import tables as S
@@ -424,3 +425,82 @@ d AS (
 SELECT url, spans[1] AS deadline_key, spans[2] AS status, coalesce(spans[3], '') AS buildings
 FROM d WHERE len(spans) >= 2
 """
+
+
+def _criterion(cls: str) -> str:
+    return f"regexp_extract(html, '<div class=\"criterion {cls}\">(.*?)<div class=\"(?:criterion |aggregate)', 1, 's')"
+
+
+CRITERION_RATINGS_SQL = f"""
+WITH agg AS ({AGGREGATE_RATING_SQL}),
+{_COMPLEX_PAGES_CTE},
+c AS (
+    SELECT l.url, unnest([{_criterion("location")}, {_criterion("project")}, {_criterion("risks")}]) AS w
+    FROM latest l JOIN agg a USING (url) WHERE a.score IS NOT NULL
+),
+s AS (
+    SELECT url, regexp_extract(w, '<div class="criterion_label">(.*?)</div>', 1, 's') AS label_raw,
+        {_STARS.format(w="w")} AS stars, {_ON.format(w="w")} AS n_on, {_OFF.format(w="w")} AS n_off
+    FROM c
+)
+SELECT url, {_sql_text("label_raw")} AS label,
+    CASE WHEN n_on + n_off = stars THEN CAST(n_on AS DOUBLE) ELSE n_on - 0.5 END AS score,
+    CAST(stars AS BIGINT) AS max
+FROM s
+"""
+
+COMPLEX_RATING_LEADERBOARD_SQL = f"""
+WITH agg AS ({AGGREGATE_RATING_SQL}),
+{_COMPLEX_PAGES_CTE},
+rated AS (
+    SELECT a.url, r.region, a.score,
+        TRY_CAST(regexp_extract(a.voters, '^([0-9]+)', 1) AS BIGINT) AS voters_n,
+        regexp_replace(regexp_extract(l.html, '<h1>(.*?)</h1>', 1, 's'), '^[\\s\\x{{a0}}]+|[\\s\\x{{a0}}]+$', '', 'g') AS name
+    FROM agg a JOIN latest l USING (url) JOIN site_regions r ON starts_with(a.url, r.root_url || '/')
+    WHERE a.score IS NOT NULL
+)
+SELECT region, CAST(rank AS INTEGER) AS rank, url, name, score, voters_n FROM (
+    SELECT *, row_number() OVER (PARTITION BY region ORDER BY score DESC, voters_n DESC, url ASC) AS rank
+    FROM rated WHERE voters_n >= 10
+) WHERE rank <= 10
+"""
+
+BLACKLISTED_COMPLEXES_SQL = f"""
+WITH cards AS ({PL.EXTRACT_COMPLEX_CARDS_SQL}),
+badges AS ({PL.FLAG_COMPLEX_BADGES_SQL}),
+b AS (
+    SELECT c.url, arg_min(c.region, (c.region, c.page_num, c.pos, c.name)) AS region,
+        arg_min(c.name, (c.region, c.page_num, c.pos, c.name)) AS name,
+        bool_or(g.black = 'B') AS is_black, bool_or(g.white = 'W') AS is_white
+    FROM cards c JOIN badges g USING (region, page_num, pos) GROUP BY c.url
+),
+builder AS ({BUILDER_INFO_SQL}),
+address AS ({ADDRESS_INFO_SQL})
+SELECT b.url, b.region, b.name, CASE WHEN b.is_white THEN 'W' ELSE '' END AS white,
+    bu.name AS builder, ad.address
+FROM b LEFT JOIN builder bu USING (url) LEFT JOIN address ad USING (url)
+WHERE b.is_black
+"""
+
+BUILDER_SUMMARY_SQL = f"""
+WITH cards AS ({PL.EXTRACT_COMPLEX_CARDS_SQL}),
+badges AS ({PL.FLAG_COMPLEX_BADGES_SQL}),
+black AS (
+    SELECT c.url, bool_or(g.black = 'B') AS black
+    FROM cards c JOIN badges g USING (region, page_num, pos) GROUP BY c.url
+),
+builder AS ({BUILDER_INFO_SQL}),
+agg AS ({AGGREGATE_RATING_SQL}),
+x AS (
+    SELECT bu.url, bu.name AS builder, bu.rating, a.score, r.region, coalesce(k.black, false) AS black
+    FROM builder bu
+    LEFT JOIN agg a USING (url)
+    LEFT JOIN site_regions r ON starts_with(bu.url, r.root_url || '/')
+    LEFT JOIN black k USING (url)
+    WHERE bu.name IS NOT NULL
+)
+SELECT builder, count(DISTINCT url) AS complexes, count(DISTINCT region) AS regions, avg(score) AS avg_score,
+    count(DISTINCT url) FILTER (WHERE black) AS black_listed,
+    coalesce(list_sort(list_distinct(list(rating) FILTER (WHERE rating <> ''))), []) AS ratings
+FROM x GROUP BY builder
+"""

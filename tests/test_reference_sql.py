@@ -38,6 +38,10 @@ CASES = [
     ("address_info", PC.address_info, PC.ADDRESS_INFO_SQL),
     ("aggregate_rating", PC.aggregate_rating, PC.AGGREGATE_RATING_SQL),
     ("complex_deadline", PC.complex_deadline, PC.COMPLEX_DEADLINE_SQL),
+    ("criterion_ratings", PC.criterion_ratings, PC.CRITERION_RATINGS_SQL),
+    ("complex_rating_leaderboard", PC.complex_rating_leaderboard, PC.COMPLEX_RATING_LEADERBOARD_SQL),
+    ("blacklisted_complexes", PC.blacklisted_complexes, PC.BLACKLISTED_COMPLEXES_SQL),
+    ("builder_summary", PC.builder_summary, PC.BUILDER_SUMMARY_SQL),
     ("flat_description", PF.flat_description, PF.FLAT_DESCRIPTION_SQL),
     ("flat_house_fields", PF.flat_house_fields, PF.FLAT_HOUSE_FIELDS_SQL),
     ("flats_price_per_m2_by_region", PF.flats_price_per_m2_by_region, PF.FLATS_PRICE_PER_M2_BY_REGION_SQL),
