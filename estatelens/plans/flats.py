@@ -18,6 +18,7 @@ from estatelens.operators import pages as P
 from estatelens.operators.elements import select_elements
 from estatelens.operators.reshape import collect_keys, map_keys, unique_names
 from estatelens.operators.series import consecutive_pairs
+from estatelens.plans.complexes import BUILDER_INFO_SQL as _BUILDER_INFO_SQL
 from estatelens.plans.listings import latest_keys
 from estatelens.session import ensure_checkpoint_dir, scratch_path
 from estatelens.sinks.tables import save_table
@@ -501,3 +502,38 @@ SELECT url, prev_at AS old_at, fetched_at AS new_at, prev_total AS old_price, to
     total - prev_total AS delta
 FROM series WHERE prev_total IS NOT NULL AND total IS NOT NULL AND prev_total <> total
 """
+
+FLATS_JOINED_TO_COMPLEXES_SQL = f"""
+WITH {_FLAT_PAGES_CTE},
+t AS (
+    SELECT l.url, r.root_url, regexp_extract(l.html, '<div id="info-about">(.*?)</div></div>', 1, 's') || '</div>' AS block,
+        contains(l.html, '<div id="info-about">') AS has_info
+    FROM latest l LEFT JOIN site_regions r ON starts_with(l.url, r.root_url || '/')
+),
+v AS (
+    SELECT url, root_url,
+        list_last(regexp_extract_all(block, '<div class="name">Комплекс</div><div class="value">(.*?)</div>', 1, 's')) AS val
+    FROM t
+),
+links AS (
+    SELECT url, CASE WHEN val IS NOT NULL AND regexp_matches(val, '<a [^>]*href="')
+        THEN root_url || regexp_extract(val, '<a [^>]*href="([^"]*)"', 1) END AS complex_url
+    FROM v
+),
+good AS (SELECT DISTINCT url FROM fetched_pages WHERE http_status = 200 AND html IS NOT NULL),
+cpages AS (
+    SELECT * FROM (
+        SELECT url, html, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+        FROM fetched_pages WHERE http_status = 200 AND html IS NOT NULL AND contains(url, '/zhk/')
+    ) WHERE rn = 1
+),
+names AS (
+    SELECT url AS complex_url, CASE WHEN contains(html, '<h1>') THEN regexp_replace(
+        regexp_extract(html, '<h1>(.*?)</h1>', 1, 's'), '^[\\s\\x{{a0}}]+|[\\s\\x{{a0}}]+$', '', 'g') END AS complex_name
+    FROM cpages
+),
+builders AS (SELECT url AS complex_url, name AS builder FROM ({_BUILDER_INFO_SQL}))
+SELECT l.url, l.complex_url, g.url IS NOT NULL AS has_complex_page, n.complex_name, b.builder
+FROM links l LEFT JOIN good g ON g.url = l.complex_url
+LEFT JOIN names n USING (complex_url) LEFT JOIN builders b USING (complex_url)
+"""

@@ -634,3 +634,23 @@ SELECT g.region, g.kind, coalesce(p.planned, 0) AS planned, coalesce(p.listed_fe
     coalesce(l.links, 0) - coalesce(l.details_ok, 0) AS details_missing
 FROM grid g LEFT JOIN planned p USING (region, kind) LEFT JOIN linked l USING (region, kind)
 """
+
+DISCOVER_COMPLEX_LISTING_PAGES_SQL = f"""
+WITH RECURSIVE edges AS (
+    WITH {_LATEST_OK_CTE}, {_TAGGED_CTE}
+    SELECT DISTINCT region, CAST(regexp_extract(rest, '=([0-9]+)$', 1) AS BIGINT) AS src,
+        TRY_CAST(unnest(regexp_extract_all(html, '<div class="page">([^<]*)</div>', 1)) AS BIGINT) AS dst
+    FROM tagged WHERE regexp_full_match(rest, '/buildings/\\?Building_page=[0-9]+')
+),
+reach(region, page_num, depth) AS (
+    SELECT region, CAST(1 AS BIGINT), 0 FROM site_regions WHERE lists_complexes
+    UNION
+    SELECT r.region, e.dst, r.depth + 1 FROM reach r JOIN edges e ON e.region = r.region AND e.src = r.page_num
+    WHERE e.dst IS NOT NULL AND r.depth < 1000
+),
+best AS (SELECT region, page_num, CAST(min(depth) AS INTEGER) AS depth FROM reach GROUP BY region, page_num),
+good AS (SELECT DISTINCT url FROM fetched_pages WHERE http_status = 200 AND html IS NOT NULL)
+SELECT b.region, b.page_num, b.depth, g.url IS NOT NULL AS fetched
+FROM best b JOIN site_regions s USING (region)
+LEFT JOIN good g ON g.url = s.root_url || '/buildings/?Building_page=' || CAST(b.page_num AS VARCHAR)
+"""

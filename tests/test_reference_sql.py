@@ -26,6 +26,8 @@ CASES = [
     ("missing_detail_pages", PL.missing_detail_pages, PL.MISSING_DETAIL_PAGES_SQL),
     ("record_errors", PL.record_errors, PL.RECORD_ERRORS_SQL),
     ("crawl_coverage", PL.crawl_coverage, PL.CRAWL_COVERAGE_SQL),
+    ("discover_complex_listing_pages", PL.discover_complex_listing_pages, PL.DISCOVER_COMPLEX_LISTING_PAGES_SQL),
+    ("flats_joined_to_complexes", PF.flats_joined_to_complexes, PF.FLATS_JOINED_TO_COMPLEXES_SQL),
     ("sales_status", PC.sales_status, PC.SALES_STATUS_SQL),
     ("floors_count", PC.floors_count, PC.FLOORS_COUNT_SQL),
     ("ceiling_height", PC.ceiling_height, PC.CEILING_HEIGHT_SQL),
