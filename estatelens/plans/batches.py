@@ -232,3 +232,74 @@ done AS (
 )
 SELECT p.region, p.page_num, p.url FROM plan p ANTI JOIN done d USING (region, page_num)
 """
+
+# Flat records of each path's latest version that parses, one row per object.
+_FLAT_RECORDS_CTE = r"""
+latest AS (
+    SELECT path, content FROM (
+        SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, length DESC) AS rn
+        FROM flat_batch_files
+    ) WHERE rn = 1
+),
+valid AS (
+    SELECT path, content FROM latest
+    WHERE regexp_full_match(path, 'cache/[^/]+/batches_load_[0-9]+\.txt')
+      AND coalesce(json_valid(content) AND json_type(content) = 'ARRAY'
+          AND coalesce(list_bool_and(list_transform(CAST(json_extract(content, '$[*]') AS JSON[]),
+                                                    lambda x: json_type(x) = 'OBJECT')), true), false)
+),
+recs AS (
+    SELECT regexp_extract(path, '^cache/([^/]+)/', 1) AS region,
+        CAST(regexp_extract(path, '_([0-9]+)\.txt$', 1) AS BIGINT) AS page_num,
+        unnest(CAST(json_extract(content, '$[*]') AS JSON[])) AS rec,
+        CAST(generate_subscripts(CAST(json_extract(content, '$[*]') AS JSON[]), 1) - 1 AS INTEGER) AS idx
+    FROM valid
+)"""
+
+
+def _field_list(key: str) -> str:
+    """A record field as a list of strings: a string becomes a one-item list."""
+    path = f"'$.\"{key}\"'"
+    return (
+        f"CASE json_type(json_extract(rec, {path})) WHEN 'VARCHAR' THEN [json_extract_string(rec, {path})] "
+        f"WHEN 'ARRAY' THEN CAST(json_extract(rec, {path}) AS VARCHAR[]) END"
+    )
+
+
+_CLEAN_TEXT = "regexp_replace(array_to_string({x}, ', '), '[\\[\\]''\\\\' || chr(10) || ']', '', 'g')"
+
+CLEAN_LIST_TEXT_SQL = f"""
+WITH {_FLAT_RECORDS_CTE}
+SELECT region, page_num, idx, {_CLEAN_TEXT.format(x=_field_list(CL.DESCRIPTION))} AS description,
+    {_CLEAN_TEXT.format(x=_field_list(CL.ADDRESS))} AS address
+FROM recs
+"""
+
+SPLIT_METRO_SQL = f"""
+WITH {_FLAT_RECORDS_CTE},
+m AS (SELECT region, page_num, idx, {_field_list(CL.METRO)} AS m FROM recs)
+SELECT region, page_num, idx, coalesce(m[1], '') AS station,
+    CASE WHEN len(m) >= 2 THEN m[2] ELSE '' END AS time,
+    CASE WHEN len(m) >= 2 THEN m[-1] ELSE '' END AS extra
+FROM m
+"""
+
+SPLIT_PRICE_SQL = f"""
+WITH {_FLAT_RECORDS_CTE},
+p AS (
+    SELECT region, page_num, idx, string_split_regex(
+        regexp_replace(array_to_string({_field_list(CL.PRICE)}, chr(10)), '[()]', '', 'g'), '[\\t\\r\\n]') AS pieces
+    FROM recs
+)
+SELECT region, page_num, idx, coalesce(pieces[1], '') AS total, coalesce(list_last(pieces), '') AS per_m2 FROM p
+"""
+
+SPLIT_DEADLINE_SQL = f"""
+WITH {_FLAT_RECORDS_CTE},
+d AS (SELECT region, page_num, idx, {_field_list(CL.DEADLINE)} AS d FROM recs)
+SELECT region, page_num, idx,
+    CASE WHEN coalesce(len(d), 0) = 1 THEN replace(d[1], '[', '') ELSE '' END AS current,
+    CASE WHEN coalesce(len(d), 0) >= 2 THEN d[1] ELSE '' END AS postponed,
+    CASE WHEN coalesce(len(d), 0) >= 2 THEN d[-1] ELSE '' END AS changes
+FROM d
+"""

@@ -54,6 +54,10 @@ CASES = [
     ("stream_latest_flat_prices", PS.stream_latest_flat_prices, PS.STREAM_LATEST_FLAT_PRICES_SQL),
     ("stream_site_total_monitor", PS.stream_site_total_monitor, PS.STREAM_SITE_TOTAL_MONITOR_SQL),
     ("quarantine_bad_batches", PB.quarantine_bad_batches, PB.QUARANTINE_BAD_BATCHES_SQL),
+    ("clean_list_text", PB.clean_list_text, PB.CLEAN_LIST_TEXT_SQL),
+    ("split_metro", PB.split_metro, PB.SPLIT_METRO_SQL),
+    ("split_price", PB.split_price, PB.SPLIT_PRICE_SQL),
+    ("split_deadline", PB.split_deadline, PB.SPLIT_DEADLINE_SQL),
     ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
 ]
