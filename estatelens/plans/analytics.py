@@ -14,6 +14,7 @@ from estatelens.operators import cleaning as CL
 from estatelens.operators import flats as FL
 from estatelens.operators import pages as P
 from estatelens.operators.similarity import near_duplicate_pairs
+from estatelens.plans import flats as PF
 from estatelens.session import ensure_checkpoint_dir
 from estatelens.sources import tables as S
 
@@ -98,3 +99,30 @@ def flat_price_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
         F.round(F.col("prediction") * F.col("area")).cast("bigint").alias("est_price"),
     )
     return out
+
+
+# Reference SQL (DuckDB): every pair of current flat descriptions compared
+# directly, without prefix filtering. Quadratic, so only for test-sized tables.
+NEAR_DUPLICATE_FLAT_DESCRIPTIONS_SQL = f"""
+WITH {PF._FLAT_PAGES_CTE},
+d AS (
+    SELECT url, regexp_extract(html, '<div id="bottom-text">(.*?)</div>', 1, 's') AS body
+    FROM latest WHERE contains(html, '<div id="bottom-text">')
+),
+t AS (
+    SELECT url, list_filter(regexp_split_to_array(lower(array_to_string(list_filter(list_transform(
+        regexp_extract_all(body, '<p>(.*?)</p>', 1, 's'),
+        lambda x: regexp_replace(x, '^[\\s\\x{{a0}}]+|[\\s\\x{{a0}}]+$', '', 'g')), lambda x: x <> ''), ' ')),
+        '[\\s\\x{{a0}}]+'), lambda x: x <> '') AS w
+    FROM d
+),
+s AS (
+    SELECT url, list_distinct(list_transform(range(1, len(w) - 1), lambda i: w[i] || ' ' || w[i + 1] || ' ' || w[i + 2])) AS sh
+    FROM t WHERE len(w) >= 3
+),
+pairs AS (
+    SELECT a.url AS url_a, b.url AS url_b, len(list_intersect(a.sh, b.sh)) AS inter, len(a.sh) AS na, len(b.sh) AS nb
+    FROM s a JOIN s b ON a.url < b.url
+)
+SELECT url_a, url_b, inter / (na + nb - inter) AS similarity FROM pairs WHERE inter / (na + nb - inter) >= {NEAR_COPY_THRESHOLD}
+"""

@@ -303,3 +303,32 @@ SELECT region, page_num, idx,
     CASE WHEN coalesce(len(d), 0) >= 2 THEN d[-1] ELSE '' END AS changes
 FROM d
 """
+
+UPSERT_COMPLEXES_BY_LINK_SQL = r"""
+WITH valid AS (
+    SELECT path, modified_at, length, content FROM complex_batch_files
+    WHERE regexp_full_match(path, 'json/[^/]+/page_[0-9]+\.json')
+      AND coalesce(json_valid(content) AND json_type(content) = 'ARRAY'
+          AND coalesce(list_bool_and(list_transform(CAST(json_extract(content, '$[*]') AS JSON[]),
+                                                    lambda x: json_type(x) = 'OBJECT')), true), false)
+),
+recs AS (
+    SELECT path, modified_at, length, unnest(CAST(json_extract(content, '$[*]') AS JSON[])) AS rec,
+        generate_subscripts(CAST(json_extract(content, '$[*]') AS JSON[]), 1) - 1 AS idx
+    FROM valid
+),
+keyed AS (
+    SELECT *, regexp_replace(json_extract_string(rec, '$."Ссылка"'), '^[\s\x{a0}]+|[\s\x{a0}]+$', '', 'g') AS link
+    FROM recs
+)
+SELECT link, json_extract_string(rec, '$."Наименование комплекса"') AS name,
+    json_extract_string(rec, '$."В белом списке"') = 'W' AS white,
+    json_extract_string(rec, '$."В чёрном списке"') = 'B' AS black,
+    json_extract_string(rec, '$."Застройщик"."Название"') AS builder,
+    regexp_extract(path, '^json/([^/]+)/', 1) AS region,
+    CAST(regexp_extract(path, '_([0-9]+)\.json$', 1) AS BIGINT) AS page_num, modified_at
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY link ORDER BY modified_at DESC, length DESC, idx DESC) AS rn
+    FROM keyed WHERE link IS NOT NULL AND link <> ''
+) WHERE rn = 1
+"""

@@ -14,6 +14,7 @@ from estatelens.operators import flats as FL
 from estatelens.operators import listings as L
 from estatelens.plans import complexes as PC
 from estatelens.plans import flats as PF
+from estatelens.plans import listings as PL
 from estatelens.session import ensure_checkpoint_dir, scratch_path
 from estatelens.sinks import batches as SB
 from estatelens.sinks import tables as ST
@@ -127,3 +128,27 @@ def flat_snapshot_diff(
         .where(F.col("snapshot_date") == F.lit(day.isoformat()).cast("date"))
         .select("url", "region", "change", "old_price", "new_price")
     )
+
+
+# Reference SQL (DuckDB) for the load summary: planned pages, their links and
+# the links whose page has both required blocks, rolled up by region.
+LOAD_SUMMARY_SQL = f"""
+WITH plan AS ({PL.PLAN_FLATS_PAGES_SQL}),
+links AS ({PL.EXTRACT_FLAT_LINKS_SQL}),
+{PF._FLAT_PAGES_CTE},
+planned_links AS (SELECT k.region, k.page_num, k.url FROM links k SEMI JOIN plan p USING (region, page_num)),
+complete AS (
+    SELECT url, contains(html, '<div id="info-about">') AND contains(html, '<div id="bottom-text">') AS good
+    FROM latest
+),
+per_page AS (
+    SELECT l.region, l.page_num, count(*) AS links, count(*) FILTER (WHERE coalesce(c.good, false)) AS records
+    FROM planned_links l LEFT JOIN complete c USING (url) GROUP BY l.region, l.page_num
+),
+joined AS (
+    SELECT p.region, p.page_num, pp.links, pp.records FROM plan p LEFT JOIN per_page pp USING (region, page_num)
+)
+SELECT region, page_num, count(*) AS pages, CAST(coalesce(sum(links), 0) AS BIGINT) AS links,
+    CAST(coalesce(sum(records), 0) AS BIGINT) AS records
+FROM joined GROUP BY ROLLUP (region, page_num)
+"""

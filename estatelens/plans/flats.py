@@ -537,3 +537,24 @@ SELECT l.url, l.complex_url, g.url IS NOT NULL AS has_complex_page, n.complex_na
 FROM links l LEFT JOIN good g ON g.url = l.complex_url
 LEFT JOIN names n USING (complex_url) LEFT JOIN builders b USING (complex_url)
 """
+
+FLAT_SNAPSHOT_DIFF_SQL = f"""
+WITH {_flat_fields_cte("ok")},
+day AS (SELECT CAST(max(timezone('UTC', fetched_at)) AS DATE) AS d FROM fetched_pages),
+bounds AS (
+    SELECT make_timestamptz(year(d), month(d), day(d), 0, 0, 0.0, 'UTC') AS t1,
+        make_timestamptz(year(d), month(d), day(d), 0, 0, 0.0, 'UTC') + INTERVAL 1 DAY AS t2 FROM day
+),
+snap AS (
+    SELECT p.url,
+        arg_max(p.total, (p.fetched_at, p.page_id)) FILTER (WHERE p.fetched_at < b.t1) AS old_price,
+        count(*) FILTER (WHERE p.fetched_at < b.t1) AS n1,
+        arg_max(p.total, (p.fetched_at, p.page_id)) FILTER (WHERE p.fetched_at < b.t2) AS new_price,
+        count(*) FILTER (WHERE p.fetched_at < b.t2) AS n2
+    FROM priced p, bounds b GROUP BY p.url
+)
+SELECT s.url, r.region, CASE WHEN n1 = 0 THEN 'new' ELSE 'changed' END AS change,
+    CASE WHEN n1 > 0 THEN old_price END AS old_price, new_price
+FROM snap s LEFT JOIN site_regions r ON starts_with(s.url, r.root_url || '/')
+WHERE n2 > 0 AND (n1 = 0 OR old_price IS DISTINCT FROM new_price)
+"""

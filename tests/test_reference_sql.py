@@ -2,8 +2,10 @@
 
 import pytest
 
+from estatelens.plans import analytics as PA
 from estatelens.plans import batches as PB
 from estatelens.plans import complexes as PC
+from estatelens.plans import exports as PE
 from estatelens.plans import flats as PF
 from estatelens.plans import streams as PS
 from estatelens.plans import listings as PL
@@ -58,6 +60,10 @@ CASES = [
     ("split_metro", PB.split_metro, PB.SPLIT_METRO_SQL),
     ("split_price", PB.split_price, PB.SPLIT_PRICE_SQL),
     ("split_deadline", PB.split_deadline, PB.SPLIT_DEADLINE_SQL),
+    ("upsert_complexes_by_link", PB.upsert_complexes_by_link, PB.UPSERT_COMPLEXES_BY_LINK_SQL),
+    ("flat_snapshot_diff", PE.flat_snapshot_diff, PF.FLAT_SNAPSHOT_DIFF_SQL),
+    ("load_summary", PE.load_summary, PE.LOAD_SUMMARY_SQL),
+    ("near_duplicate_flat_descriptions", PA.near_duplicate_flat_descriptions, PA.NEAR_DUPLICATE_FLAT_DESCRIPTIONS_SQL),
     ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
 ]
