@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import nodes as N
 from estatelens.functions.html import Selector
-from estatelens.functions.text import leading_int, money, transliterate, ustrip
+from estatelens.functions.text import CYRILLIC, LATIN, leading_int, money, transliterate, ustrip
 from estatelens.operators import cleaning as CL
 from estatelens.operators import complexes as C
 from estatelens.operators import flats as FL
@@ -558,3 +558,63 @@ SELECT s.url, r.region, CASE WHEN n1 = 0 THEN 'new' ELSE 'changed' END AS change
 FROM snap s LEFT JOIN site_regions r ON starts_with(s.url, r.root_url || '/')
 WHERE n2 > 0 AND (n1 = 0 OR old_price IS DISTINCT FROM new_price)
 """
+
+# Label/value pairs of the three labelled blocks of current detail pages. The
+# parameters block holds nested markup, so it is cut at each label instead of
+# matching closing tags.
+_PAIRS_CTE = r"""
+ok2 AS (
+    SELECT DISTINCT page_id, url, fetched_at, html FROM fetched_pages
+    WHERE http_status = 200 AND html IS NOT NULL AND (contains(url, '/flats/') OR contains(url, '/zhk/'))
+),
+pages AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn FROM ok2
+    ) WHERE rn = 1
+),
+blocks AS (
+    SELECT url, 'info-about' AS block,
+        regexp_extract_all(regexp_extract(html, '<div id="info-about">(.*?)</div></div>', 1, 's') || '</div>',
+            '<div class="name">(.*?)</div><div class="value">(.*?)</div>', ['label', 'value'], 's') AS pairs
+    FROM pages WHERE contains(html, '<div id="info-about">')
+    UNION ALL
+    SELECT url, 'gkh_house_info',
+        regexp_extract_all(regexp_extract(html, '<div class="card-info gkh_house_info">(.*?)</div></div>', 1, 's') || '</div>',
+            '<div class="field_header">(.*?)</div><div class="field_value">(.*?)</div>', ['label', 'value'], 's')
+    FROM pages WHERE contains(html, '<div class="card-info gkh_house_info">')
+    UNION ALL
+    SELECT url, 'parameters-block', list_transform(
+        string_split(split_part(split_part(split_part(html, '<div id="parameters-block">', 2),
+            '<div class="card-info deadline">', 1), '<div class="card-info description">', 1),
+            '<div class="name">')[2:],
+        lambda c: {'label': split_part(c, '</div>', 1),
+                   'value': regexp_replace(split_part(c, '<div class="value">', 2), '(</div>)+$', '')})
+    FROM pages WHERE contains(html, '<div id="parameters-block">')
+),
+rows AS (
+    SELECT url, block, unnest(pairs) AS p, generate_subscripts(pairs, 1) AS i FROM blocks
+),
+kept AS (
+    SELECT url, block, p.label AS label,
+        regexp_replace(regexp_replace(replace(replace(regexp_replace(p.value, '<[^>]*>', '', 'g'), '&#10;', chr(10)), '&#9;', chr(9)),
+            '^[\s\x{a0}]+', '', 'g'), '[\s\x{a0}]+$', '', 'g') AS value
+    FROM (SELECT *, row_number() OVER (PARTITION BY url, block, p.label ORDER BY i DESC) AS last FROM rows)
+    WHERE last = 1
+)"""
+
+PAIR_LABELS_VALUES_SQL = f"""
+WITH {_PAIRS_CTE}
+SELECT url, block, label, value FROM kept
+"""
+
+FIELD_LABEL_FREQUENCIES_SQL = f"""
+WITH {_PAIRS_CTE},
+per_block AS (SELECT block, count(DISTINCT url) AS with_block FROM blocks GROUP BY block)
+SELECT k.block, k.label, count(DISTINCT k.url) AS pages, count(DISTINCT k.url) / any_value(b.with_block) AS share
+FROM kept k JOIN per_block b USING (block) GROUP BY k.block, k.label
+"""
+
+TRANSLITERATE_LABELS_SQL = f"""
+WITH {_PAIRS_CTE}
+SELECT DISTINCT label, translate(label, '{CYRILLIC}', '{LATIN}') AS latin FROM kept
+"""

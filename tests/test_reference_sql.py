@@ -63,6 +63,9 @@ CASES = [
     ("upsert_complexes_by_link", PB.upsert_complexes_by_link, PB.UPSERT_COMPLEXES_BY_LINK_SQL),
     ("flat_snapshot_diff", PE.flat_snapshot_diff, PF.FLAT_SNAPSHOT_DIFF_SQL),
     ("load_summary", PE.load_summary, PE.LOAD_SUMMARY_SQL),
+    ("pair_labels_values", PF.pair_labels_values, PF.PAIR_LABELS_VALUES_SQL),
+    ("field_label_frequencies", PF.field_label_frequencies, PF.FIELD_LABEL_FREQUENCIES_SQL),
+    ("transliterate_labels", PF.transliterate_labels, PF.TRANSLITERATE_LABELS_SQL),
     ("near_duplicate_flat_descriptions", PA.near_duplicate_flat_descriptions, PA.NEAR_DUPLICATE_FLAT_DESCRIPTIONS_SQL),
     ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
