@@ -504,3 +504,46 @@ SELECT builder, count(DISTINCT url) AS complexes, count(DISTINCT region) AS regi
     coalesce(list_sort(list_distinct(list(rating) FILTER (WHERE rating <> ''))), []) AS ratings
 FROM x GROUP BY builder
 """
+
+# Raw values of the parameters block, cut at each label (values hold nested
+# markup): one row per page and label, the last repeat kept.
+_PARAMS_CTE = f"""{_COMPLEX_PAGES_CTE},
+chunks AS (
+    SELECT url, string_split(split_part(split_part(split_part(html, '<div id="parameters-block">', 2),
+        '<div class="card-info deadline">', 1), '<div class="card-info description">', 1), '<div class="name">')[2:] AS cs
+    FROM latest WHERE contains(html, '<div id="parameters-block">')
+),
+params AS (
+    SELECT url, label, raw FROM (
+        SELECT url, split_part(c, '</div>', 1) AS label,
+            regexp_replace(split_part(c, '<div class="value">', 2), '(</div>)+$', '') AS raw,
+            row_number() OVER (PARTITION BY url, split_part(c, '</div>', 1) ORDER BY i DESC) AS last
+        FROM (SELECT url, unnest(cs) AS c, generate_subscripts(cs, 1) AS i FROM chunks)
+    ) WHERE last = 1
+)"""
+
+COMPLEX_PARAMETERS_SQL = f"""
+WITH {_PARAMS_CTE}
+SELECT url, label, replace(replace(replace(regexp_replace(raw, '<[^>]*>', '', 'g'), '&#10;', chr(10)), '&#9;', chr(9)),
+    '&nbsp;', chr(160)) AS value_text
+FROM params WHERE label IN ({", ".join("'" + lab + "'" for lab in C.KNOWN_LABELS)})
+"""
+
+EXPERT_RATINGS_SQL = f"""
+WITH {_PARAMS_CTE},
+e AS (
+    SELECT url, list_transform(regexp_extract_all(raw, 'data-popup-text="([^"]*)"', 1),
+        lambda x: list_transform(string_split(lower(replace(replace(x, '&nbsp;', chr(160)), '&amp;', '&')), '—'),
+            lambda y: trim(regexp_replace(y, '[' || chr(10) || chr(9) || chr(13) || chr(160) || ']+', ' ', 'g'), ' ')))
+        AS parts
+    FROM params WHERE label = 'Экспертный рейтинг'
+),
+entries AS (
+    SELECT url, parts, list_transform(parts, lambda p: {{'key': p[1], 'value': p[2]}}) AS es FROM e
+)
+SELECT l.url, CASE WHEN x.url IS NULL THEN NULL
+    WHEN list_bool_and(list_transform(x.parts, lambda p: len(p) = 2)) IS FALSE THEN NULL
+    ELSE map_from_entries(list_filter(x.es, lambda en, i: NOT list_contains(list_transform(x.es[i + 1:], lambda o: o.key), en.key)))
+    END AS expert
+FROM latest l LEFT JOIN entries x USING (url)
+"""

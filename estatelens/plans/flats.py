@@ -618,3 +618,34 @@ TRANSLITERATE_LABELS_SQL = f"""
 WITH {_PAIRS_CTE}
 SELECT DISTINCT label, translate(label, '{CYRILLIC}', '{LATIN}') AS latin FROM kept
 """
+
+FLAT_MAIN_FIELDS_SQL = f"""
+WITH {_FLAT_FIELDS_CTE},
+m AS (SELECT url, map_from_entries(list({{'key': 'main_' || label, 'value': items}})) AS fields FROM fields GROUP BY url),
+b AS (SELECT url, contains(html, '<div id="info-about">') AS has_block FROM latest)
+SELECT b.url, CASE WHEN b.has_block THEN coalesce(m.fields, MAP {{}}) END AS fields, b.has_block
+FROM b LEFT JOIN m USING (url)
+"""
+
+MERGE_FLAT_FIELDS_SQL = f"""
+WITH {_FLAT_FIELDS_CTE},
+desc_rows AS (
+    SELECT url, 'desc_Описание квартиры' AS key, list_filter(list_transform(
+        regexp_extract_all(regexp_extract(html, '<div id="bottom-text">(.*?)</div>', 1, 's'), '<p>(.*?)</p>', 1, 's'),
+        lambda x: {_STRIP.format(x="x")}), lambda x: x <> '') AS value, 2 AS prio
+    FROM latest WHERE contains(html, '<div id="bottom-text">')
+),
+house AS ({FLAT_HOUSE_FIELDS_SQL}),
+entries AS (
+    SELECT url, 'main_' || label AS key, items AS value, 1 AS prio FROM fields
+    UNION ALL SELECT url, key, value, prio FROM desc_rows
+    UNION ALL SELECT url, label, [value], 3 FROM house
+),
+kept AS (
+    SELECT url, key, value FROM (
+        SELECT *, row_number() OVER (PARTITION BY url, key ORDER BY prio DESC) AS r FROM entries
+    ) WHERE r = 1
+),
+m AS (SELECT url, map_from_entries(list({{'key': key, 'value': value}})) AS fields FROM kept GROUP BY url)
+SELECT l.url, coalesce(m.fields, MAP {{}}) AS fields FROM latest l LEFT JOIN m USING (url)
+"""

@@ -66,6 +66,10 @@ CASES = [
     ("pair_labels_values", PF.pair_labels_values, PF.PAIR_LABELS_VALUES_SQL),
     ("field_label_frequencies", PF.field_label_frequencies, PF.FIELD_LABEL_FREQUENCIES_SQL),
     ("transliterate_labels", PF.transliterate_labels, PF.TRANSLITERATE_LABELS_SQL),
+    ("complex_parameters", PC.complex_parameters, PC.COMPLEX_PARAMETERS_SQL),
+    ("expert_ratings", PC.expert_ratings, PC.EXPERT_RATINGS_SQL),
+    ("flat_main_fields", PF.flat_main_fields, PF.FLAT_MAIN_FIELDS_SQL),
+    ("merge_flat_fields", PF.merge_flat_fields, PF.MERGE_FLAT_FIELDS_SQL),
     ("near_duplicate_flat_descriptions", PA.near_duplicate_flat_descriptions, PA.NEAR_DUPLICATE_FLAT_DESCRIPTIONS_SQL),
     ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
