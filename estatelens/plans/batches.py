@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.functions.text import ustrip
+from estatelens.functions.text import CYRILLIC, LATIN, ustrip
 from estatelens.operators import batches as B
 from estatelens.operators import cleaning as CL
 from estatelens.operators import listings as L
@@ -332,3 +332,37 @@ FROM (
     FROM keyed WHERE link IS NOT NULL AND link <> ''
 ) WHERE rn = 1
 """
+
+SANITIZE_COLUMN_NAMES_SQL = f"""
+WITH RECURSIVE {_FLAT_RECORDS_CTE},
+flat_keys AS (SELECT DISTINCT 'flat' AS source, unnest(json_keys(rec)) AS key FROM recs),
+c_latest AS (
+    SELECT path, content FROM (
+        SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, length DESC) AS rn
+        FROM complex_batch_files
+    ) WHERE rn = 1
+),
+c_valid AS (
+    SELECT content FROM c_latest
+    WHERE regexp_full_match(path, 'json/[^/]+/page_[0-9]+\\.json')
+      AND coalesce(json_valid(content) AND json_type(content) = 'ARRAY'
+          AND coalesce(list_bool_and(list_transform(CAST(json_extract(content, '$[*]') AS JSON[]),
+                                                    lambda x: json_type(x) = 'OBJECT')), true), false)
+),
+c_recs AS (SELECT unnest(CAST(json_extract(content, '$[*]') AS JSON[])) AS rec FROM c_valid),
+walk(path, v) AS (
+    SELECT k, json_extract(rec, '$."' || replace(k, '"', '\\"') || '"') FROM (SELECT rec, unnest(json_keys(rec)) AS k FROM c_recs)
+    UNION ALL
+    SELECT path || '.' || k, json_extract(v, '$."' || replace(k, '"', '\\"') || '"')
+    FROM (SELECT path, v, unnest(json_keys(v)) AS k FROM walk WHERE json_type(v) = 'OBJECT')
+),
+complex_keys AS (SELECT DISTINCT 'complex' AS source, path AS key FROM walk WHERE json_type(v) <> 'OBJECT'),
+keys AS (SELECT * FROM flat_keys UNION ALL SELECT * FROM complex_keys),
+named AS (
+    SELECT source, key, regexp_replace(translate(key, '{CYRILLIC}', '{LATIN}'), '[^_a-zA-Z0-9]+', '_', 'g') AS base
+    FROM keys
+)
+SELECT source, key, CASE WHEN n = 1 THEN base ELSE base || '_' || CAST(n AS VARCHAR) END AS column_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, lower(base) ORDER BY key) AS n FROM named
+)
+"""
