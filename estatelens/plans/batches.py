@@ -366,3 +366,24 @@ SELECT source, key, CASE WHEN n = 1 THEN base ELSE base || '_' || CAST(n AS VARC
     SELECT *, row_number() OVER (PARTITION BY source, lower(base) ORDER BY key) AS n FROM named
 )
 """
+
+# Versions that load: a JSON array of objects (torn files are skipped).
+_LOADABLE_FLAT_FILES = """FROM flat_batch_files
+        WHERE coalesce(json_valid(content) AND json_type(content) = 'ARRAY'
+            AND coalesce(list_bool_and(list_transform(CAST(json_extract(content, '$[*]') AS JSON[]),
+                                                      lambda x: json_type(x) = 'OBJECT')), true), false)"""
+
+_FIELDS_MAP = """map_from_entries(list_transform(json_keys(rec), lambda k: {'key': k, 'value':
+    CASE json_type(json_extract(rec, '$."' || replace(k, '"', '\\\\"') || '"'))
+        WHEN 'VARCHAR' THEN [json_extract_string(rec, '$."' || replace(k, '"', '\\\\"') || '"')]
+        ELSE CAST(json_extract(rec, '$."' || replace(k, '"', '\\\\"') || '"') AS VARCHAR[]) END}))"""
+
+LOAD_FLAT_BATCHES_SQL = f"""
+WITH {_FLAT_RECORDS_CTE}
+SELECT region, page_num, idx, {_FIELDS_MAP} AS fields FROM recs
+"""
+
+REFRESH_FLATS_FROM_BATCHES_SQL = f"""
+WITH {_FLAT_RECORDS_CTE.replace("FROM flat_batch_files", _LOADABLE_FLAT_FILES)}
+SELECT region, page_num, {_FIELDS_MAP} AS fields FROM recs
+"""
