@@ -387,3 +387,38 @@ REFRESH_FLATS_FROM_BATCHES_SQL = f"""
 WITH {_FLAT_RECORDS_CTE.replace("FROM flat_batch_files", _LOADABLE_FLAT_FILES)}
 SELECT region, page_num, {_FIELDS_MAP} AS fields FROM recs
 """
+
+LOAD_COMPLEX_BATCHES_SQL = r"""
+WITH latest AS (
+    SELECT path, content FROM (
+        SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, length DESC) AS rn
+        FROM complex_batch_files
+    ) WHERE rn = 1
+),
+valid AS (
+    SELECT path, content FROM latest
+    WHERE regexp_full_match(path, 'json/[^/]+/page_[0-9]+\.json')
+      AND coalesce(json_valid(content) AND json_type(content) = 'ARRAY'
+          AND coalesce(list_bool_and(list_transform(CAST(json_extract(content, '$[*]') AS JSON[]),
+                                                    lambda x: json_type(x) = 'OBJECT')), true), false)
+),
+recs AS (
+    SELECT regexp_extract(path, '^json/([^/]+)/', 1) AS region,
+        CAST(regexp_extract(path, '_([0-9]+)\.json$', 1) AS BIGINT) AS page_num,
+        unnest(CAST(json_extract(content, '$[*]') AS JSON[])) AS rec,
+        CAST(generate_subscripts(CAST(json_extract(content, '$[*]') AS JSON[]), 1) - 1 AS INTEGER) AS idx
+    FROM valid
+)
+SELECT region, page_num, idx,
+    json_extract_string(rec, '$."Наименование комплекса"') AS name,
+    json_extract_string(rec, '$."Ссылка"') AS link,
+    json_extract_string(rec, '$."В белом списке"') AS white,
+    json_extract_string(rec, '$."В чёрном списке"') AS black,
+    TRY_CAST(json_extract(rec, '$."Народный рейтинг"."Агрегированый рейтинг"') AS DOUBLE) AS people_score,
+    TRY_CAST(json_extract(rec, '$."Народный рейтинг"."Максимально возможный агрегированный рейтинг"') AS BIGINT) AS people_max,
+    json_extract_string(rec, '$."Застройщик"."Название"') AS builder_name,
+    json_extract_string(rec, '$."Адрес"."Адрес"') AS address,
+    json_extract_string(rec, '$."Статус продаж"') AS sales_status,
+    CAST(rec AS VARCHAR) AS record
+FROM recs
+"""

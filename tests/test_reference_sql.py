@@ -62,6 +62,7 @@ CASES = [
     ("split_deadline", PB.split_deadline, PB.SPLIT_DEADLINE_SQL),
     ("sanitize_column_names", PB.sanitize_column_names, PB.SANITIZE_COLUMN_NAMES_SQL),
     ("load_flat_batches", PB.load_flat_batches, PB.LOAD_FLAT_BATCHES_SQL),
+    ("load_complex_batches", PB.load_complex_batches, PB.LOAD_COMPLEX_BATCHES_SQL),
     ("refresh_flats_from_batches", PS.refresh_flats_from_batches, PB.REFRESH_FLATS_FROM_BATCHES_SQL),
     ("upsert_complexes_by_link", PB.upsert_complexes_by_link, PB.UPSERT_COMPLEXES_BY_LINK_SQL),
     ("flat_snapshot_diff", PE.flat_snapshot_diff, PF.FLAT_SNAPSHOT_DIFF_SQL),
