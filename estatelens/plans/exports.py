@@ -152,3 +152,27 @@ SELECT region, page_num, count(*) AS pages, CAST(coalesce(sum(links), 0) AS BIGI
     CAST(coalesce(sum(records), 0) AS BIGINT) AS records
 FROM joined GROUP BY ROLLUP (region, page_num)
 """
+
+# Reference SQL (DuckDB) for what the batch writers read back: per planned
+# page, the records written and their sorted urls or links.
+WRITE_FLAT_BATCHES_SQL = f"""
+WITH plan AS ({PL.PLAN_FLATS_PAGES_SQL}),
+links AS ({PL.EXTRACT_FLAT_LINKS_SQL}),
+{PF._FLAT_PAGES_CTE},
+written AS (
+    SELECT k.region, k.page_num, k.url FROM links k
+    SEMI JOIN plan p USING (region, page_num) SEMI JOIN latest l USING (url)
+)
+SELECT p.region, p.page_num, count(w.url) AS n_records,
+    coalesce(list_sort(list(w.url) FILTER (WHERE w.url IS NOT NULL)), []) AS urls
+FROM plan p LEFT JOIN written w USING (region, page_num) GROUP BY p.region, p.page_num
+"""
+
+WRITE_COMPLEX_BATCHES_SQL = f"""
+WITH plan AS ({PL.PLAN_COMPLEXES_PAGES_SQL}),
+cards AS ({PL.EXTRACT_COMPLEX_CARDS_SQL}),
+written AS (SELECT c.region, c.page_num, c.link FROM cards c SEMI JOIN plan p USING (region, page_num))
+SELECT p.region, p.page_num, count(w.page_num) AS n_records,
+    coalesce(list_sort(list(w.link) FILTER (WHERE w.link IS NOT NULL)), []) AS links
+FROM plan p LEFT JOIN written w USING (region, page_num) GROUP BY p.region, p.page_num
+"""

@@ -67,6 +67,8 @@ CASES = [
     ("upsert_complexes_by_link", PB.upsert_complexes_by_link, PB.UPSERT_COMPLEXES_BY_LINK_SQL),
     ("flat_snapshot_diff", PE.flat_snapshot_diff, PF.FLAT_SNAPSHOT_DIFF_SQL),
     ("load_summary", PE.load_summary, PE.LOAD_SUMMARY_SQL),
+    ("write_flat_batches", PE.write_flat_batches, PE.WRITE_FLAT_BATCHES_SQL),
+    ("write_complex_batches", PE.write_complex_batches, PE.WRITE_COMPLEX_BATCHES_SQL),
     ("pair_labels_values", PF.pair_labels_values, PF.PAIR_LABELS_VALUES_SQL),
     ("field_label_frequencies", PF.field_label_frequencies, PF.FIELD_LABEL_FREQUENCIES_SQL),
     ("transliterate_labels", PF.transliterate_labels, PF.TRANSLITERATE_LABELS_SQL),
