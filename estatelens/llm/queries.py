@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import language, mixing, quality, rules, tokens, toxicity, warc
+from estatelens.llm import language, mixing, near_duplicates, quality, rules, tokens, toxicity, warc
 from estatelens.llm.frames import in_fold
 from estatelens.session import scratch_path
 from estatelens.sources.tables import read_table
@@ -77,3 +77,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 4, 2)
     model = language.fit(docs.where(~held_out).select("doc_id", "text", "lang"))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of near duplicates of every document, and the one that stays."""
+    found = near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
