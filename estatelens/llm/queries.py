@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import language, mixing, near_duplicates, quality, rules, tokens, toxicity, warc
+from estatelens.llm import decontamination, language, mixing, near_duplicates, quality, repeats, rules, tokens, toxicity, warc
 from estatelens.llm.frames import in_fold
 from estatelens.session import scratch_path
 from estatelens.sources.tables import read_table
@@ -83,3 +83,22 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group of near duplicates of every document, and the one that stays."""
     found = near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is cut from every document because it also stands elsewhere."""
+    cut = repeats.without_repeats(read_table(spark, sf_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or reworded."""
+    found = decontamination.benchmark_overlap(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "cosine", "in_order", "answered")

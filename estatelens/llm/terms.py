@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from estatelens.llm.frames import others
 from estatelens.llm.textbytes import LOWER, SPACE, mix, pieces, prefix_hash, span_hash, text_bytes
@@ -165,17 +166,21 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def score_texts(docs: DataFrame, scorer: Callable[[np.ndarray, np.ndarray], np.ndarray], keep: tuple[str, ...]) -> DataFrame:
     """Add ``score`` to the ``keep`` columns: ``scorer`` of the bytes and offsets of some texts."""
-    narrow = docs.select(*others(docs.select(*keep), ("score",)), F.col("text").alias("_text"))
-    schema = narrow.drop("_text").schema.add("score", "double")
+    kept = docs.select(*others(docs.select(*keep), ("score",)))
+    columns = [c.lower() for c in kept.columns]
+    width = len(columns)
+    narrow = kept if "text" in columns else docs.select(*kept.columns, "text")
+    place = columns.index("text") if "text" in columns else width
+    schema = StructType([*kept.schema.fields, StructField("score", DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column(batch.num_columns - 1))
+            data, offsets = text_bytes(batch.column(place))
             scores = [
                 shared.value(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in pieces(offsets)
             ]
             column = pa.array(np.concatenate([*scores, np.zeros(0)]), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], column], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:width], column], names=schema.names)
 
     return narrow.mapInArrow(run, schema)
