@@ -1,14 +1,15 @@
 """Near-duplicate documents: MinHash bands, odd sketches, and a check on full sets.
 
 Texts are compared by their sets of word shingles. Equal sets are one node, so
-copies cost no comparisons. MinHash samples in bands propose pairs of nodes. The
-same samples, folded into a bitmap by parity, tell high similarities apart: the
+copies cost no comparisons. MinHash samples in bands propose pairs of nodes. More
+samples, folded into a bitmap by parity, tell high similarities apart: the
 number of bits in which two bitmaps differ grows with the samples that differ.
 Pairs that pass are confirmed on their full sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,11 +26,14 @@ from estatelens.llm.textbytes import mix, pieces, shingle_hashes, text_bytes, wo
 
 #: Bands of MinHash samples. A pair of similarity 0.75 shares none with probability (1 - 0.75^4)^30, about 1 in 90,000.
 BANDS, ROWS = 30, 4
-SAMPLES = BANDS * ROWS
-#: 64-bit words in a sketch.
-SKETCH = 8
-#: How far below the threshold an estimate may lie; its standard error there is under 0.05.
-MARGIN = 0.2
+#: MinHash samples folded into a sketch, and its length in 64-bit words.
+SAMPLES, SKETCH = 512, 32
+#: How far below the threshold an estimate may lie, over four times its standard error there.
+MARGIN = 0.09
+#: Each number turns the order of nodes into another one, and gives each band one hub.
+HUB_ORDERS = (0, -1, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
+#: Pairs confirmed in one cell.
+CELL = 20_000
 #: Rows of either side that are compared at once.
 BLOCK = 512
 
@@ -51,9 +55,9 @@ class Similarity:
         return np.concatenate([*each, hashes[:0]]), np.append(0, np.cumsum([len(x) for x in each])).astype(np.int64)
 
 
-def minhash(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
+def minhash(sets: np.ndarray, at: np.ndarray, samples: int) -> np.ndarray:
     """Samples of non-empty sets, a row for each."""
-    return np.stack([np.minimum.reduceat(sets * f, at[:-1]) for f in _FACTORS], 1)
+    return np.stack([np.minimum.reduceat(sets * f, at[:-1]) for f in _FACTORS[:samples]], 1)
 
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
@@ -72,29 +76,26 @@ def most_differing_bits(percent: int) -> int:
     return int(bits / 2 * (1 - (1 - 2 / bits) ** changed))
 
 
-def set_sketches(docs: DataFrame, like: Similarity) -> DataFrame:
-    """``doc_id, text_hash, n, node, bands, s0 ...`` of every row; ``node`` is equal for equal sets, null for empty ones."""
+def set_bands(docs: DataFrame, like: Similarity) -> DataFrame:
+    """``doc_id, text_hash, n, node, bands`` of every row; ``node`` is equal for equal sets, null for empty ones."""
     narrow = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    names = ["doc_id", "text_hash", "n", "node", "bands", *_SKETCH_NAMES]
+    names = ["doc_id", "text_hash", "n", "node", "bands"]
     schema = narrow.drop("text").schema.add("n", "long").add("node", "long").add("bands", ArrayType(LongType()))
-    for s in _SKETCH_NAMES:
-        schema = schema.add(s, "long")
 
     def part(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         sets, at = like.sets(data, offsets)
         n = np.diff(at)
         full = np.flatnonzero(n)
-        node, bands, sketch = np.zeros(len(n), np.uint64), np.zeros((len(n), BANDS), np.uint64), np.zeros((len(n), SKETCH), np.uint64)
+        node, bands = np.zeros(len(n), np.uint64), np.zeros((len(n), BANDS), np.uint64)
         if len(full):
             cuts = np.append(at[:-1][full], at[-1])
             node[full] = mix(np.add.reduceat(mix(sets), cuts[:-1]) + mix(np.bitwise_xor.reduceat(sets, cuts[:-1])))
-            samples = minhash(sets, cuts)
-            sketch[full] = odd_sketch(samples)
+            samples = minhash(sets, cuts, BANDS * ROWS)
             key = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :].repeat(len(full), 0)
             for r in range(ROWS):
                 key = mix(key * np.uint64(0xD6E8FEB86659FD93) + samples[:, r::ROWS])
             bands[full] = key
-        return n, node, bands, sketch
+        return n, node, bands
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,18 +103,36 @@ def set_sketches(docs: DataFrame, like: Similarity) -> DataFrame:
                 continue
             data, offsets = text_bytes(batch.column(2))
             parts = [part(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in pieces(offsets)]
-            n, node, bands, sketch = (np.concatenate(x) for x in zip(*parts, strict=True))
+            n, node, bands = (np.concatenate(x) for x in zip(*parts, strict=True))
             none = pa.array(n == 0)
             keys = pa.ListArray.from_arrays(
                 pa.array(np.arange(len(n) + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel())
             )
             nodes = pa.array(node.view(np.int64), mask=none.to_numpy(zero_copy_only=False))
-            words = [pa.array(np.ascontiguousarray(sketch[:, i]).view(np.int64)) for i in range(SKETCH)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n), nodes, keys, *words], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n), nodes, keys], names=names)
 
     return narrow.mapInArrow(run, schema)
 
 
+def sketched(texts: DataFrame, like: Similarity) -> DataFrame:
+    """``node, n`` and the odd sketch ``s0 ...`` of every row of ``texts (node, text)``."""
+
+    def part(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sets, at = like.sets(data, offsets)
+        return np.diff(at), odd_sketch(minhash(sets, at, SAMPLES))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                data, offsets = text_bytes(batch.column(1))
+                parts = [part(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in pieces(offsets)]
+                n, sketch = (np.concatenate(x) for x in zip(*parts, strict=True))
+                words = [pa.array(np.ascontiguousarray(column).view(np.int64)) for column in sketch.T]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), *words], names=["node", "n", *_SKETCH_NAMES])
+
+    return texts.select("node", "text").mapInArrow(run, ", ".join(f"{c} long" for c in ("node", "n", *_SKETCH_NAMES)))
+
+
 def _differing(a: str, b: str) -> Column:
     total = F.lit(0)
     for s in _SKETCH_NAMES:
@@ -122,17 +141,27 @@ def _differing(a: str, b: str) -> Column:
 
 
 def star_pairs(members: DataFrame, nodes: DataFrame, like: Similarity) -> DataFrame:
-    """For each node the most similar of the smallest nodes in its bands: ``a, b``."""
-    hubs = members.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("size")).where("size > 1")
-    pairs = members.join(hubs, "band").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-    bits = F.struct("n", *_SKETCH_NAMES)
+    """For each node the most similar of a few hubs in each of its bands.
+
+    A band's hubs are its smallest node in each of several orders, so that a
+    large group of copies is joined without comparing all of them.
+    """
+    hubs = [F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)) for order in HUB_ORDERS]
+    hubs = members.groupBy("band").agg(F.array_distinct(F.array(*hubs)).alias("hubs"))
+    pairs = members.join(hubs, "band").select(F.col("node").alias("a"), F.explode("hubs").alias("b")).where("a <> b").distinct()
+    bits = F.struct(*_SKETCH_NAMES)
     left, right = nodes.select(F.col("node").alias("a"), bits.alias("x")), nodes.select(F.col("node").alias("b"), bits.alias("y"))
     seen = pairs.join(left, "a").join(right, "b").withColumn("bits", _differing("x", "y"))
-    return seen.where(F.col("bits") <= most_differing_bits(like.percent)).groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
+    near = seen.where(F.col("bits") <= most_differing_bits(like.percent)).groupBy("a").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("bits", "b"))), 1, len(HUB_ORDERS)).alias("best")
+    )
+    return near.select("a", F.explode("best").alias("x")).select(
+        "a", "x.b", F.col("a").alias("of_a"), F.col("x.b").alias("of_b"), "x.bits"
+    )
 
 
 def other_pairs(members: DataFrame, nodes: DataFrame, linked: DataFrame, like: Similarity) -> DataFrame:
-    """Similar pairs within bands that are not yet in one component: ``a, b, bits``.
+    """Similar pairs within bands that are not yet in one component.
 
     In each band the members outside its largest component meet all members, in
     blocks of bounded size, and only pairs with similar sketches leave a block.
@@ -164,7 +193,8 @@ def other_pairs(members: DataFrame, nodes: DataFrame, linked: DataFrame, like: S
         fits = (bits <= limit) & (100 * np.minimum(n, m) >= like.percent * np.maximum(n, m))
         fits &= few.component.to_numpy()[:, None] != all_.component.to_numpy()[None, :]
         i, j = np.nonzero(fits)
-        return pd.DataFrame({"a": few.node.to_numpy()[i], "b": all_.node.to_numpy()[j], "bits": bits[i, j]})
+        return pd.DataFrame({"a": few.node.to_numpy()[i], "b": all_.node.to_numpy()[j],
+                             "of_a": few.component.to_numpy()[i], "of_b": all_.component.to_numpy()[j], "bits": bits[i, j]})
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: pd.DataFrame | None = None
@@ -180,30 +210,57 @@ def other_pairs(members: DataFrame, nodes: DataFrame, linked: DataFrame, like: S
             yield compare(held)
 
     blocks = sides.select(*columns).repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
-    found = blocks.mapInPandas(run, "a long, b long, bits int")
-    ends = (F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    return found.select(*ends, "bits").distinct()
+    return blocks.mapInPandas(run, "a long, b long, of_a long, of_b long, bits int").distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
-    """Those of ``pairs (a, b)`` whose full shingle sets are alike."""
-    both = pairs.select("a", "b").join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a").join(
-        texts.select(F.col("node").alias("b"), F.col("text").alias("y")), "b"
+    """Links ``a, b`` that join components as all alike ``pairs (a, b, of_a, of_b, bits)`` would.
+
+    Pairs are dealt over a grid by both ends, so that each cell gets a text once
+    for all its pairs. There the likeliest are compared first, on full shingle
+    sets, and those whose components are joined already are passed over.
+    """
+    parts = max(math.ceil(math.sqrt(pairs.count() / CELL)), 1)
+    at = lambda end: F.pmod(F.xxhash64(end), F.lit(parts)).cast("int")
+    dealt = pairs.select(at("a").alias("i"), at("b").alias("j"), "a", "b", "of_a", "of_b", "bits")
+    ends = dealt.select("i", "j", F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node")
+    none = F.lit(None).cast("long")
+    rows = ends.select("i", "j", F.lit(-1).alias("bits"), F.col("node").alias("a"), none.alias("b"), none.alias("of_a"), none.alias("of_b"), "text").unionByName(
+        dealt.withColumn("text", F.lit(None).cast("string"))
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = np.zeros(len(batch), bool)
-            x, xs = text_bytes(batch.column(2))
-            y, ys = text_bytes(batch.column(3))
-            for i in range(len(batch)):
-                p, _ = like.sets(x[xs[i] : xs[i + 1]], np.array([0, xs[i + 1] - xs[i]]))
-                q, _ = like.sets(y[ys[i] : ys[i + 1]], np.array([0, ys[i + 1] - ys[i]]))
-                common = len(np.intersect1d(p, q, assume_unique=True))
-                good[i] = 100 * common >= like.percent * (len(p) + len(q) - common)
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(good))
+        cell, sets, parent = None, {}, {}
+
+        def root(x: int) -> int:
+            while (up := parent.get(x, x)) != x:
+                parent[x] = parent.get(up, up)
+                x = up
+            return x
 
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+        for batch in batches:
+            links = []
+            for i, j, bits, a, b, of_a, of_b, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (i, j) != cell:
+                    cell, sets, parent = (i, j), {}, {}
+                if bits < 0:
+                    raw = np.frombuffer((text or "").encode(), np.uint8)
+                    sets[a] = like.sets(raw, np.array([0, len(raw)]))[0]
+                    continue
+                x, y = root(of_a), root(of_b)
+                p, q = sets[a], sets[b]
+                if x == y or 100 * min(len(p), len(q)) < like.percent * max(len(p), len(q)):
+                    continue
+                both = np.sort(np.concatenate([p, q]), kind="stable")
+                common = int(np.count_nonzero(both[1:] == both[:-1]))
+                if 100 * common >= like.percent * (len(p) + len(q) - common):
+                    parent[x] = y
+                    links.append((a, b))
+            ends = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+    order = ["i", "j", "bits"]
+    return rows.repartition("i", "j").sortWithinPartitions(*order).select(*order, "a", "b", "of_a", "of_b", "text").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
@@ -222,14 +279,14 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     ones in its bands, which joins large groups of copies in one step, then what
     is left between components. All state lies in shared storage.
     """
-    sketches = stored(set_sketches(docs, like), "set-sketches")
-    full = sketches.where("node is not null")
+    sets = stored(set_bands(docs, like), "set-bands")
+    full = sets.where("node is not null")
     # The smallest id stands for its set; its text is the one that is compared.
     first = full.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("first"))
     nodes = stored(
         full.join(first, "node")
         .where(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")))
-        .select("node", "doc_id", "text_hash", "n", "bands", *_SKETCH_NAMES)
+        .select("node", "doc_id", "text_hash", "n", "bands")
         .dropDuplicates(["node"]),
         "distinct-sets",
     )
@@ -244,25 +301,17 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
         .dropDuplicates(["node"]),
         "compared-texts",
     )
-    links = stored(confirmed(star_pairs(members, nodes, like), texts, like), "near-links")
-    linked = components(links)
-    open_pairs = stored(other_pairs(members, nodes, linked, like), "open-pairs")
-    best = open_pairs.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
-    links = links.unionByName(stored(confirmed(best, texts, like), "near-links"))
+    sketches = stored(sketched(texts, like), "odd-sketches")
+    stars = stored(star_pairs(members, sketches, like), "star-pairs")
+    links = stored(confirmed(stars, texts, like), "near-links")
     linked = stored(components(links), "near-components")
-    side = lambda end: linked.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
-    rest = (
-        open_pairs.join(best.select("a", F.col("b").alias("done")), "a", "left")
-        .join(side("a"), "a", "left").join(side("b"), "b", "left")
-        .where("b <> done and not (of_a <=> of_b and of_a is not null)")
-    )
-    more = stored(confirmed(rest, texts, like), "near-links")
-    linked = components(links.unionByName(more))
+    more = stored(other_pairs(members, sketches, linked, like), "open-pairs")
+    linked = components(links.unionByName(confirmed(more, texts, like)))
 
     grouped = nodes.select("node", "doc_id").join(linked, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     lowest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     placed = grouped.join(lowest, "component").select("node", "component_id")
-    result = sketches.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "node").join(placed, "node", "left")
+    result = sets.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "node").join(placed, "node", "left")
     own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return result.select("doc_id", "text_hash", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"))
 
