@@ -8,40 +8,41 @@ distinct, only the key names reach the driver, and the wide table is one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.functions.text import safe_name, safe_name_py
-
-# Deepest nesting of complex records (rating -> detailed -> criterion -> field).
-MAX_DEPTH = 6
-
+from estatelens.functions.text import safe_name_py
 
 def unique_names(keys: list[str]) -> dict[str, str]:
     """Safe Latin names for ``keys``; names equal ignoring case get ``_2``,
-    ``_3`` ... in sorted order of the original keys."""
-    seen: dict[str, int] = {}
-    out: dict[str, str] = {}
-    for key in sorted(set(keys)):
-        name = safe_name_py(key)
-        n = seen.get(name.lower(), 0) + 1
-        seen[name.lower()] = n
-        out[key] = name if n == 1 else f"{name}_{n}"
-    return out
+    ``_3`` ... in sorted order of the original keys, passing over names that
+    another key has by itself."""
+    names = {key: safe_name_py(key) for key in sorted(set(keys))}
+    taken = {name.lower() for name in names.values()}
+    next_number: dict[str, int] = {}
+    for key, name in names.items():
+        base = name.lower()
+        n = next_number.get(base, 1)
+        while n > 1 and f"{base}_{n}" in taken:
+            n += 1
+        next_number[base] = n + 1
+        if n > 1:
+            names[key] = f"{name}_{n}"
+            taken.add(f"{base}_{n}")
+    return names
 
 
 def unique_name_table(keys: DataFrame) -> DataFrame:
-    """Spark version of :func:`unique_names` over ``(source, key)`` rows."""
-    base = keys.select("source", "key", safe_name(F.col("key")).alias("base"))
-    w = Window.partitionBy("source", F.lower("base")).orderBy("key")
-    n = F.row_number().over(w)
-    return base.select(
-        "source",
-        "key",
-        F.when(n == 1, F.col("base")).otherwise(F.concat("base", F.lit("_"), n.cast("string"))).alias(
-            "column_name"
-        ),
-    )
+    """:func:`unique_names` of the keys of each source, for ``(source, key)`` rows.
+
+    A group holds the labels of one source, never data rows.
+    """
+
+    def name(group: pd.DataFrame) -> pd.DataFrame:
+        return group.assign(column_name=group["key"].map(unique_names(list(group["key"]))))
+
+    return keys.select("source", "key").groupBy("source").applyInPandas(name, "source string, key string, column_name string")
 
 
 def map_keys(df: DataFrame, map_col: str) -> DataFrame:
@@ -66,7 +67,7 @@ def variant_leaf_paths(records: DataFrame, rec_col: str) -> DataFrame:
         F.array().cast("array<string>").alias("path"), F.col(rec_col).alias("v")
     )
     leaves = None
-    for _ in range(MAX_DEPTH):
+    while leaves is None or not level.isEmpty():
         as_map = F.try_variant_get("v", "$", "map<string,variant>")
         expanded = level.where(as_map.isNotNull()).select(
             "path", F.explode(as_map).alias("k", "child")
@@ -97,5 +98,5 @@ def spark_type_of(vtype: str) -> str:
 
 
 def variant_path_expr(rec: Column, path: list[str], type_: str) -> Column:
-    json_path = "$" + "".join("['" + k.replace("'", "\\'") + "']" for k in path)
+    json_path = "$" + "".join(f'["{k}"]' if "'" in k else f"['{k}']" for k in path)
     return F.try_variant_get(rec, json_path, type_)

@@ -68,19 +68,24 @@ def flat_features(fetched: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def price_model() -> Pipeline:
+def price_model(numeric: list[str], bins: int) -> Pipeline:
     """Categoricals indexed, missing numbers imputed, gradient-boosted trees."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    imputer = Imputer(inputCols=NUMERIC, outputCols=[f"{c}_f" for c in NUMERIC], strategy="median")
+    imputer = Imputer(inputCols=numeric, outputCols=[f"{c}_f" for c in numeric], strategy="median")
     assembler = VectorAssembler(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL] + [f"{c}_f" for c in NUMERIC], outputCol="features"
+        inputCols=[f"{c}_ix" for c in CATEGORICAL] + [f"{c}_f" for c in numeric], outputCol="features"
     )
-    gbt = GBTRegressor(featuresCol="features", labelCol="per_m2", maxIter=40, maxDepth=5, maxBins=64, seed=7)
-    return Pipeline(stages=[*indexers, imputer, assembler, gbt])
+    gbt = GBTRegressor(featuresCol="features", labelCol="per_m2", maxIter=40, maxDepth=5, maxBins=bins, seed=7)
+    return Pipeline(stages=[*indexers, *([imputer] if numeric else []), assembler, gbt])
 
 
 def fit_price_model(features: DataFrame) -> PipelineModel:
-    return price_model().fit(features.where(F.col("per_m2").isNotNull()))
+    """Learn from the flats with a price; numbers that none of them has are left out."""
+    priced = features.where(F.col("per_m2").isNotNull())
+    seen = priced.agg(*(F.count(c).alias(c) for c in NUMERIC), *(F.count_distinct(c).alias(c) for c in CATEGORICAL)).first()
+    # A tree splits a text attribute only if each value, and one for unseen ones, has a bin.
+    bins = max(64, *(seen[c] + 2 for c in CATEGORICAL))
+    return price_model([c for c in NUMERIC if seen[c]], bins).fit(priced)
 
 
 def flat_price_estimate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def split_deadline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaned_flat_frame(rows: DataFrame) -> DataFrame:
     """The cleaned wide flat table of loaded records (region, page_num, idx)."""
-    keys = collect_keys(map_keys(rows, "fields"))
+    keys = sorted({*collect_keys(map_keys(rows, "fields")), CL.ADDRESS, CL.DESCRIPTION})
     cols = CL.cleaned_columns(F.col("fields"), keys)
     names = unique_names(list(cols) + ["region", "page_num", "idx"])
     return rows.select("region", "page_num", "idx", *[c.alias(names[k]) for k, c in cols.items()])

@@ -176,7 +176,7 @@ def blacklisted_complexes(spark: SparkSession, base_dir: str) -> DataFrame:
     black = cards.groupBy("url").agg(
         F.max(F.col("black") == "B").alias("is_black"),
         F.max(F.col("white") == "W").alias("is_white"),
-        F.min(F.struct("region", "page_num", "pos", "name")).alias("c"),
+        F.min(F.when(F.col("black") == "B", F.struct("region", "page_num", "pos", "name"))).alias("c"),
     ).where(F.col("is_black"))
     d = C.complex_details(fetched).select(
         "url", F.col("builder.name").alias("builder"), F.col("address.text").alias("address")

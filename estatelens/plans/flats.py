@@ -332,7 +332,7 @@ def build_flats_frame(fetched: DataFrame, regions: DataFrame, limit: int = 0) ->
             )
         ),
     ).checkpoint()
-    keys = collect_keys(map_keys(rows, "fields"))
+    keys = sorted({*collect_keys(map_keys(rows, "fields")), CL.ADDRESS, CL.DESCRIPTION, CL.METRO})
     cols = CL.cleaned_columns(F.col("fields"), keys)
     # Splits of a page without its labelled block stay NULL, like its fields.
     has_block = F.coalesce(F.col("has_info"), F.lit(False))

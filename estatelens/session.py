@@ -40,9 +40,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must point at shared storage and is used as is.
-    Only when it is unset (local runs and tests) do we create a local folder.
+    Only where it is unset in a local session do we create a local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
+    if not current and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="estatelens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)

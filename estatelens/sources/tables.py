@@ -33,9 +33,16 @@ def site_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SITE_REGIONS)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects of batch files repeat a key; the last value wins."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def flat_batch_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    allow_repeated_keys(spark)
     return read_table(spark, base_dir, FLAT_BATCH_FILES)
 
 
 def complex_batch_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    allow_repeated_keys(spark)
     return read_table(spark, base_dir, COMPLEX_BATCH_FILES)

@@ -34,9 +34,6 @@ FETCH_SCHEMA = T.StructType(
         T.StructField("html", T.StringType()),
     ]
 )
-# How late a row may arrive after its fetch time; rows are promised to be at
-# most four days late, one more day of margin.
-LATENESS = "5 days"
 HOUR_MICROS = 3_600_000_000
 
 
@@ -47,39 +44,30 @@ def hour_start(ts):
     )
 
 
-def fetch_status_counts(fetches: DataFrame, regions: DataFrame) -> DataFrame:
-    """Streaming counts of distinct fetches per region, UTC hour and status.
-
-    Copies are dropped by ``page_id`` with state kept for the lateness window,
-    so a copy arriving late is still recognised. The count state itself has
-    no watermark: a late row always updates its hour.
-    """
-    narrow = fetches.select("page_id", "url", "fetched_at", "http_status")
-    unique = narrow.withWatermark("fetched_at", LATENESS).dropDuplicatesWithinWatermark(["page_id"])
-    tagged = with_region(unique, regions)
-    return tagged.groupBy(
-        "region", hour_start(F.col("fetched_at")).alias("hour_start"), "http_status"
-    ).agg(F.count("*").alias("fetches"))
-
-
 def run_fetch_status_by_hour(
     spark: SparkSession, source: str, regions: DataFrame, table: str, checkpoint: str
 ) -> DataFrame:
-    """Process all available fetch-log files into the counts table and return it."""
-    counts = fetch_status_counts(stream_source(spark, source, FETCH_SCHEMA), regions)
+    """Process all available fetch-log files and return fetches per region, UTC hour and status.
+
+    The table holds one narrow row per fetch, keyed by ``page_id``, so copies
+    count once and rows count however late they arrive. No state is kept in
+    the stream.
+    """
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        keyed_table_upsert(
-            batch.withColumn("version", F.lit(epoch).cast("bigint")),
-            table,
-            ["region", "hour_start", "http_status"],
-            "version",
-            epoch,
+        tagged = with_region(batch.select("page_id", "url", "fetched_at", "http_status"), regions)
+        rows = tagged.select(
+            "page_id",
+            "region",
+            hour_start(F.col("fetched_at")).alias("hour_start"),
+            "http_status",
+            F.lit(epoch).cast("bigint").alias("version"),
         )
+        keyed_table_upsert(rows, table, ["page_id"], "version", epoch)
 
     q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        stream_source(spark, source, FETCH_SCHEMA)
+        .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -89,9 +77,8 @@ def run_fetch_status_by_hour(
 
 
 def read_fetch_status(spark: SparkSession, table: str) -> DataFrame:
-    return keyed_table_read(spark, table, ["region", "hour_start", "http_status"], "version").select(
-        "region", "hour_start", "http_status", "fetches"
-    )
+    fetches = keyed_table_read(spark, table, ["page_id"], "version")
+    return fetches.groupBy("region", "hour_start", "http_status").agg(F.count("*").alias("fetches"))
 
 
 PRICE_SELECTORS = FL.PRICE_SELECTORS
