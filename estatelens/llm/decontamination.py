@@ -76,33 +76,39 @@ def item_terms(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("text").mapInArrow(run, "terms array<long>")
 
 
-def singular_vectors(passages: DataFrame, idf: np.ndarray, topics: int = TOPICS, rounds: int = 3, seed: int = 1) -> np.ndarray:
+def singular_vectors(
+    passages: DataFrame, idf: np.ndarray, topics: int = TOPICS, rounds: int = 3, seed: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """Leading right singular vectors of the TF-IDF matrix of ``passages (terms)``, each over its singular value.
 
     They come from randomised subspace iteration. In each round tasks multiply their rows with a thin matrix and back, Spark
     adds the products term by term, and only that thin matrix is made
-    orthogonal on the driver.
+    orthogonal on the driver. Returns the number of each term that occurs, from 1
+    (0: none), and the vectors by that number.
     """
-    basis = np.random.default_rng(seed).normal(size=(len(idf), topics)).astype(np.float32)
+    known = passages.select(F.explode("terms").alias("term")).distinct().orderBy("term").toArrow()["term"].to_numpy()
+    number = np.zeros(len(idf), np.int32)
+    number[known] = np.arange(1, len(known) + 1)
+    basis = np.random.default_rng(seed).normal(size=(len(known), topics)).astype(np.float32)
     columns = [f"v{i}" for i in range(topics)]
     context = passages.sparkSession.sparkContext
     for _ in range(rounds):
-        shared = context.broadcast((basis, idf))
+        shared = context.broadcast((basis, idf[known], number))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            basis, idf = shared.value
+            basis, idf, number = shared.value
             for batch in batches:
                 lists = batch.column(0)
-                terms, n = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+                terms, n = number[lists.flatten().to_numpy()] - 1, lists.value_lengths().to_numpy()
                 own = np.repeat(np.arange(len(n)), n)
                 norm = np.sqrt(np.bincount(own, idf[terms] ** 2, len(n)))
                 weight = idf[terms] / np.maximum(norm, 1e-9)[own]
-                known, which = np.unique(terms, return_inverse=True)
+                found, which = np.unique(terms, return_inverse=True)
                 product = []
                 for k in range(basis.shape[1]):
                     rows = np.bincount(own, weight * basis[terms, k], len(n))
-                    product.append(pa.array(np.bincount(which, weight * rows[own], len(known))))
-                yield pa.RecordBatch.from_arrays([pa.array(known), *product], names=["term", *columns])
+                    product.append(pa.array(np.bincount(which, weight * rows[own], len(found))))
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *product], names=["term", *columns])
 
         schema = "term long, " + ", ".join(f"{c} double" for c in columns)
         rows = passages.mapInArrow(run, schema).groupBy("term").agg(*(F.sum(c).alias(c) for c in columns)).orderBy("term").toArrow()
@@ -111,11 +117,12 @@ def singular_vectors(passages: DataFrame, idf: np.ndarray, topics: int = TOPICS,
             q, r = np.linalg.qr(np.stack([rows[c].to_numpy() for c in columns], 1))
             basis[rows["term"].to_numpy(), : q.shape[1]] = q
     if not basis.any() or not len(rows):
-        return np.zeros_like(basis)
+        return number, np.zeros((len(known) + 1, topics), np.float32)
     # The last product is Q R, nearly the squared singular values times the basis before it.
     turn, squares, _ = np.linalg.svd(r)
     real = squares > 1e-4 * squares[0]
-    return (basis[:, : len(turn)] @ (turn[:, real] / np.sqrt(squares[real]))).astype(np.float32)
+    vectors = basis[:, : len(turn)] @ (turn[:, real] / np.sqrt(squares[real]))
+    return number, np.concatenate([np.zeros((1, vectors.shape[1])), vectors]).astype(np.float32)
 
 
 def common_in_order(places: dict[int, int], size: int, words: list[int]) -> int:
@@ -133,12 +140,13 @@ def common_in_order(places: dict[int, int], size: int, words: list[int]) -> int:
 class Search:
     """Items as vectors in topic space and as words, and the search for them in texts."""
 
-    def __init__(self, ids: list, texts: pa.Array, vectors: np.ndarray, idf: np.ndarray, leak: Leak):
+    def __init__(self, ids: list, texts: pa.Array, number: np.ndarray, vectors: np.ndarray, idf: np.ndarray, leak: Leak):
         data, offsets = text_bytes(texts)
         words, first = TERMS.words(data, offsets)
-        self.vectors = (vectors * idf[:, None]).astype(np.float32)
-        self.weight = idf.astype(np.float64) ** 2
-        self.shared_weight = np.where(self.vectors.any(1), self.weight, 0)
+        known = np.flatnonzero(number)
+        self.number, self.vectors = number, vectors.copy()
+        self.vectors[number[known]] *= idf[known, None]
+        self.weight = idf * idf
         self.leak = leak
         self.words = [words[a:b].tolist() for a, b in zip(first, first[1:], strict=False)]
         keep = [i for i, w in enumerate(self.words) if w]
@@ -152,7 +160,7 @@ class Search:
         # Items of about one length are looked for in passages of that length.
         length = np.array([len(w) for w in self.words], float)
         size = np.maximum(np.rint(1.5 ** np.rint(np.log(np.maximum(length, 1)) / np.log(1.5))), 1).astype(int)
-        rows = [self.unit(self.vectors[self.terms(np.array(w, np.uint64))].sum(0, keepdims=True)) for w in self.words]
+        rows = [self.unit(self.vectors[number[self.terms(np.array(w, np.uint64))]].sum(0, keepdims=True)) for w in self.words]
         self.by_size = {int(s): (np.flatnonzero(size == s), np.concatenate([rows[i] for i in np.flatnonzero(size == s)])) for s in np.unique(size)}
 
     @staticmethod
@@ -166,7 +174,8 @@ class Search:
     def candidates(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
         """Text, item, first and last word of passages near an item, and their cosine."""
         terms = self.terms(words)
-        every, shared = (np.append(0, np.cumsum(w[terms])) for w in (self.weight, self.shared_weight))
+        weight, terms = self.weight[terms].astype(np.float64), self.number[terms]
+        every, shared = (np.append(0, np.cumsum(w)) for w in (weight, np.where(terms > 0, weight, 0)))
         for size, (items, vectors) in self.by_size.items():
             step = max(size // 4, 1)
             n = np.where(np.diff(first) > 0, np.maximum(np.diff(first) - size + step - 1, 0) // step + 1, 0)
@@ -220,7 +229,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()
     idf = np.log((frequency[-1] + 1) / (frequency[:-1] + 1)).astype(np.float32) + np.float32(0.1)
     turns = max(-(-benchmark.count() // ITEMS), 1)
     turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(turns))
-    vectors = singular_vectors(item_terms(benchmark), idf)
+    number, vectors = singular_vectors(item_terms(benchmark), idf)
     kinds = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
     schema = f"doc_id {kinds[0]}, text_hash long, item_id {kinds[1]}, cosine double, in_order double, answered boolean"
     names = ["doc_id", "text_hash", "item_id", "cosine", "in_order", "answered"]
@@ -228,7 +237,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()
     def found(block: int) -> DataFrame:
         items = benchmark.where(turn == block).select("item_id", "text").toArrow().combine_chunks()
         texts = items["text"].combine_chunks() if len(items) else pa.array([], pa.string())
-        shared = spark.sparkContext.broadcast(Search(items["item_id"].to_pylist(), texts, vectors, idf, leak))
+        shared = spark.sparkContext.broadcast(Search(items["item_id"].to_pylist(), texts, number, vectors, idf, leak))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             search = shared.value
