@@ -214,11 +214,12 @@ def other_pairs(members: DataFrame, nodes: DataFrame, linked: DataFrame, like: S
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
-    """Links ``a, b`` that join components as all alike ``pairs (a, b, of_a, of_b, bits)`` would.
+    """Links ``a, b`` between components, joining them as all alike ``pairs (a, b, of_a, of_b, bits)`` would.
 
     Pairs are dealt over a grid by both ends, so that each cell gets a text once
     for all its pairs. There the likeliest are compared first, on full shingle
-    sets, and those whose components are joined already are passed over.
+    sets, and those whose components are joined already are passed over. A cell
+    links every component that it joined to the smallest of its group.
     """
     parts = max(math.ceil(math.sqrt(pairs.count() / CELL)), 1)
     at = lambda end: F.pmod(F.xxhash64(end), F.lit(parts)).cast("int")
@@ -238,10 +239,14 @@ def confirmed(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame
                 x = up
             return x
 
+        def links() -> pa.RecordBatch:
+            ends = np.array([(x, root(x)) for x in parent], np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
         for batch in batches:
-            links = []
             for i, j, bits, a, b, of_a, of_b, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if (i, j) != cell:
+                    yield links()
                     cell, sets, parent = (i, j), {}, {}
                 if bits < 0:
                     raw = np.frombuffer((text or "").encode(), np.uint8)
@@ -254,10 +259,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame
                 both = np.sort(np.concatenate([p, q]), kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 if 100 * common >= like.percent * (len(p) + len(q) - common):
-                    parent[x] = y
-                    links.append((a, b))
-            ends = np.array(links, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+                    parent[max(x, y)] = min(x, y)
+        yield links()
 
     order = ["i", "j", "bits"]
     return rows.repartition("i", "j").sortWithinPartitions(*order).select(*order, "a", "b", "of_a", "of_b", "text").mapInArrow(run, "a long, b long")
