@@ -285,14 +285,9 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     sets = stored(set_bands(docs, like), "set-bands")
     full = sets.where("node is not null")
     # The smallest id stands for its set; its text is the one that is compared.
-    first = full.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("first"))
-    nodes = stored(
-        full.join(first, "node")
-        .where(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")))
-        .select("node", "doc_id", "text_hash", "n", "bands")
-        .dropDuplicates(["node"]),
-        "distinct-sets",
-    )
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = full.groupBy("node").agg(F.min_by(F.struct("doc_id", "text_hash", "n", "bands"), order).alias("first"))
+    nodes = stored(first.select("node", "first.*"), "distinct-sets")
     every = nodes.select("node", F.explode("bands").alias("band"))
     shared = every.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
     members = stored(every.join(shared, "band"), "band-members")
