@@ -162,11 +162,15 @@ def upsert_complexes_frame(files: DataFrame) -> DataFrame:
 def upsert_complexes_by_link(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge complex batch files into a table keyed by link; later files win.
 
-    Files that do not parse are skipped (see ``quarantine_bad_batches``).
-    Applying the same files again leaves the table unchanged.
+    Files that do not parse are skipped and listed, with the reason, in a table
+    beside it, ``<table_path>-quarantine``. Applying the same files again leaves
+    both tables unchanged.
     """
     table_path = table_path or scratch_path(spark, "complexes_by_link")
-    changes = upsert_complexes_frame(S.complex_batch_files(spark, base_dir))
+    files = S.complex_batch_files(spark, base_dir)
+    rejected = B.quarantine(files, "complex", B.COMPLEX_PATH)
+    keyed_table_upsert(rejected, f"{table_path.rstrip('/')}-quarantine", ["path", "modified_at"], "reason", batch_id="files")
+    changes = upsert_complexes_frame(files)
     keyed_table_upsert(changes, table_path, key="link", version="version", batch_id="files")
     return keyed_table_read(spark, table_path, key="link", version="version").drop("version")
 

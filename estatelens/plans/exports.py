@@ -28,26 +28,29 @@ def _today() -> str:
 def export_flat_snapshots(
     spark: SparkSession, base_dir: str, snapshot_date: str | None = None, path: str | None = None
 ) -> DataFrame:
-    """The flats table as one dated CSV snapshot per region, read back."""
+    """The flats table as one dated CSV snapshot per region, read back and compared."""
     ensure_checkpoint_dir(spark)
     snapshot_date = snapshot_date or _today()
     path = path or scratch_path(spark, "flat_snapshots")
     table = PF.build_flats_table(spark, base_dir)
     ST.export_snapshot(table, path, snapshot_date, sep=",")
-    cols = [c for c in table.columns]
-    return ST.read_snapshot(spark, path, cols, sep=",").where(F.col("snapshot_date") == snapshot_date)
+    back = ST.read_snapshot(spark, path, table.columns, sep=",").where(F.col("snapshot_date") == snapshot_date)
+    ST.check_snapshot(table, back)
+    return back
 
 
 def export_complex_snapshots(
     spark: SparkSession, base_dir: str, snapshot_date: str | None = None, path: str | None = None
 ) -> DataFrame:
-    """The complexes table as one dated tab-separated snapshot per region, read back."""
+    """The complexes table as one dated tab-separated snapshot per region, read back and compared."""
     ensure_checkpoint_dir(spark)
     snapshot_date = snapshot_date or _today()
     path = path or scratch_path(spark, "complex_snapshots")
     table = PC.build_complexes_table(spark, base_dir)
     ST.export_snapshot(table, path, snapshot_date, sep="\t")
-    return ST.read_snapshot(spark, path, table.columns, sep="\t").where(F.col("snapshot_date") == snapshot_date)
+    back = ST.read_snapshot(spark, path, table.columns, sep="\t").where(F.col("snapshot_date") == snapshot_date)
+    ST.check_snapshot(table, back)
+    return back
 
 
 def write_flat_batches(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:

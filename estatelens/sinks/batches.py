@@ -9,19 +9,9 @@ done.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql import types as T
-
-
-@pandas_udf(T.StringType())
-def _ascii_json(texts: pd.Series) -> pd.Series:
-    """Re-encode JSON text with non-ASCII characters as escapes."""
-    return texts.map(lambda t: None if t is None else json.dumps(json.loads(t), ensure_ascii=True))
 
 
 def page_batches(plan: DataFrame, records: DataFrame, record_col: str) -> DataFrame:
@@ -42,12 +32,29 @@ def page_batches(plan: DataFrame, records: DataFrame, record_col: str) -> DataFr
     )
 
 
+def without_written(batches: DataFrame, path: str) -> DataFrame:
+    """The page batches that the folder does not hold yet; all of them where there is no folder."""
+    try:
+        written = batches.sparkSession.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return batches
+    if "region" not in written.columns:
+        return batches
+    done = written.select("region", F.from_json("value", "page_num bigint")["page_num"].alias("page_num"))
+    return batches.join(done, ["region", "page_num"], "left_anti")
+
+
 def write_batches(batches: DataFrame, path: str, ascii_only: bool) -> None:
-    """Append page batches as JSON lines partitioned by region."""
-    body = F.to_json(F.struct("page_num", "records"))
-    if ascii_only:
-        body = _ascii_json(body)
-    batches.select("region", body.alias("value")).write.mode("append").partitionBy("region").text(path)
+    """Append page batches as JSON lines partitioned by region.
+
+    Pages that an earlier load wrote into the folder stay as they are, so a
+    stopped load goes on where it ended.
+    """
+    body = F.to_json(F.struct("page_num", "records"), {"writeNonAsciiCharacterAsCodePoint": str(ascii_only).lower()})
+    left = without_written(batches, path)
+    left.select("region", body.alias("value")).write.mode("append").partitionBy("region").text(path)
 
 
 def read_batches(spark: SparkSession, path: str, record_type: str) -> DataFrame:

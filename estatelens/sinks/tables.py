@@ -71,6 +71,11 @@ _CSV_OPTIONS = {
 }
 
 
+#: The text of a NULL in a snapshot. A value that reads so gets one more backslash.
+_MARKER = r"^(\\+N)\z"
+_ESCAPED_MARKER = r"^\\(\\+N)\z"
+
+
 def export_snapshot(
     df: DataFrame, path: str, snapshot_date: str, sep: str = ","
 ) -> None:
@@ -80,7 +85,9 @@ def export_snapshot(
     replaced. NULL is written as ``\\N`` so it stays distinct from ``''``;
     values with the separator, quotes or newlines are quoted.
     """
-    out = _text_columns(df).withColumn("snapshot_date", F.lit(snapshot_date))
+    text = _text_columns(df)
+    values = {c: F.regexp_replace(c, _MARKER, r"\\$1") for c in text.columns if c != "region"}
+    out = text.withColumns(values).withColumn("snapshot_date", F.lit(snapshot_date))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -97,10 +104,17 @@ def read_snapshot(spark: SparkSession, path: str, columns: list[str], sep: str =
         [T.StructField(c, T.StringType()) for c in columns if c not in ("region", "snapshot_date")]
         + [T.StructField("region", T.StringType()), T.StructField("snapshot_date", T.StringType())]
     )
-    return (
-        spark.read.options(**_CSV_OPTIONS)
-        .option("sep", sep)
-        .option("multiLine", "true")
-        .schema(schema)
-        .csv(path)
-    )
+    raw = spark.read.options(**_CSV_OPTIONS).option("sep", sep).option("multiLine", "true").schema(schema).csv(path)
+    return raw.withColumns({c: F.regexp_replace(c, _ESCAPED_MARKER, "$1") for c in raw.columns if c not in ("region", "snapshot_date")})
+
+
+def check_snapshot(df: DataFrame, back: DataFrame) -> None:
+    """Raise ``ValueError`` unless ``back`` holds the rows of ``df``, as text and as often.
+
+    Regions that ``df`` does not have are left out: their snapshots are older.
+    """
+    text = _text_columns(df)
+    same = back.join(text.select("region").distinct(), "region", "left_semi").select(*text.columns, F.lit(-1).alias("_n"))
+    sides = text.withColumn("_n", F.lit(1)).unionByName(same)
+    if not sides.groupBy(*text.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty():
+        raise ValueError("the snapshot read back differs from the table written")

@@ -46,3 +46,7 @@ def flat_batch_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def complex_batch_files(spark: SparkSession, base_dir: str) -> DataFrame:
     allow_repeated_keys(spark)
     return read_table(spark, base_dir, COMPLEX_BATCH_FILES)
+
+
+def complex_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "complex_snapshots")

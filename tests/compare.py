@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["fetched_pages", "site_regions", "flat_batch_files", "complex_batch_files"]
+TABLES = ["fetched_pages", "site_regions", "flat_batch_files", "complex_batch_files", "complex_snapshots"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,6 +7,7 @@ from estatelens.plans import batches as PB
 from estatelens.plans import complexes as PC
 from estatelens.plans import exports as PE
 from estatelens.plans import flats as PF
+from estatelens.plans import snapshots as PN
 from estatelens.plans import streams as PS
 from estatelens.plans import listings as PL
 from tests.compare import duck, duck_rows, spark_rows
@@ -79,6 +80,8 @@ CASES = [
     ("near_duplicate_flat_descriptions", PA.near_duplicate_flat_descriptions, PA.NEAR_DUPLICATE_FLAT_DESCRIPTIONS_SQL),
     ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
+    ("complex_snapshot_diff", PN.complex_snapshot_diff, PN.COMPLEX_SNAPSHOT_DIFF_SQL),
+    ("complex_status_history", PN.complex_status_history, PN.COMPLEX_STATUS_HISTORY_SQL),
 ]
 
 

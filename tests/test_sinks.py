@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 
 from estatelens.sinks import batches as SB
 from estatelens.sinks import tables as ST
@@ -60,7 +61,32 @@ def test_page_batches_mark_empty_pages(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="batches-"), "b")
     SB.write_batches(SB.page_batches(plan, recs, "record"), path, ascii_only=True)
     raw = "".join(r["value"] for r in spark.read.text(path).collect())
-    assert "\\u041a" in raw and "Квартира" not in raw
+    assert "\\u041a" in raw.lower() and raw.isascii()
     back = SB.read_batches(spark, path, "struct<url:string,name:string>")
     got = sorted((r["page_num"], [x["url"] for x in r["records"]]) for r in back.collect())
     assert got == [(0, ["u1", "u2"]), (1, [])]
+
+
+def test_second_load_adds_only_missing_pages(spark):
+    plan = spark.createDataFrame([("Moscow", 0), ("Moscow", 1), ("Kaluga", 0)], "region string, page_num bigint")
+    recs = spark.createDataFrame([("Moscow", 0, 0, ("u1",)), ("Kaluga", 0, 0, ("u2",))], "region string, page_num bigint, pos int, record struct<url:string>")
+    path = os.path.join(tempfile.mkdtemp(prefix="batches-"), "b")
+    SB.write_batches(SB.page_batches(plan.where("region = 'Moscow' and page_num = 0"), recs, "record"), path, ascii_only=True)
+    for _ in range(2):
+        SB.write_batches(SB.page_batches(plan, recs, "record"), path, ascii_only=True)
+    back = SB.read_batches(spark, path, "struct<url:string>").collect()
+    got = sorted((r["region"], r["page_num"], [x["url"] for x in r["records"]]) for r in back)
+    assert got == [("Kaluga", 0, ["u2"]), ("Moscow", 0, ["u1"]), ("Moscow", 1, [])]
+
+
+def test_snapshot_keeps_text_that_reads_like_its_null_marker(spark):
+    # Values made up for the test.
+    rows = [("Moscow", "\\N"), ("Moscow", "\\\\N"), ("Moscow", None), ("Moscow", "N"), ("Moscow", "a\\N")]
+    df = spark.createDataFrame(rows, "region string, a string")
+    path = os.path.join(tempfile.mkdtemp(prefix="snap-"), "out")
+    ST.export_snapshot(df, path, "20260301")
+    back = ST.read_snapshot(spark, path, df.columns)
+    assert sorted(str(r["a"]) for r in back.collect()) == sorted(str(a) for _, a in rows)
+    ST.check_snapshot(df, back)
+    with pytest.raises(ValueError):
+        ST.check_snapshot(df.union(df.limit(1)), back)
