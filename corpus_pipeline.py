@@ -13,6 +13,9 @@ from estatelens.llm import decontamination, mixing, near_duplicates, repeats, to
 from estatelens.llm.frames import stored
 from estatelens.sources.tables import read_table
 
+#: Words in the shortest repeated passage that is cut, however few bytes they have.
+PASSAGE_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity score is below a half; null texts stay."""
@@ -27,7 +30,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts; a text that was nothing else goes."""
-    return repeats.cut_texts(docs)
+    return repeats.cut_texts(docs, words=PASSAGE_WORDS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,10 @@ windows. These are range-partitioned by their leading bytes, sorted within each
 range by multikey quicksort, and neighbours give the common lengths from which
 all repeated windows follow. Groups too large for one block are dealt over
 several; what a block leaves open is compared across blocks by window.
+
+Passages can also be asked for by their number of words, however few bytes these
+have. Windows of so many words are compared by hash, and only those whose anchor,
+a sequence of ``WORD_GRAM`` words, occurs more than once.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.frames import others, stored
-from estatelens.llm.textbytes import mix, pieces, prefix_hash, span_hash, text_bytes
+from estatelens.llm.textbytes import mix, pieces, prefix_hash, span_hash, text_bytes, word_bounds
 
 #: Bytes in the shortest repeated passage, and in the part that anchors are chosen by.
 LENGTH, GRAM = 400, 40
@@ -27,6 +31,10 @@ LENGTH, GRAM = 400, 40
 BLOCK = 2000
 #: Windows of one text that are looked at together; bounds the memory for a very long text.
 STRETCH = 1 << 22
+#: Words in the part of a window of words that anchors are chosen by.
+WORD_GRAM = 8
+#: Bits of the filter that tells tasks which anchors of words occur more than once.
+FILTER_BITS = 26
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -248,8 +256,8 @@ def compare_blocks(suffixes: DataFrame) -> DataFrame:
     )
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``text_hash, spans``: all stretches of repeated bytes of each text that has any, unmerged."""
+def repeated_spans(docs: DataFrame, words: int | None = None) -> DataFrame:
+    """``text_hash, spans``: all stretches of repeated bytes, and of ``words`` repeated words, of each text that has any, unmerged."""
     table = stored(anchor_table(docs), "anchors")
     copies = table.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("n_bytes").alias("n_bytes"))
     whole = copies.where((F.col("copies") > 1) & (F.col("n_bytes") >= LENGTH)).select(
@@ -271,12 +279,96 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .groupBy("text_hash")
         .agg(F.first("doc_id").alias("doc_id"), F.collect_list(F.struct("gram", "at", "since", "upto", deal.alias("deal"))).alias("anchors"))
     )
-    found = stored(compare_blocks(suffix_rows(docs, wanted)), "repeated-windows")
+    found = settled(stored(compare_blocks(suffix_rows(docs, wanted)), "repeated-windows"))
+    stretches = found.withColumn("upto", F.col("upto") + LENGTH - 1).unionByName(whole)
+    if words:
+        stretches = stretches.unionByName(repeated_words(docs, words))
+    return stretches.groupBy("text_hash").agg(F.collect_list(F.struct("since", "upto")).alias("spans"))
+
+
+def settled(found: DataFrame) -> DataFrame:
+    """``text_hash, since, upto`` of the repeated stretches in ``found``, and of its open windows that met another."""
     open_ = found.where("window is not null")
     again = open_.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     late = open_.where("since >= 0").join(again, "window", "left_semi")
-    stretches = found.where("window is null").unionByName(late).select("text_hash", "since", (F.col("upto") + LENGTH - 1).alias("upto"))
-    return stretches.unionByName(whole).groupBy("text_hash").agg(F.collect_list(F.struct("since", "upto")).alias("spans"))
+    return found.where("window is null").unionByName(late).select("text_hash", "since", "upto")
+
+
+def word_windows(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """All windows of ``words`` words: text, first and last byte, hash, and place and hash of the anchor."""
+    starts, ends, first = word_bounds(data, offsets)
+    gram = min(WORD_GRAM, words)
+    own = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+    at = np.flatnonzero(own[words - 1 :] == own[: max(len(own) - words + 1, 0)])
+    if not len(at):
+        none = np.zeros(0, np.int64)
+        return none, none, none, none.astype(np.uint64), none, none.astype(np.uint64)
+    sums = prefix_hash(span_hash(prefix_hash(data), starts, ends))
+    places = np.arange(len(own) - gram + 1)
+    hashes = span_hash(sums, places, places + gram)
+    least = (hashes & ~_PLACE) | (places.astype(np.uint64) & _PLACE)
+    reach, width = 1, words - gram + 1
+    while reach < width:
+        more = min(reach, width - reach)
+        least = np.minimum(least[:-more], least[more:])
+        reach += more
+    anchor = at + ((least[at] & _PLACE).astype(np.int64) - at) % (1 << 24)
+    return own[at], starts[at], ends[at + words - 1], span_hash(sums, at, at + words), anchor, hashes[anchor]
+
+
+def repeated_words(docs: DataFrame, words: int) -> DataFrame:
+    """``text_hash, since, upto`` of all stretches of ``words`` words or more that occur elsewhere too.
+
+    Blanks between the words may differ. A first pass counts the anchors, a second
+    compares the windows at repeated ones: within a piece of the table at once, so
+    that a very common passage leaves few rows, and then across pieces.
+    """
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(0))
+            for a, b in pieces(offsets):
+                *_, anchor, gram = word_windows(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], words)
+                new = np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)]
+                yield pa.RecordBatch.from_arrays([pa.array(gram[new].view(np.int64))], names=["gram"])
+
+    often = docs.select("text").mapInArrow(grams, "gram long").groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    slot = often.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("slot"))
+    rows = slot.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(1))
+            for a, b in pieces(offsets):
+                begin = offsets[a]
+                own, since, upto, window, _, gram = word_windows(data[begin : offsets[b]], offsets[a : b + 1] - begin, words)
+                slot = gram >> np.uint64(64 - FILTER_BITS)
+                wanted = (shared.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+                own, since, upto, window = (x[wanted] for x in (own, since, upto, window))
+                known, which, n = np.unique(window, return_inverse=True, return_counts=True)
+                twice = n[which] > 1
+                # Repeated windows that overlap or touch become one stretch; the others stay open.
+                i = np.flatnonzero(twice)
+                new = np.append(True, (own[i][1:] != own[i][:-1]) | (since[i][1:] > upto[i][:-1]))[: len(i)]
+                last = np.append(new[1:], True)[: len(i)]
+                left, met = np.flatnonzero(~twice), known[n > 1]
+                none = np.full(len(met), -1)
+                texts = batch.column(0).to_numpy()[a:b]
+                shift = offsets[a:b] - begin
+                columns = [
+                    np.concatenate([texts[own[i[new]]], texts[own[left]], none]),
+                    np.concatenate([since[i[new]] - shift[own[i[new]]], since[left] - shift[own[left]], none]).astype(np.int32),
+                    np.concatenate([upto[i[last]] - shift[own[i[last]]], upto[left] - shift[own[left]], none]).astype(np.int32),
+                ]
+                hashes = np.concatenate([np.zeros(new.sum(), np.uint64), window[left], met]).view(np.int64)
+                open_ = pa.array(hashes, mask=np.arange(len(hashes)) < new.sum())
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), open_], names=["text_hash", "since", "upto", "window"])
+
+    narrow = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    return settled(stored(narrow.mapInArrow(compare, "text_hash long, since int, upto int, window long"), "repeated-words"))
 
 
 def merged(begin: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
@@ -287,16 +379,18 @@ def merged(begin: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(begin[new].tolist(), reach[np.append(new[1:], True)].tolist(), strict=True))
 
 
-def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), words: int | None = None) -> DataFrame:
     """Cut out of every text all bytes in passages of ``LENGTH`` bytes that occur elsewhere too.
 
+    With ``words``, passages of that many words go as well, however short.
+
     Elsewhere is any other place, in the same text or another; passages do not
     cross texts, and all their occurrences go. Returns the ``keep`` columns, the
     merged ``spans`` (array of ``start, end`` in bytes) and the remaining bytes
     ``kept``, which may end within a character where a passage did. A null text is
     empty. Result names replace columns of the input.
     """
-    spans = repeated_spans(docs).select(F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
+    spans = repeated_spans(docs, words).select(F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
     narrow = docs.select(*others(docs.select(*keep), ("spans", "kept")), F.col("text").alias("_text"))
     joined = narrow.join(spans, F.xxhash64("_text") == F.col("_hash"), "left").drop("_hash")
     kept = joined.drop("_text", "_spans")
@@ -325,7 +419,7 @@ def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
     return joined.mapInArrow(run, schema)
 
 
-def cut_texts(docs: DataFrame) -> DataFrame:
+def cut_texts(docs: DataFrame, words: int | None = None) -> DataFrame:
     """``docs`` with their texts cut by ``without_repeats``, and ``n_chars`` to match.
 
     Characters that a cut would halve go whole. Texts without any repeat stay as
@@ -333,7 +427,7 @@ def cut_texts(docs: DataFrame) -> DataFrame:
     results of ``without_repeats`` are left out.
     """
     columns = [c for c in docs.columns if c.lower() not in ("spans", "kept")]
-    cut = without_repeats(docs, keep=tuple(columns))
+    cut = without_repeats(docs, keep=tuple(columns), words=words)
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     changed = F.size("spans") > 0
     new = cut.withColumn("_new", F.when(changed, whole).otherwise(F.col("text")))

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from estatelens.llm import repeats
 from tests.llm.rows import ODD_TEXTS, frame, odd_documents, prose
 
@@ -48,6 +49,32 @@ def test_cuts_equal_count_of_all_windows(spark, monkeypatch, block):
         assert (removed, len(got[i].spans), bytes(got[i].kept)) == want[i], i
 
 
+def plain_word_cut(texts, n):
+    """Words left when every window of ``n`` words that occurs more than once goes."""
+    split = [(t or "").split() for t in texts]
+    often = Counter(tuple(w[i : i + n]) for w in split for i in range(len(w) - n + 1))
+    out = []
+    for w in split:
+        gone = {i + k for i in range(len(w) - n + 1) if often[tuple(w[i : i + n])] > 1 for k in range(n)}
+        out.append([x for i, x in enumerate(w) if i not in gone])
+    return out
+
+
+def test_short_passages_of_many_words(spark):
+    rng = random.Random(8)
+    letters = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(n))
+    shared = {n: letters(n) for n in (50, 51, 60)}
+    assert len(shared[51]) < 300
+    texts = [f"{letters(30)} {shared[n]} {letters(30)}" for n in (50, 51, 60) for _ in range(2)]
+    texts += [f"{letters(20)} {shared[51]}".replace(" ", "\n"), "a " * 70, letters(51), None, ""]
+    # Two passages of 40 words that touch are no passage of 80.
+    one, two = letters(40), letters(40)
+    texts += [f"{one} {two}", f"{one} {letters(9)}", f"{letters(9)} {two}"]
+    docs = frame(spark, texts)
+    left = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect() if r.text}
+    assert [left.get(i, []) for i in range(len(texts))] == plain_word_cut(texts, 51)
+
+
 @pytest.mark.parametrize("rows", ["odd", "none"])
 def test_odd_and_empty_tables(spark, rows):
     docs = odd_documents(spark).withColumns({"spans": F.lit(1), "gram": F.lit("x")})
