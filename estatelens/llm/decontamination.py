@@ -24,20 +24,20 @@ TERMS = Terms(bits=18)
 TOPICS = 48
 #: Items held by a task at once; more are searched for in turns.
 ITEMS = 20_000
+#: Places in the table of an item's words; a prime, so that few of them share one.
+SLOTS = 2039
 
 
 @dataclass(frozen=True)
 class Leak:
     """What counts as a leak.
 
-    ``near`` is the least cosine of a candidate, ``shared`` the least part of its
-    TF-IDF weight in words that some item has. ``order`` is the share of the
+    ``near`` is the least cosine of a candidate. ``order`` is the share of the
     item's words that must occur in order, ``paraphrase`` the lower share that
     is enough if at least ``answer_share`` of the last ``answer`` words are there.
     """
 
     near: float = 0.6
-    shared: float = 0.35
     order: float = 0.8
     paraphrase: float = 0.6
     answer: int = 5
@@ -146,7 +146,6 @@ class Search:
         known = np.flatnonzero(number)
         self.number, self.vectors = number, vectors.copy()
         self.vectors[number[known]] *= idf[known, None]
-        self.weight = idf * idf
         self.leak = leak
         self.words = [words[a:b].tolist() for a, b in zip(first, first[1:], strict=False)]
         keep = [i for i, w in enumerate(self.words) if w]
@@ -157,9 +156,13 @@ class Search:
             for k, word in enumerate(item):
                 places[word] = places.get(word, 0) | 1 << k
             self.places.append(places)
+        # Which words an item may have, by their hash.
+        self.slots = np.zeros((len(self.words), SLOTS), bool)
+        for row, item in zip(self.slots, self.words, strict=True):
+            row[np.array(item, np.uint64) % np.uint64(SLOTS)] = True
         # Items of about one length are looked for in passages of that length.
-        length = np.array([len(w) for w in self.words], float)
-        size = np.maximum(np.rint(1.5 ** np.rint(np.log(np.maximum(length, 1)) / np.log(1.5))), 1).astype(int)
+        self.length = np.array([len(w) for w in self.words], int)
+        size = np.maximum(np.rint(1.5 ** np.rint(np.log(np.maximum(self.length, 1)) / np.log(1.5))), 1).astype(int)
         rows = [self.unit(self.vectors[number[self.terms(np.array(w, np.uint64))]].sum(0, keepdims=True)) for w in self.words]
         self.by_size = {int(s): (np.flatnonzero(size == s), np.concatenate([rows[i] for i in np.flatnonzero(size == s)])) for s in np.unique(size)}
 
@@ -173,9 +176,12 @@ class Search:
 
     def candidates(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
         """Text, item, first and last word of passages near an item, and their cosine."""
-        terms = self.terms(words)
-        weight, terms = self.weight[terms].astype(np.float64), self.number[terms]
-        every, shared = (np.append(0, np.cumsum(w)) for w in (weight, np.where(terms > 0, weight, 0)))
+        terms = self.number[self.terms(words)]
+        known = np.append(0, np.cumsum(terms > 0))
+        slots = (words % np.uint64(SLOTS)).astype(np.int64)
+        sums = np.zeros((self.vectors.shape[1], len(terms) + 1))
+        for row, factor in zip(sums, np.ascontiguousarray(self.vectors.T), strict=True):
+            np.cumsum(factor[terms], out=row[1:])
         for size, (items, vectors) in self.by_size.items():
             step = max(size // 4, 1)
             n = np.where(np.diff(first) > 0, np.maximum(np.diff(first) - size + step - 1, 0) // step + 1, 0)
@@ -183,16 +189,27 @@ class Search:
             own = np.repeat(np.arange(len(n)), n)
             start = first[own] + (np.arange(ends[-1] if len(ends) else 0) - (ends - n)[own]) * step
             stop = np.minimum(start + size, first[own + 1])
-            # A passage whose weight is mostly in words of no item is near none.
-            hopeful = shared[stop] - shared[start] >= self.leak.shared * (every[stop] - every[start])
+            # What is compared must have as many words of items, and of the item itself, as a leak has in order.
+            length = self.length[items]
+            least, room = self.leak.paraphrase * length, length // 2 + 1
+            begin, end = np.maximum(start - room.max(), first[own]), np.minimum(stop + room.max(), first[own + 1])
+            hopeful = known[end] - known[begin] >= least.min()
             own, start, stop = own[hopeful], start[hopeful], stop[hopeful]
             for k in range(0, len(start), 1 << 12):
-                a, b = start[k : k + (1 << 12)], stop[k : k + (1 << 12)]
-                ends = np.cumsum(b - a)
-                inside = terms[np.arange(ends[-1]) + np.repeat(a - (ends - (b - a)), b - a)]
-                near = self.unit(np.add.reduceat(self.vectors[inside], ends - (b - a))) @ vectors.T
-                for i, j in zip(*np.nonzero(near >= self.leak.near), strict=True):
-                    yield int(own[k + i]), int(items[j]), int(a[i]), int(b[i]), float(near[i, j])
+                a, b, text = (x[k : k + (1 << 12)] for x in (start, stop, own))
+                near = self.unit((sums[:, b] - sums[:, a]).T.astype(np.float32)) @ vectors.T
+                i, j = np.nonzero(near >= self.leak.near)
+                begin, end = np.maximum(a[i] - room[j], first[text[i]]), np.minimum(b[i] + room[j], first[text[i] + 1])
+                enough = known[end] - known[begin] >= least[j]
+                i, j, begin, n = i[enough], j[enough], begin[enough], (end - begin)[enough]
+                if not len(i):
+                    continue
+                ends = np.cumsum(n)
+                places = np.arange(ends[-1]) + np.repeat(begin - (ends - n), n)
+                there = self.slots.ravel()[np.repeat(items[j] * SLOTS, n) + slots[places]]
+                enough = np.add.reduceat(there, ends - n, dtype=np.int64) >= least[j]
+                for i, j in zip(i[enough], j[enough], strict=True):
+                    yield int(text[i]), int(items[j]), int(a[i]), int(b[i]), float(near[i, j])
 
     def leaks(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple[float, float, bool]]:
         """For each text and item found in it: cosine, share of words in order, and whether the answer is there."""
