@@ -40,32 +40,48 @@ class FactorizationMachine:
         return total
 
 
-def fit(sample: Sample, terms: Terms = TERMS, factors: int = 4, epochs: int = 12, rate: float = 0.1, decay: float = 1e-4,
-        least: int = 5, sure: float = 4.0, seed: int = 1) -> FactorizationMachine:
-    """Learn by AdaGrad steps on the logistic loss over batches of rows."""
-    number, terms_of, at = telling_terms(sample, least, sure, terms.bits)
+def fit(sample: Sample, terms: Terms = TERMS, factors: int = 4, epochs: int = 12, rate: float = 0.1, pace: float = 0.03, decay: float = 1e-4,
+        calm: float = 3.0, least: int = 5, sure: float = 4.0, seed: int = 1) -> FactorizationMachine:
+    """Learn by AdaGrad steps on the logistic loss over batches of rows.
+
+    All terms in at least ``least`` rows get a vector, as a term that says nothing
+    alone may say much beside another; ``calm`` holds vectors near zero unless many
+    rows speak for them. Only terms that are associated with the label themselves
+    get a weight.
+    """
+    number, terms_of, at = telling_terms(sample, least, 0.0, terms.bits)
     rng = np.random.default_rng(seed)
     size = int(number.max(initial=0)) + 1
+    alone = np.zeros(size, bool)
+    alone[number[telling_terms(sample, least, sure, terms.bits)[0] > 0]] = True
     model = FactorizationMachine(terms, number, 0.0, np.zeros(size), rng.normal(0, 0.01, (size, factors)))
     if not len(sample.labels):
         return model
     positive = np.average(sample.labels, weights=sample.weights)
     model.bias = float(np.log((positive + 1e-3) / (1 - positive + 1e-3)))
     seen_w, seen_v = np.full(size, 1e-2), np.full((size, factors), 1e-2)
+    # Steps touch the terms of their batch only, so a rare term is held the harder each time.
+    batch = 128
+    held = calm / (1 - (1 - np.bincount(terms_of, minlength=size).clip(1) / (len(sample.labels) + 1)).clip(0) ** batch)
+    place = np.zeros(size, np.int64)
     for _ in range(epochs):
-        for rows, places, own in batches_of(at, 128, rng):
+        for rows, places, own in batches_of(at, batch, rng):
             x = terms_of[places]
             slope = (sigmoid(model.margins(own, x, len(rows))) - sample.labels[rows]) * sample.weights[rows]
             model.bias -= rate * 0.1 * float(slope.mean())
-            g = np.bincount(x, slope[own], size) + decay * model.weights
-            seen_w += g * g
+            here = np.flatnonzero(np.bincount(x, minlength=size))
+            place[here] = np.arange(len(here))
+            x, each = place[x], slope[own]
+            g = np.where(alone[here], np.bincount(x, each, len(here)) + decay * model.weights[here], 0)
+            seen_w[here] += g * g
+            vectors, steps = model.vectors[here], np.zeros((len(here), factors))
             for f in range(factors):
-                v = model.vectors[:, f]
+                v = vectors[:, f]
                 rest = np.bincount(own, v[x], len(rows))[own] - v[x]
-                gv = np.bincount(x, slope[own] * rest, size) + decay * v
-                seen_v[:, f] += gv * gv
-                model.vectors[:, f] -= rate * 0.1 * gv / np.sqrt(seen_v[:, f])
-            model.weights -= rate * g / np.sqrt(seen_w)
+                steps[:, f] = np.bincount(x, each * rest, len(here)) + held[here] * v
+            seen_v[here] += steps * steps
+            model.vectors[here] -= pace * steps / np.sqrt(seen_v[here])
+            model.weights[here] -= rate * g / np.sqrt(seen_w[here])
     return model
 
 

@@ -30,6 +30,27 @@ def test_toxicity_needs_the_pair(spark):
     assert right >= 0.95 * len(scored)
 
 
+def test_toxicity_needs_a_word_that_says_nothing_alone(spark):
+    """In these made-up rows "folk" is as common in toxic texts as in others, and toxic only beside "grue"."""
+    rng = random.Random(6)
+    rows, labels = [], []
+    for i in range(4000):
+        toxic, part = i % 2, rng.random()
+        if toxic:
+            marks = ["grue", "folk"] if part < 0.5 else ["vile"]
+        else:
+            marks = ["folk"] if part < 0.5 else ["grue"] if part < 0.7 else []
+        found = [*prose(rng, 30).split(), *marks]
+        rng.shuffle(found)
+        rows.append((i, " ".join(found), "en", "s", int(marks == ["grue"])))
+        labels.append((i, toxic, 1))
+    docs, marks = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, LABELS)
+    scored = toxicity.toxicity_scores(docs, docs, marks.where("doc_id >= 1000"), keep=("doc_id", "n_chars")).where("doc_id < 1000").collect()
+    assert sum((r.score >= 0.5) == bool(labels[r.doc_id][1]) for r in scored) >= 0.95 * len(scored)
+    harmless = [r.score < 0.5 for r in scored if r.n_chars]
+    assert sum(harmless) >= 0.8 * len(harmless)
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(2)
     rows, labels = [], []
