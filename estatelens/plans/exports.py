@@ -42,13 +42,16 @@ def export_flat_snapshots(
 def export_complex_snapshots(
     spark: SparkSession, base_dir: str, snapshot_date: str | None = None, path: str | None = None
 ) -> DataFrame:
-    """The complexes table as one dated tab-separated snapshot per region, read back."""
+    """The complexes table as one dated tab-separated snapshot per region, read back and compared."""
     ensure_checkpoint_dir(spark)
     snapshot_date = snapshot_date or _today()
     path = path or scratch_path(spark, "complex_snapshots")
-    table = PC.build_complexes_table(spark, base_dir)
+    built, once = PC.build_complexes_table(spark, base_dir), scratch_path(spark, "complexes_table")
+    ST.save_table(built, once)
+    table = spark.read.schema(built.schema).parquet(once)  # so that comparing does not parse the pages again
     ST.export_snapshot(table, path, snapshot_date, sep="\t")
     back = ST.read_snapshot(spark, path, table.columns, sep="\t").where(F.col("snapshot_date") == snapshot_date)
+    ST.check_snapshot(table, back)
     return back
 
 

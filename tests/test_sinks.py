@@ -4,7 +4,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from estatelens.plans import exports
 from estatelens.sinks import batches as SB
 from estatelens.sinks import tables as ST
 
@@ -90,3 +92,12 @@ def test_snapshot_keeps_text_that_reads_like_its_null_marker(spark):
     ST.check_snapshot(df, back)
     with pytest.raises(ValueError):
         ST.check_snapshot(df.union(df.limit(1)), back)
+
+
+def test_damaged_complex_snapshot_is_noticed(spark, data_root, monkeypatch):
+    base = os.path.join(data_root, "sf0.001")
+    assert exports.export_complex_snapshots(spark, base, "20240102").count() > 0
+    read = exports.ST.read_snapshot
+    monkeypatch.setattr(exports.ST, "read_snapshot", lambda *a, **b: read(*a, **b).withColumn("pos", F.lit("damaged")))
+    with pytest.raises(ValueError, match="differs"):
+        exports.export_complex_snapshots(spark, base, "20240102")
