@@ -116,14 +116,14 @@ def test_benchmark_items_whole_and_reworded(spark):
 
 def test_benchmark_items_reworded_with_rare_words(spark):
     rng = random.Random(7)
-    items = [prose(rng, rng.randrange(20, 70), 5000) for _ in range(40)]
+    items = [prose(rng, rng.randrange(20, 70)) for _ in range(40)]
     texts = []
     for i, item in enumerate(items):
         found = item.split()
         for k in rng.sample(range(len(found) - 5), int(0.35 * len(found))):
             found[k] = f"rare{i}x{k}"
-        texts.append(f"{prose(rng, 60, 5000)} {' '.join(found)} {prose(rng, 60, 5000)}")
-    clean = [prose(rng, 300, 5000) for _ in range(400)]
+        texts.append(f"{prose(rng, 60)} {' '.join(found)} {prose(rng, 60)}")
+    clean = [prose(rng, 300) for _ in range(400)]
     bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_overlap(frame(spark, [*texts, *clean]), bench).collect()}
     assert len({(i, i) for i in range(40)} & found) >= 39
