@@ -30,3 +30,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """True for rows whose id falls in the given one of ``folds`` parts; a null id falls in none."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def packed(df: DataFrame, *columns: Column) -> DataFrame:
+    """The frame's columns as one struct ``row``, in which no name can clash, beside ``columns``."""
+    fields = [F.col(f"`{c.replace('`', '``')}`").alias(f"c{i}") for i, c in enumerate(df.columns)]
+    return df.select(F.struct(*fields).alias("row"), *columns)
+
+
+def unpacked(df: DataFrame, but: Iterable[str] = ()) -> list[Column]:
+    """The columns that ``packed`` put into ``row``, but for those named, ignoring case, in ``but``."""
+    taken = {n.lower() for n in but}
+    return [F.col("row")[f"c{i}"].alias(c) for i, c in enumerate(df.columns) if c.lower() not in taken]

@@ -1,7 +1,8 @@
 """The corpus operators applied to the standard tables.
 
 Every function takes ``(spark, sf_dir)``, where ``sf_dir`` holds the tables
-``documents``, ``labels``, ``benchmark`` and ``pages``, and covers all rows.
+``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and
+``conversations``, and covers all rows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import decontamination, language, mixing, near_duplicates, quality, repeats, rules, tokens, toxicity, warc
+from estatelens.llm import conversations, decontamination, language, mixing, near_duplicates, passages, quality, repeats, rules, tokens, toxicity, warc, whitening
 from estatelens.llm.frames import in_fold
 from estatelens.session import scratch_path
 from estatelens.sources.tables import read_table
@@ -102,3 +103,19 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or reworded."""
     found = decontamination.benchmark_overlap(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
     return found.select("doc_id", "item_id", "cosine", "in_order", "answered")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on up to 16 leading components of equal variance."""
+    return whitening.whitened(read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def repaired_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Faults of every conversation, after damage done on purpose, and the cheapest way to repair them."""
+    return conversations.repaired(conversations.damaged(read_table(spark, sf_dir, "conversations")))
+
+
+def repeated_word_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document also stand elsewhere in a passage of 35, and what is left without them."""
+    cut = passages.without_repeated_words(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
