@@ -8,19 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters Python's str.strip() treats as whitespace, as a Java regex class.
-_UNICODE_SPACE = r"[\s\x{1c}-\x{1f}\x{85}\p{Z}]"
+UNICODE_SPACE = r"[\s\x{1c}-\x{1f}\x{85}\p{Z}]"
 
 # One-to-one Cyrillic-to-Latin letters used for column names; space maps to '_'.
 CYRILLIC = "абвгдеёжзийклмнопрстуфхцчшщъыьэюяАБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ "
 LATIN = "abvgdeejzijklmnoprstufhccss_y_euaABVGDEEJZIJKLMNOPRSTUFHCCSS_Y_EUA_"
 
-_PY_TABLE = {ord(a): ord(b) for a, b in zip(CYRILLIC, LATIN)}
+_PY_TABLE = str.maketrans(CYRILLIC, LATIN)
 _UNSAFE = re.compile(r"[^_a-zA-Z0-9]+")
 
 
 def ustrip(c: Column) -> Column:
     """Strip Unicode whitespace at both ends, like Python's ``str.strip()``."""
-    return F.regexp_replace(c, rf"^{_UNICODE_SPACE}+|{_UNICODE_SPACE}+$", "")
+    return F.regexp_replace(c, rf"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")
 
 
 def normalize_ws(c: Column) -> Column:

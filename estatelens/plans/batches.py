@@ -114,23 +114,27 @@ def sanitize_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
     dotted path of complex records."""
     flat_keys = map_keys(_flat_rows(spark, base_dir), "fields").select(F.lit("flat").alias("source"), "key")
     complexes = B.complex_records(B.latest_versions(S.complex_batch_files(spark, base_dir)))
-    cplx_keys = complex_leaf_paths(complexes).select(F.lit("complex").alias("source"), "key")
+    cplx_keys = complex_leaf_paths(complexes).select(F.lit("complex").alias("source"), "key").distinct()
     return unique_name_table(flat_keys.unionByName(cplx_keys))
 
 
-def flatten_complex_frame(records: DataFrame, fixed: list[str]) -> DataFrame:
+def flatten_complex_frame(records: DataFrame, fixed: list[str], texts: tuple[str, ...] = ()) -> DataFrame:
     """Flatten complex records (``rec_variant``) into one column per dotted
-    path with safe names; ``fixed`` columns are kept in front."""
-    leaves = complex_leaf_paths(records).collect()
-    leaves = sorted(leaves, key=lambda r: r["key"])
-    names = unique_names([r["key"] for r in leaves] + fixed)
-    return records.select(
-        *fixed,
-        *[
-            variant_path_expr(F.col("rec_variant"), list(r["path"]), spark_type_of(r["vtype"])).alias(names[r["key"]])
-            for r in leaves
-        ],
-    )
+    path with safe names; ``fixed`` columns are kept in front.
+
+    The keys in ``texts`` are text columns, also where no record has them. A key
+    that holds a dot and a nested path that reads alike get a column each."""
+    leaves = {tuple(r["path"]): r["vtype"] for r in complex_leaf_paths(records).collect()}
+    leaves |= {(key,): "STRING" for key in texts}
+    keys: dict[str, tuple[str, ...]] = {}
+    for path in sorted(leaves, key=lambda p: (".".join(p), -len(p))):
+        key, n = ".".join(path), 2
+        while key in keys:
+            key, n = f"{'.'.join(path)} {n}", n + 1
+        keys[key] = path
+    names = unique_names([*keys, *fixed])
+    values = {key: variant_path_expr(F.col("rec_variant"), list(path), spark_type_of(leaves[path])) for key, path in keys.items()}
+    return records.select(*fixed, *[value.alias(names[key]) for key, value in values.items()])
 
 
 def upsert_complexes_frame(files: DataFrame) -> DataFrame:
@@ -238,7 +242,7 @@ SELECT p.region, p.page_num, p.url FROM plan p ANTI JOIN done d USING (region, p
 """
 
 # Flat records of each path's latest version that parses, one row per object.
-_FLAT_RECORDS_CTE = r"""
+FLAT_RECORDS_CTE = r"""
 latest AS (
     SELECT path, content FROM (
         SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, length DESC) AS rn
@@ -273,14 +277,14 @@ def _field_list(key: str) -> str:
 _CLEAN_TEXT = "regexp_replace(array_to_string({x}, ', '), '[\\[\\]''\\\\' || chr(10) || ']', '', 'g')"
 
 CLEAN_LIST_TEXT_SQL = f"""
-WITH {_FLAT_RECORDS_CTE}
+WITH {FLAT_RECORDS_CTE}
 SELECT region, page_num, idx, {_CLEAN_TEXT.format(x=_field_list(CL.DESCRIPTION))} AS description,
     {_CLEAN_TEXT.format(x=_field_list(CL.ADDRESS))} AS address
 FROM recs
 """
 
 SPLIT_METRO_SQL = f"""
-WITH {_FLAT_RECORDS_CTE},
+WITH {FLAT_RECORDS_CTE},
 m AS (SELECT region, page_num, idx, {_field_list(CL.METRO)} AS m FROM recs)
 SELECT region, page_num, idx, coalesce(m[1], '') AS station,
     CASE WHEN len(m) >= 2 THEN m[2] ELSE '' END AS time,
@@ -289,7 +293,7 @@ FROM m
 """
 
 SPLIT_PRICE_SQL = f"""
-WITH {_FLAT_RECORDS_CTE},
+WITH {FLAT_RECORDS_CTE},
 p AS (
     SELECT region, page_num, idx, string_split_regex(
         regexp_replace(array_to_string({_field_list(CL.PRICE)}, chr(10)), '[()]', '', 'g'), '[\\t\\r\\n]') AS pieces
@@ -299,7 +303,7 @@ SELECT region, page_num, idx, coalesce(pieces[1], '') AS total, coalesce(list_la
 """
 
 SPLIT_DEADLINE_SQL = f"""
-WITH {_FLAT_RECORDS_CTE},
+WITH {FLAT_RECORDS_CTE},
 d AS (SELECT region, page_num, idx, {_field_list(CL.DEADLINE)} AS d FROM recs)
 SELECT region, page_num, idx,
     CASE WHEN coalesce(len(d), 0) = 1 THEN replace(d[1], '[', '') ELSE '' END AS current,
@@ -338,7 +342,7 @@ FROM (
 """
 
 SANITIZE_COLUMN_NAMES_SQL = f"""
-WITH RECURSIVE {_FLAT_RECORDS_CTE},
+WITH RECURSIVE {FLAT_RECORDS_CTE},
 flat_keys AS (SELECT DISTINCT 'flat' AS source, unnest(json_keys(rec)) AS key FROM recs),
 c_latest AS (
     SELECT path, content FROM (
@@ -383,12 +387,12 @@ _FIELDS_MAP = """map_from_entries(list_transform(json_keys(rec), lambda k: {'key
         ELSE CAST(json_extract(rec, '$."' || replace(k, '"', '\\\\"') || '"') AS VARCHAR[]) END}))"""
 
 LOAD_FLAT_BATCHES_SQL = f"""
-WITH {_FLAT_RECORDS_CTE}
+WITH {FLAT_RECORDS_CTE}
 SELECT region, page_num, idx, {_FIELDS_MAP} AS fields FROM recs
 """
 
 REFRESH_FLATS_FROM_BATCHES_SQL = f"""
-WITH {_FLAT_RECORDS_CTE.replace("FROM flat_batch_files", _LOADABLE_FLAT_FILES)}
+WITH {FLAT_RECORDS_CTE.replace("FROM flat_batch_files", _LOADABLE_FLAT_FILES)}
 SELECT region, page_num, {_FIELDS_MAP} AS fields FROM recs
 """
 

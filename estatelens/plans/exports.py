@@ -55,6 +55,32 @@ def export_complex_snapshots(
     return back
 
 
+def publish_catalog_tables(
+    spark: SparkSession, base_dir: str, database: str = "estatelens", suffix: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Publish the flats and the complexes table by name, and count their rows and links per region.
+
+    The tables are ``data_flats_<suffix>`` and ``data_jk_<suffix>``; the suffix is
+    today's date if not given. Tables of the same names are replaced, others stay. A
+    database that is missing is created at ``location``, or in a new shared folder.
+    """
+    ensure_checkpoint_dir(spark)
+    suffix, location = suffix or _today(), location or scratch_path(spark, database)
+    counts = []
+    for dataset, table, link in (
+        ("flats", PF.build_flats_table(spark, base_dir), "url"),
+        ("jk", PC.build_complexes_table(spark, base_dir), "Ssylka"),
+    ):
+        name = ST.save_catalog_table(table, database, f"data_{dataset}_{suffix}", location)
+        published = ST.read_catalog_table(spark, database, f"data_{dataset}_{suffix}")
+        counts.append(
+            published.groupBy("region")
+            .agg(F.count("*").alias("n_rows"), F.count_distinct(link).alias("n_links"))
+            .select(F.lit(dataset).alias("dataset"), "region", F.lit(name).alias("table_name"), "n_rows", "n_links")
+        )
+    return counts[0].unionByName(counts[1])
+
+
 def write_flat_batches(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Flat records (label -> value map) as one JSON batch per planned listing
     page, ASCII-escaped; read back as page, record count and record urls."""
@@ -181,3 +207,16 @@ SELECT p.region, p.page_num, count(w.page_num) AS n_records,
     coalesce(list_sort(list(w.link) FILTER (WHERE w.link IS NOT NULL)), []) AS links
 FROM plan p LEFT JOIN written w USING (region, page_num) GROUP BY p.region, p.page_num
 """
+
+PUBLISH_CATALOG_TABLES_SQL = f"""
+WITH links AS (
+    SELECT 'flats' AS dataset, k.region, k.url AS link FROM ({PL.EXTRACT_FLAT_LINKS_SQL}) k
+    SEMI JOIN ({PL.PLAN_FLATS_PAGES_SQL}) p ON p.region = k.region AND p.page_num = k.page_num
+    UNION ALL
+    SELECT 'jk', c.region, c.link FROM ({PL.EXTRACT_COMPLEX_CARDS_SQL}) c
+    SEMI JOIN ({PL.PLAN_COMPLEXES_PAGES_SQL}) p ON p.region = c.region AND p.page_num = c.page_num
+)
+SELECT dataset, region, 'estatelens.data_' || dataset || '_' || strftime(now() AT TIME ZONE 'UTC', '%Y%m%d') AS table_name,
+    count(*) AS n_rows, count(DISTINCT link) AS n_links
+FROM links GROUP BY dataset, region
+"""

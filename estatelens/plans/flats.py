@@ -272,7 +272,7 @@ def approx_distinct_flats_by_region(spark: SparkSession, base_dir: str) -> DataF
     ).select("url")
     tagged = P.with_region(ok, regions).where(F.col("region").isNotNull())
     return tagged.groupBy("region").agg(
-        F.approx_count_distinct("url", 0.01).cast("double").alias("est_flats")
+        F.approx_count_distinct("url", 0.005).cast("double").alias("est_flats")
     )
 
 
@@ -413,7 +413,7 @@ _MONEY = (
     "chr(160), '') AS BIGINT)"
 )
 
-def _flat_fields_cte(pages: str) -> str:
+def flat_fields_cte(pages: str) -> str:
     """Field rows and prices of the flat pages in CTE ``pages`` (``latest`` or
     ``ok``), keyed by url and page_id."""
     return f"""{_FLAT_PAGES_CTE},
@@ -458,7 +458,7 @@ priced AS (
 )"""
 
 
-_FLAT_FIELDS_CTE = _flat_fields_cte("latest")
+_FLAT_FIELDS_CTE = flat_fields_cte("latest")
 
 FLATS_PRICE_PER_M2_BY_REGION_SQL = f"""
 WITH {_FLAT_FIELDS_CTE}
@@ -491,7 +491,7 @@ FROM m GROUP BY region, station
 """
 
 PRICE_CHANGES_BETWEEN_FETCHES_SQL = f"""
-WITH {_flat_fields_cte("ok")},
+WITH {flat_fields_cte("ok")},
 series AS (
     SELECT url, fetched_at, total,
         lag(total) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS prev_total,
@@ -539,7 +539,7 @@ LEFT JOIN names n USING (complex_url) LEFT JOIN builders b USING (complex_url)
 """
 
 FLAT_SNAPSHOT_DIFF_SQL = f"""
-WITH {_flat_fields_cte("ok")},
+WITH {flat_fields_cte("ok")},
 day AS (SELECT CAST(max(timezone('UTC', fetched_at)) AS DATE) AS d FROM fetched_pages),
 bounds AS (
     SELECT make_timestamptz(year(d), month(d), day(d), 0, 0, 0.0, 'UTC') AS t1,

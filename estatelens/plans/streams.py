@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estatelens.operators import batches as B
+from estatelens.operators import complexes as C
 from estatelens.plans import flats as PF
 from estatelens.plans.batches import flatten_complex_frame
 from estatelens.session import scratch_path
@@ -18,6 +20,10 @@ from estatelens.streaming import batch_refresh as BR
 from estatelens.streaming import fetch_log as FLOG
 
 
+#: Keys of complex records that the refreshed table always has as text columns.
+COMPLEX_TEXTS = (B.NAME_KEY, B.LINK_KEY, B.WHITE_KEY, B.BLACK_KEY, C.METRO, B.SALES_KEY)
+
+
 def _paths(spark: SparkSession, name: str, table: str | None, checkpoint: str | None) -> tuple[str, str]:
     return table or scratch_path(spark, f"{name}-table"), checkpoint or scratch_path(spark, f"{name}-checkpoint")
 
@@ -68,7 +74,7 @@ def refresh_complexes_from_batches(
         spark, S.table_path(base_dir, S.COMPLEX_BATCH_FILES), "complex", table, quarantine, checkpoint
     )
     records = BR.current_complex_records(spark, table)
-    return flatten_complex_frame(records, ["region", "page_num"])
+    return flatten_complex_frame(records, ["region", "page_num"], COMPLEX_TEXTS)
 
 
 # Reference SQL (DuckDB): the final tables the streams converge to, computed
@@ -83,7 +89,7 @@ FROM t GROUP BY ALL
 """
 
 STREAM_LATEST_FLAT_PRICES_SQL = f"""
-WITH {PF._flat_fields_cte("latest")}
+WITH {PF.flat_fields_cte("latest")}
 SELECT url, page_id, fetched_at,
     CASE WHEN price IS NOT NULL THEN total END AS price,
     CASE WHEN price IS NOT NULL THEN ppm END AS per_m2

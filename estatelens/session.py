@@ -3,8 +3,11 @@ checkpoint / scratch location read from the session."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +55,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once for each application.
+
+    Page parsing and the corpus operators run in Python on executors, which need not
+    have the package installed.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_estatelens_package", None):
+        return
+    folder = tempfile.TemporaryDirectory(prefix="estatelens-package-")
+    archive = os.path.join(os.path.realpath(folder.name), "estatelens.zip")
+    with zipfile.ZipFile(archive, "w") as package:
+        root = Path(__file__).parent
+        for source in sorted(root.rglob("*.py")):
+            package.write(source, source.relative_to(root.parent))
+    context.addPyFile(archive)
+    context._estatelens_package = folder  # executors fetch the file whenever they start, so it stays as long as the context
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint location."""
     base = ensure_checkpoint_dir(spark).rstrip("/")

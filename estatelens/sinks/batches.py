@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+
+#: Stated, so that a region such as 077 is not taken for a number.
+_LINES = "value string, region string"
 
 
 def page_batches(plan: DataFrame, records: DataFrame, record_col: str) -> DataFrame:
@@ -24,7 +29,7 @@ def page_batches(plan: DataFrame, records: DataFrame, record_col: str) -> DataFr
             lambda a, b: F.when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1).otherwise(0),
         ).alias("items")
     )
-    empty = F.array().cast(f"array<{records.schema[record_col].dataType.simpleString()}>")
+    empty = F.array().cast(ArrayType(records.schema[record_col].dataType))
     return plan.select("region", "page_num").join(grouped, ["region", "page_num"], "left").select(
         "region",
         "page_num",
@@ -35,13 +40,11 @@ def page_batches(plan: DataFrame, records: DataFrame, record_col: str) -> DataFr
 def without_written(batches: DataFrame, path: str) -> DataFrame:
     """The page batches that the folder does not hold yet; all of them where there is no folder."""
     try:
-        written = batches.sparkSession.read.text(path)
+        written = batches.sparkSession.read.schema(_LINES).text(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return batches
-    if "region" not in written.columns:
-        return batches
     done = written.select("region", F.from_json("value", "page_num bigint")["page_num"].alias("page_num"))
     return batches.join(done, ["region", "page_num"], "left_anti")
 
@@ -59,6 +62,6 @@ def write_batches(batches: DataFrame, path: str, ascii_only: bool) -> None:
 
 def read_batches(spark: SparkSession, path: str, record_type: str) -> DataFrame:
     """Read page batches back: region, page_num, records."""
-    raw = spark.read.text(path)
+    raw = spark.read.schema(_LINES).text(path)
     parsed = F.from_json("value", f"struct<page_num:bigint,records:array<{record_type}>>")
     return raw.select("region", parsed.alias("b")).select("region", "b.page_num", "b.records")

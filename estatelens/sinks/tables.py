@@ -19,12 +19,25 @@ def save_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def save_catalog_table(df: DataFrame, database: str, name: str) -> None:
-    """Overwrite a Parquet catalog table ``database.name``, creating the
-    database when missing."""
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    df.write.format("parquet").mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
+def save_catalog_table(df: DataFrame, database: str, name: str, location: str | None = None) -> str:
+    """Replace the Parquet catalog table ``database.name`` whole; returns its full name.
+
+    A missing database is created, at ``location`` if given, else in the warehouse.
+    """
+    spark, quoted = df.sparkSession, _quoted(database, name)
+    if not spark.catalog.databaseExists(quoted[0]):
+        place = "LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted[0]} {place}")
+    df.write.format("parquet").mode("overwrite").saveAsTable(".".join(quoted))
+    return f"{database}.{name}"
+
+
+def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    return spark.table(".".join(_quoted(database, name)))
+
+
+def _quoted(*names: str) -> list[str]:
+    return [f"`{name.replace('`', '``')}`" for name in names]
 
 
 def keyed_table_upsert(
@@ -46,6 +59,15 @@ def keyed_table_read(spark: SparkSession, path: str, key: str | list[str], versi
     )
 
 
+def compact_keyed_table(spark: SparkSession, path: str, into: str, key: str | list[str], version: str) -> None:
+    """Write the current rows of the log at ``path`` as a new log at ``into``, one row per key.
+
+    The old log stays. A stream goes on with the new one when it is started with it and
+    its old checkpoint; late rows of older versions still lose.
+    """
+    keyed_table_upsert(keyed_table_read(spark, path, key, version), into, key, version, "compacted")
+
+
 def _text_columns(df: DataFrame) -> DataFrame:
     """Arrays joined with ', ' and every other column as its text."""
     cols = []

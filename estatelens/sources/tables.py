@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estatelens.session import ship_package
+
 FETCHED_PAGES = "fetched_pages"
 SITE_REGIONS = "site_regions"
 FLAT_BATCH_FILES = "flat_batch_files"
@@ -22,6 +24,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<base_dir>/<name>.parquet``."""
+    ship_package(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 

@@ -76,11 +76,21 @@ def run_batch_refresh(
     run_until_caught_up(q)
 
 
-def current_records(spark: SparkSession, table: str) -> DataFrame:
-    """Records of each path's newest loaded version, repeats kept, markers dropped."""
+def newest_versions(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of each path's newest loaded version, markers of empty files included."""
     log = spark.read.parquet(table).drop("_batch").dropDuplicates(["path", "version", "idx"])
     newest = log.groupBy("path").agg(F.max("version").alias("version"))
-    return log.join(newest, ["path", "version"], "left_semi").where(F.col("record").isNotNull())
+    return log.join(newest, ["path", "version"], "left_semi")
+
+
+def current_records(spark: SparkSession, table: str) -> DataFrame:
+    """Records of each path's newest loaded version, repeats kept, markers dropped."""
+    return newest_versions(spark, table).where(F.col("record").isNotNull())
+
+
+def compact_records(spark: SparkSession, table: str, into: str) -> None:
+    """Write what counts of the log at ``table`` as a new log at ``into``, with which the refresh can go on."""
+    newest_versions(spark, table).withColumn("_batch", F.lit(-1)).write.mode("append").parquet(into)
 
 
 def current_flat_records(spark: SparkSession, table: str) -> DataFrame:

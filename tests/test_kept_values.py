@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from estatelens.operators.batches import is_loadable
 from estatelens.operators.reshape import spark_type_of, unique_names, variant_leaf_paths, variant_path_expr
 from estatelens.plans.analytics import CATEGORICAL, NUMERIC, fit_price_model
+from estatelens.plans.batches import flatten_complex_frame
 from estatelens.plans.flats import build_flats_frame
 from estatelens.session import scratch_path
 from estatelens.sources.tables import allow_repeated_keys
@@ -25,6 +26,13 @@ def test_deep_records_and_keys_with_apostrophes(spark):
     assert set(records.select(*values).first()) == {"deep", "kept"}
 
 
+def test_dotted_key_beside_nested_path(spark):
+    records = spark.createDataFrame([('{"a.b":"dotted","a":{"b":"nested"}}',)], "j string").select(F.lit("077").alias("region"), F.parse_json("j").alias("rec_variant"))
+    flat = flatten_complex_frame(records, ["region"], ("Метро",))
+    assert flat.columns == ["region", "a_b", "a_b_2", "Metro"]
+    assert tuple(flat.first()) == ("077", "nested", "dotted", None)
+
+
 def test_repeated_key_keeps_the_file(spark):
     allow_repeated_keys(spark)
     assert spark.createDataFrame([('[{"a":"1","a":"2"}]',)], "c string").select(is_loadable(F.col("c"))).first()[0]

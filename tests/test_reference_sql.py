@@ -7,6 +7,8 @@ from estatelens.plans import batches as PB
 from estatelens.plans import complexes as PC
 from estatelens.plans import exports as PE
 from estatelens.plans import flats as PF
+from estatelens.plans import loads as PO
+from estatelens.plans import market as PM
 from estatelens.plans import snapshots as PN
 from estatelens.plans import streams as PS
 from estatelens.plans import listings as PL
@@ -80,6 +82,12 @@ CASES = [
     ("near_duplicate_flat_descriptions", PA.near_duplicate_flat_descriptions, PA.NEAR_DUPLICATE_FLAT_DESCRIPTIONS_SQL),
     ("resume_flats_load", PB.resume_flats_load, PB.RESUME_FLATS_LOAD_SQL),
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
+    ("nearest_complexes", PM.nearest_complexes, PM.NEAREST_COMPLEXES_SQL),
+    ("flat_price_against_peers", PM.flat_price_against_peers, PM.FLAT_PRICE_AGAINST_PEERS_SQL),
+    ("flat_market_by_day", PM.flat_market_by_day, PM.FLAT_MARKET_BY_DAY_SQL),
+    ("finish_flats_load", PO.finish_flats_load, PO.FINISH_FLATS_LOAD_SQL),
+    ("finish_complexes_load", PO.finish_complexes_load, PO.FINISH_COMPLEXES_LOAD_SQL),
+    ("publish_catalog_tables", PE.publish_catalog_tables, PE.PUBLISH_CATALOG_TABLES_SQL),
     ("complex_snapshot_diff", PN.complex_snapshot_diff, PN.COMPLEX_SNAPSHOT_DIFF_SQL),
     ("complex_status_history", PN.complex_status_history, PN.COMPLEX_STATUS_HISTORY_SQL),
 ]

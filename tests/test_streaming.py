@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from estatelens.operators import batches as B
 from estatelens.operators.pages import with_region
+from estatelens.sinks.tables import compact_keyed_table
 from estatelens.sources import tables as S
 from estatelens.streaming import batch_refresh as BR
+from estatelens.streaming import common
 from estatelens.streaming import fetch_log as FLOG
 
 
@@ -102,3 +104,30 @@ def test_latest_prices_and_polls_restart_equal_batch(spark, sf001):
     expect = FLOG.site_total_summary(polls)
     assert sorted(map(tuple, monitor.collect()), key=repr) == sorted(map(tuple, expect.collect()), key=repr)
     assert P.latest_pages(fetched).count() > 0
+
+
+def test_small_batches_and_compacted_logs_equal_one_batch(spark, sf001, monkeypatch):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    parts = _split_into_files(S.table_path(sf001, S.FETCHED_PAGES), incoming, 4)
+    tables = [os.path.join(work, x) for x in ("one", "many", "compacted")]
+    want = FLOG.run_latest_flat_prices(spark, incoming, tables[0], os.path.join(work, "progress-one"))
+    monkeypatch.setattr(common, "BATCH_BYTES", 1)
+    got = FLOG.run_latest_flat_prices(spark, incoming, tables[1], os.path.join(work, "progress-many"))
+    assert spark.read.parquet(tables[1]).select("_batch").distinct().count() == len(parts)
+    assert sorted(got.collect()) == sorted(want.collect())
+    compact_keyed_table(spark, tables[1], tables[2], "url", "version")
+    assert spark.read.parquet(tables[2]).count() == want.count()
+    assert sorted(FLOG.run_latest_flat_prices(spark, incoming, tables[2], os.path.join(work, "progress-many")).collect()) == sorted(want.collect())
+
+
+def test_compacted_record_log_reads_alike(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    table, quarantine, progress, compacted = (os.path.join(work, x) for x in ("table", "quarantine", "progress", "compacted"))
+    BR.run_batch_refresh(spark, S.table_path(sf001, S.FLAT_BATCH_FILES), "flat", table, quarantine, progress)
+    BR.compact_records(spark, table, compacted)
+    read = lambda path: sorted(map(repr, BR.current_flat_records(spark, path).collect()))
+    assert read(compacted) == read(table)
+    log = spark.read.parquet(compacted)
+    assert log.select("path").distinct().count() == log.select("path", "version").distinct().count()
