@@ -18,9 +18,8 @@ PASSAGE_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose toxicity score is below a half; null texts stay."""
-    scored = toxicity.toxicity_scores(docs, docs, read_table(spark, sf_dir, "labels"), keep=tuple(docs.columns))
-    return scored.where("score < 0.5").select(docs.columns)
+    """Keep documents whose toxicity score is below a half; texts without words stay, and all if there are no labels."""
+    return toxicity.without_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

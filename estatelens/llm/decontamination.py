@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.terms import Terms, distinct_terms
+from estatelens.llm.frames import without_texts
 from estatelens.llm.textbytes import pieces, text_bytes
 
 TERMS = Terms(bits=18)
@@ -276,5 +277,4 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, all columns kept."""
-    leaked = benchmark_overlap(docs, benchmark, leak).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    return without_texts(docs, benchmark_overlap(docs, benchmark, leak).select("doc_id", "text_hash").distinct())

@@ -32,9 +32,20 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def packed(df: DataFrame, *columns: Column) -> DataFrame:
-    """The frame's columns as one struct ``row``, in which no name can clash, beside ``columns``."""
-    fields = [F.col(f"`{c.replace('`', '``')}`").alias(f"c{i}") for i, c in enumerate(df.columns)]
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of the frame is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
+def packed(df: DataFrame, *columns: Column | str, keep: DataFrame | None = None) -> DataFrame:
+    """The frame's columns as one struct ``row``, in which no name can clash, beside ``columns``.
+
+    Only the columns that ``keep``, a selection of them, has go into the struct.
+    """
+    fields = [F.col(f"`{c.replace('`', '``')}`").alias(f"c{i}") for i, c in enumerate((df if keep is None else keep).columns)]
     return df.select(F.struct(*fields).alias("row"), *columns)
 
 
@@ -42,3 +53,10 @@ def unpacked(df: DataFrame, but: Iterable[str] = ()) -> list[Column]:
     """The columns that ``packed`` put into ``row``, but for those named, ignoring case, in ``but``."""
     taken = {n.lower() for n in but}
     return [F.col("row")[f"c{i}"].alias(c) for i, c in enumerate(df.columns) if c.lower() not in taken]
+
+
+def without_texts(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id and text are not in ``gone (doc_id, text_hash)``, all columns kept."""
+    rows = packed(docs, F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    return rows.join(gone, same, "left_anti").select(*unpacked(docs))

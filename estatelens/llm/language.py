@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.llm.frames import others
+from estatelens.llm.frames import others, unused
 from estatelens.llm.terms import KIND
 from estatelens.llm.textbytes import LOWER, pieces, prefix_hash, span_hash, text_bytes
+from estatelens.session import bounded_broadcast
 
 #: Characters in the n-grams tried for a word that is not known, longest first.
 BACKOFF = (4, 3, 2, 1)
@@ -89,8 +90,8 @@ class LanguageModel:
 
 def language_counts(docs: DataFrame, most: int, seed: int = 11) -> DataFrame:
     """Counts ``(lang, level, gram, n)`` over about ``most`` documents of each language at most."""
-    named = docs.where("lang is not null")
-    sizes = named.groupBy(F.col("lang").alias("of")).count()
+    named = docs.select("doc_id", "lang", "text").where("lang is not null")
+    sizes = bounded_broadcast(named.groupBy(F.col("lang").alias("of")).count())
     pick = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20))
     chosen = named.join(sizes, F.col("lang") == F.col("of")).where(pick * F.col("count") < F.lit(most << 20)).select("lang", "text")
 
@@ -145,8 +146,9 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
     replace columns of the input.
     """
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    narrow = docs.select(*others(docs.select(*keep), ("lang_pred", "score")), F.when(letters, F.col("text")).alias("_text"))
-    schema = narrow.drop("_text").schema.add("lang_pred", "string").add("score", "double")
+    text = unused(docs, "text")
+    narrow = docs.select(*others(docs.select(*keep), ("lang_pred", "score")), F.when(letters, F.col("text")).alias(text))
+    schema = narrow.drop(text).schema.add("lang_pred", "string").add("score", "double")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.llm.frames import others
+from estatelens.llm.frames import packed, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Groups into which rows of one source and about one size are dealt.
@@ -69,44 +69,36 @@ def mix_sources(
     null source is a source of its own; a null or empty text has size 0; rows
     equal in id and size are interchangeable.
     """
-    kept = others(docs.select(*keep) if keep else docs, RESULTS)
+    kept = docs.select(*keep) if keep else docs
     bits = F.length(F.bin(F.col("size")))
-    rows = docs.select(
-        *kept, F.struct(F.col("source"), F.col("doc_id"), word_count(F.col("text")).alias("size")).alias("_m")
-    ).withColumn("size", F.col("_m.size"))
-    rows = rows.withColumn("_bin", bits * 64 + F.expr("shiftright(size, greatest(length(bin(size)) - 6, 0))")).withColumn(
-        "_deal", F.pmod(F.xxhash64(F.col("_m.doc_id"), F.lit(seed)), F.lit(DEALS))
-    ).withColumn("_source", F.col("_m.source"))
-
-    groups = rows.groupBy("_source", "_bin", "_deal").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
-    targets = source_targets(
-        groups.groupBy(F.col("_source").alias("source")).agg(F.sum("words").alias("source_size")), weights, share, most
+    rows = packed(docs, "source", "doc_id", word_count(F.col("text")).alias("size"), keep=kept).select(
+        "*",
+        (bits * 64 + F.expr("shiftright(size, greatest(length(bin(size)) - 6, 0))")).alias("bin"),
+        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(DEALS)).alias("deal"),
     )
-    along = Window.partitionBy("_source").orderBy("_bin", "_deal").rowsBetween(Window.unboundedPreceding, -1)
+    groups = rows.groupBy("source", "bin", "deal").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    targets = source_targets(groups.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
+    along = Window.partitionBy("source").orderBy("bin", "deal").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         groups.withColumn("before", F.coalesce(F.sum("n").over(along), F.lit(0)))
-        .join(targets, F.col("_source").eqNullSafe(F.col("source")))
-        .select(
-            F.struct("_source", "_bin", "_deal").alias("group"), "before", "source_size", "target",
-        )
+        .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+        .select(F.struct("source", "bin", "deal").alias("group"), "before", "source_size", "target")
     )
-    place = F.row_number().over(Window.partitionBy("_source", "_bin", "_deal").orderBy("_m.doc_id", "size"))
-    joined = rows.withColumn("_place", place).join(
+    place = F.row_number().over(Window.partitionBy("source", "bin", "deal").orderBy("doc_id", "size"))
+    joined = rows.withColumn("place", place).join(
         placed,
-        F.col("_source").eqNullSafe(F.col("group._source"))
-        & (F.col("_bin") == F.col("group._bin"))
-        & (F.col("_deal") == F.col("group._deal")),
+        F.col("source").eqNullSafe(F.col("group.source")) & (F.col("bin") == F.col("group.bin")) & (F.col("deal") == F.col("group.deal")),
     )
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.col("_source"), F.lit(seed + 1)), F.lit(1024)) / 1024
+    offset = F.pmod(F.xxhash64(F.col("source"), F.lit(seed + 1)), F.lit(1024)) / 1024
     reached = lambda steps: F.floor(offset + each * steps)
-    last = F.col("before") + F.col("_place")
+    last = F.col("before") + F.col("place")
     return joined.select(
-        *kept, "size", "source_size", "target",
+        *unpacked(kept, RESULTS), "size", "source_size", "target",
         F.least(reached(last) - reached(last - 1), F.ceil(each)).cast("long").alias("copies"),
     )
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
-    """One row for each copy taken, numbered from 1 in ``copy``."""
+    """One row for each copy taken, numbered from 1 in ``copy``, which replaces a column of that name."""
     return mixed.where(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))

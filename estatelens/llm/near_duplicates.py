@@ -10,7 +10,7 @@ Pairs that pass are confirmed on their full sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from estatelens.llm.components import components
-from estatelens.llm.frames import others, stored
+from estatelens.llm.frames import stored, without_texts
 from estatelens.llm.textbytes import mix, pieces, shingle_hashes, text_bytes, word_hashes
 
 #: Bands of MinHash samples. A pair of similarity 0.75 shares none with probability (1 - 0.75^4)^30, about 1 in 90,000.
@@ -35,7 +35,7 @@ HUB_ORDERS = (0, -1, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 #: Pairs confirmed in one cell.
 CELL = 20_000
 #: Rows of either side that are compared at once.
-BLOCK = 512
+BLOCK = 1024
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _SKETCH_NAMES = [f"s{i}" for i in range(SKETCH)]
@@ -54,6 +54,49 @@ class Similarity:
         each = [np.unique(hashes[a:b]) for a, b in zip(at, at[1:], strict=False)]
         return np.concatenate([*each, hashes[:0]]), np.append(0, np.cumsum([len(x) for x in each])).astype(np.int64)
 
+    def one(self, text: str | None) -> np.ndarray:
+        """The set of a single text."""
+        raw = np.frombuffer((text or "").encode(), np.uint8)
+        return self.sets(raw, np.array([0, len(raw)]))[0]
+
+    def cached(self, texts: np.ndarray) -> Callable[[int], np.ndarray]:
+        """The set of the text at a place, made when it is first asked for."""
+        known: dict[int, np.ndarray] = {}
+
+        def at(i: int) -> np.ndarray:
+            if i not in known:
+                known[i] = self.one(texts[i])
+            return known[i]
+
+        return at
+
+    def alike(self, p: np.ndarray, q: np.ndarray) -> bool:
+        if 100 * min(len(p), len(q)) < self.percent * max(len(p), len(q)):
+            return False
+        both = np.sort(np.concatenate([p, q]), kind="stable")
+        common = int(np.count_nonzero(both[1:] == both[:-1]))
+        return 100 * common >= self.percent * (len(p) + len(q) - common)
+
+
+class Joined:
+    """Components joined so far; the smallest of each group stands for it."""
+
+    def __init__(self) -> None:
+        self.parent: dict[int, int] = {}
+
+    def root(self, x: int) -> int:
+        while (up := self.parent.get(x, x)) != x:
+            self.parent[x] = self.parent.get(up, up)
+            x = up
+        return x
+
+    def join(self, x: int, y: int) -> None:
+        x, y = self.root(x), self.root(y)
+        self.parent[max(x, y)] = min(x, y)
+
+    def links(self) -> np.ndarray:
+        return np.array([(x, self.root(x)) for x in self.parent], np.int64).reshape(-1, 2)
+
 
 def minhash(sets: np.ndarray, at: np.ndarray, samples: int) -> np.ndarray:
     """Samples of non-empty sets, a row for each."""
@@ -160,11 +203,14 @@ def star_pairs(members: DataFrame, nodes: DataFrame, like: Similarity) -> DataFr
     )
 
 
-def other_pairs(members: DataFrame, nodes: DataFrame, linked: DataFrame, like: Similarity) -> DataFrame:
-    """Similar pairs within bands that are not yet in one component.
+def other_links(members: DataFrame, nodes: DataFrame, sketches: DataFrame, texts: DataFrame, linked: DataFrame, like: Similarity) -> DataFrame:
+    """Links ``a, b`` between components that similar members of one band join.
 
     In each band the members outside its largest component meet all members, in
-    blocks of bounded size, and only pairs with similar sketches leave a block.
+    blocks of bounded size. Pairs with similar sketches are compared there, on full
+    shingle sets, in the first band that they share; those whose components the block
+    has joined already are passed over. Each component leaves a block with one link
+    at most, however many similar pairs it has.
     """
     placed = members.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
@@ -174,43 +220,66 @@ def other_pairs(members: DataFrame, nodes: DataFrame, linked: DataFrame, like: S
         .where(F.col("all") > F.col("most"))
         .select("band", "main", F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("few"), F.ceil(F.col("all") / BLOCK).alias("many"))
     )
-    rows = placed.join(bands, "band").join(nodes.select("node", "n", *_SKETCH_NAMES), "node")
+    details = sketches.join(nodes.select("node", "bands"), "node").join(texts, "node")
+    rows = placed.join(bands, "band").join(details, "node")
     deal = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
     spread = lambda parts: F.explode(F.sequence(F.lit(0), (F.col(parts) - 1).cast("int")))
-    sides = rows.where("component <> main").select("*", deal("few").alias("i"), spread("many").alias("j"), F.lit(0).alias("side")).unionByName(
+    outside = F.col("component") != F.col("main")
+    sides = rows.where(outside).select("*", deal("few").alias("i"), spread("many").alias("j"), F.lit(0).alias("side")).unionByName(
         rows.select("*", spread("few").alias("i"), deal("many").alias("j"), F.lit(1).alias("side"))
     )
-    columns = ["band", "i", "j", "side", "node", "component", "n", *_SKETCH_NAMES]
+    columns = ["band", "i", "j", "side", "node", "component", outside.alias("outside"), "n", *_SKETCH_NAMES, "bands", "text"]
     limit = most_differing_bits(like.percent)
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         few, all_ = block[block.side == 0], block[block.side == 1]
-        x, y = few[_SKETCH_NAMES].to_numpy().view(np.uint64), all_[_SKETCH_NAMES].to_numpy().view(np.uint64)
-        bits = np.zeros((len(x), len(y)), np.int32)
-        for k in range(SKETCH):
-            bits += np.bitwise_count(x[:, k, None] ^ y[None, :, k])
-        n, m = few.n.to_numpy()[:, None], all_.n.to_numpy()[None, :]
-        fits = (bits <= limit) & (100 * np.minimum(n, m) >= like.percent * np.maximum(n, m))
-        fits &= few.component.to_numpy()[:, None] != all_.component.to_numpy()[None, :]
-        i, j = np.nonzero(fits)
-        return pd.DataFrame({"a": few.node.to_numpy()[i], "b": all_.node.to_numpy()[j],
-                             "of_a": few.component.to_numpy()[i], "of_b": all_.component.to_numpy()[j], "bits": bits[i, j]})
+        groups = Joined()
+        if len(few) and len(all_):
+            x, y = few[_SKETCH_NAMES].to_numpy().view(np.uint64), all_[_SKETCH_NAMES].to_numpy().view(np.uint64)
+            bits = np.zeros((len(x), len(y)), np.int32)
+            for k in range(SKETCH):
+                bits += np.bitwise_count(x[:, k, None] ^ y[None, :, k])
+            n, m = few.n.to_numpy()[:, None], all_.n.to_numpy()[None, :]
+            fits = (bits <= limit) & (100 * np.minimum(n, m) >= like.percent * np.maximum(n, m))
+            of_x, of_y = few.component.to_numpy(), all_.component.to_numpy()
+            fits &= of_x[:, None] != of_y[None, :]
+            # Two members outside the largest component meet twice.
+            fits &= ~all_.outside.to_numpy()[None, :] | (few.node.to_numpy()[:, None] < all_.node.to_numpy()[None, :])
+            i, j = np.nonzero(fits)
+            if len(i):
+                in_x, in_y = np.stack(few.bands.to_numpy()), np.stack(all_.bands.to_numpy())
+                new = np.zeros(len(i), bool)
+                for k in range(0, len(i), 1 << 16):
+                    part = slice(k, k + (1 << 16))
+                    shared = in_x[i[part]] == in_y[j[part]]
+                    new[part] = in_x[i[part], shared.argmax(1)] == block.band.iloc[0]
+                i, j = i[new], j[new]
+                order = np.argsort(bits[i, j], kind="stable")
+                left, right = like.cached(few.text.to_numpy()), like.cached(all_.text.to_numpy())
+                for a, b in zip(i[order].tolist(), j[order].tolist(), strict=True):
+                    if groups.root(of_x[a]) != groups.root(of_y[b]) and like.alike(left(a), right(b)):
+                        groups.join(of_x[a], of_y[b])
+        return pd.DataFrame(groups.links(), columns=["a", "b"])
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: pd.DataFrame | None = None
+        held: list[pd.DataFrame] = []
+        last = None
         for frame in frames:
-            frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
             keys = frame[["band", "i", "j"]].to_numpy()
-            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist()]
-            found = [compare(frame.iloc[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
-            held = frame.iloc[cuts[-1] :]
-            if found:
-                yield pd.concat(found)
-        if held is not None and len(held):
-            yield compare(held)
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), len(frame)]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                if a == b:
+                    continue
+                if held and tuple(keys[a]) != last:
+                    yield compare(pd.concat(held, ignore_index=True))
+                    held = []
+                held.append(frame.iloc[a:b])
+                last = tuple(keys[a])
+        if held:
+            yield compare(pd.concat(held, ignore_index=True))
 
     blocks = sides.select(*columns).repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
-    return blocks.mapInPandas(run, "a long, b long, of_a long, of_b long, bits int").distinct()
+    return blocks.mapInPandas(run, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
@@ -231,35 +300,22 @@ def confirmed(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, sets, parent = None, {}, {}
-
-        def root(x: int) -> int:
-            while (up := parent.get(x, x)) != x:
-                parent[x] = parent.get(up, up)
-                x = up
-            return x
+        cell, sets, groups = None, {}, Joined()
 
         def links() -> pa.RecordBatch:
-            ends = np.array([(x, root(x)) for x in parent], np.int64).reshape(-1, 2)
+            ends = groups.links()
             return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
         for batch in batches:
             for i, j, bits, a, b, of_a, of_b, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if (i, j) != cell:
                     yield links()
-                    cell, sets, parent = (i, j), {}, {}
+                    cell, sets, groups = (i, j), {}, Joined()
                 if bits < 0:
-                    raw = np.frombuffer((text or "").encode(), np.uint8)
-                    sets[a] = like.sets(raw, np.array([0, len(raw)]))[0]
-                    continue
-                x, y = root(of_a), root(of_b)
-                p, q = sets[a], sets[b]
-                if x == y or 100 * min(len(p), len(q)) < like.percent * max(len(p), len(q)):
+                    sets[a] = like.one(text)
                     continue
-                both = np.sort(np.concatenate([p, q]), kind="stable")
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                if 100 * common >= like.percent * (len(p) + len(q) - common):
-                    parent[max(x, y)] = min(x, y)
+                if groups.root(of_a) != groups.root(of_b) and like.alike(sets[a], sets[b]):
+                    groups.join(of_a, of_b)
         yield links()
 
     order = ["i", "j", "bits"]
@@ -303,8 +359,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     stars = stored(star_pairs(members, sketches, like), "star-pairs")
     links = stored(confirmed(stars, texts, like), "near-links")
     linked = stored(components(links), "near-components")
-    more = stored(other_pairs(members, sketches, linked, like), "open-pairs")
-    linked = components(links.unionByName(confirmed(more, texts, like)))
+    linked = components(links.unionByName(other_links(members, nodes, sketches, texts, linked, like)))
 
     grouped = nodes.select("node", "doc_id").join(linked, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     lowest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -316,6 +371,5 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
 
 def one_of_each(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that stand for their group of near duplicates, all columns kept."""
-    gone = near_duplicates(docs, like).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(gone, same, "left_anti").select(*others(docs, ()))
+    gone = near_duplicates(docs, like).where("not kept").select("doc_id", "text_hash").distinct()
+    return without_texts(docs, gone)

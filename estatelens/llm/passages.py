@@ -99,7 +99,8 @@ def repeated_places(texts: DataFrame, words: int, length: int, before: int | Non
                                                  names=["text_hash", "place", "gram"])
 
     found = texts.mapInArrow(run, "text_hash long, place int, gram long")
-    often = found.groupBy(F.col("gram").alias("again")).agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, so that Spark can split a very common one in the join.
+    often = stored(found.groupBy(F.col("gram").alias("again")).agg(F.count("*").alias("n")).where("n > 1").select("again"), "repeated-grams")
     # Copies of a text meet here, by their common windows, so each place leaves once.
     return found.join(often, F.col("gram") == F.col("again"), "left_semi").groupBy("text_hash").agg(F.collect_set("place").alias("places"))
 

@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from estatelens.llm.frames import others, stored
+from estatelens.llm.frames import packed, stored, unpacked
 from estatelens.llm.textbytes import mix, pieces, prefix_hash, span_hash, text_bytes, word_bounds
 
 #: Bytes in the shortest repeated passage, and in the part that anchors are chosen by.
@@ -271,7 +272,8 @@ def repeated_spans(docs: DataFrame, words: int | None = None) -> DataFrame:
         .select("doc_id", "text_hash", "x.*")
     )
     # A run of windows ends before the next begins, and at the text's last window.
-    often = each.groupBy(F.col("grams").alias("gram")).agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, so that Spark can split a very common one in the join.
+    often = stored(each.groupBy(F.col("grams").alias("gram")).agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
     deals = F.ceil(F.col("n") / BLOCK)
     deal = F.when(deals > 1, F.pmod(F.xxhash64("text_hash", "at"), deals)).otherwise(-1).cast("int")
     wanted = (
@@ -379,7 +381,7 @@ def merged(begin: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(begin[new].tolist(), reach[np.append(new[1:], True)].tolist(), strict=True))
 
 
-def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), words: int | None = None) -> DataFrame:
+def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), words: int | None = None, characters: bool = False) -> DataFrame:
     """Cut out of every text all bytes in passages of ``LENGTH`` bytes that occur elsewhere too.
 
     With ``words``, passages of that many words go as well, however short.
@@ -387,50 +389,46 @@ def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), words:
     Elsewhere is any other place, in the same text or another; passages do not
     cross texts, and all their occurrences go. Returns the ``keep`` columns, the
     merged ``spans`` (array of ``start, end`` in bytes) and the remaining bytes
-    ``kept``, which may end within a character where a passage did. A null text is
+    ``kept``, which may end within a character where a passage did; with
+    ``characters``, what is left of such characters goes too. A null text is
     empty. Result names replace columns of the input.
     """
-    spans = repeated_spans(docs, words).select(F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    narrow = docs.select(*others(docs.select(*keep), ("spans", "kept")), F.col("text").alias("_text"))
-    joined = narrow.join(spans, F.xxhash64("_text") == F.col("_hash"), "left").drop("_hash")
-    kept = joined.drop("_text", "_spans")
-    schema = docs.sparkSession.createDataFrame([], "spans array<struct<start:int,end:int>>, kept binary").schema
-    for field in reversed(kept.schema.fields):
-        schema.fields.insert(0, field)
-        schema.names.insert(0, field.name)
-    pair = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    spans = repeated_spans(docs, words).select(F.col("text_hash").alias("of"), "spans")
+    kept = docs.select(*keep)
+    rows = packed(docs, F.xxhash64("text").alias("text_hash"), "text", keep=kept)
+    joined = rows.join(spans, F.col("text_hash") == F.col("of"), "left").select("row", "text", "spans")
+    pair = StructType().add("start", "integer").add("end", "integer")
+    schema = rows.select("row").schema.add("spans", ArrayType(pair)).add("kept", "binary")
+    arrow_pair = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, stretches = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
             lists, left = [], []
-            for text, found in zip(texts, stretches, strict=True):
+            for text, found in zip(batch.column(1), batch.column(2), strict=True):
                 raw = (text.as_py() or "").encode()
                 runs = []
                 if found.is_valid:
                     runs = merged(*(found.values.field(i).to_numpy() for i in range(2)))
                     cuts = [0, *(x for run in runs for x in run), len(raw)]
-                    raw = b"".join(raw[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
+                    parts = (raw[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
+                    raw = b"".join(part.decode(errors="ignore").encode() if characters else part for part in parts)
                 lists.append([{"start": a, "end": b} for a, b in runs])
                 left.append(raw)
-            columns = [*batch.columns[:-2], pa.array(lists, pa.list_(pair)), pa.array(left, pa.binary())]
+            columns = [batch.column(0), pa.array(lists, pa.list_(arrow_pair)), pa.array(left, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return joined.mapInArrow(run, schema)
+    return joined.mapInArrow(run, schema).select(*unpacked(kept, ("spans", "kept")), "spans", "kept")
 
 
 def cut_texts(docs: DataFrame, words: int | None = None) -> DataFrame:
     """``docs`` with their texts cut by ``without_repeats``, and ``n_chars`` to match.
 
     Characters that a cut would halve go whole. Texts without any repeat stay as
-    they are; a text of which no word is left is dropped. Columns named like the
-    results of ``without_repeats`` are left out.
+    they are; a text of which no word is left is dropped.
     """
-    columns = [c for c in docs.columns if c.lower() not in ("spans", "kept")]
-    cut = without_repeats(docs, keep=tuple(columns), words=words)
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    changed = F.size("spans") > 0
-    new = cut.withColumn("_new", F.when(changed, whole).otherwise(F.col("text")))
-    values = {"text": F.col("_new"), "n_chars": F.when(changed, F.char_length("_new").cast("long")).otherwise(F.col("n_chars"))}
-    left = new.where(~changed | F.col("_new").rlike(r"[^\x20\x09-\x0D]"))
-    return left.select(*(values[c].alias(c) if c in values else F.col(c) for c in columns))
+    rows = packed(docs, "doc_id", "text")
+    cut = without_repeats(rows, keep=("row", "text"), words=words, characters=True)
+    changed, left = F.size("spans") > 0, F.col("kept").cast("string")
+    new = {"text": left, "n_chars": F.char_length(left).cast("long")}
+    columns = [F.when(changed, new[c]).otherwise(old).alias(c) if c in new else old for c, old in zip(docs.columns, unpacked(docs), strict=True)]
+    return cut.where(~changed | left.rlike(r"[^\x20\x09-\x0D]")).select(*columns)

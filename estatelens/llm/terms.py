@@ -20,6 +20,10 @@ KIND[SPACE] = 0
 KIND[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 
 
+#: Bytes of a text from which on it is less likely to be in a sample.
+LONG = 1 << 16
+
+
 @dataclass(frozen=True)
 class Terms:
     """How a text becomes hashed terms.
@@ -88,7 +92,9 @@ def labelled_sample(
     """Terms, once for each text or with ``repeats``, of at most about ``most`` labelled documents, half of them of either label.
 
     Documents are chosen by a hash of their id, and weighted so that each label
-    counts as in the whole table. Rows without id or label are left out; of an id
+    counts as in the whole table. Of texts longer than ``LONG`` bytes the fewer are
+    taken the longer they are, each with the more weight, so that the sample is
+    bounded in bytes too. Rows without id or label are left out; of an id
     with several labels the largest holds. Only the chosen ids, whose number is
     bounded, are broadcast, and only hashed terms reach the driver.
     """
@@ -101,7 +107,9 @@ def labelled_sample(
     share = {k: min(1.0, most / 2 / n) for k, n in count.items()}
     pick = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
     chosen = known.where((pick < share.get(0, 0.0)) & (F.col("label") == 0) | (pick < share.get(1, 0.0)) & (F.col("label") == 1))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
+    longer = F.greatest(F.coalesce(F.octet_length("text"), F.lit(0)) / LONG, F.lit(1.0))
+    again = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(1 << 20)) / float(1 << 20)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(again * longer < 1).select("label", "text", longer.alias("longer"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,14 +124,15 @@ def labelled_sample(
                     owners, ids = distinct_terms(owners, ids)
                 cuts = np.searchsorted(owners, np.arange(b - a + 1))
                 found += [ids[i:j].astype(np.int32).tobytes() for i, j in zip(cuts, cuts[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["label", "terms"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.binary())], names=["label", "longer", "terms"])
 
-    rows = texts.mapInArrow(run, "label int, terms binary").toArrow()
+    rows = texts.mapInArrow(run, "label int, longer double, terms binary").toArrow()
     found = [np.frombuffer(t, np.int32) for t in rows["terms"].to_pylist()]
     order = sorted(range(len(found)), key=lambda i: (len(found[i]), found[i].tobytes()))  # as tasks may end in any order
     found = [found[i] for i in order]
     y = rows["label"].to_numpy()[order].astype(np.float32) if len(found) else np.zeros(0, np.float32)
-    weights = np.where(y == 1, 1 / share.get(1, 1.0), 1 / share.get(0, 1.0)).astype(np.float32)
+    longer = rows["longer"].to_numpy()[order] if len(found) else np.zeros(0)
+    weights = (np.where(y == 1, 1 / share.get(1, 1.0), 1 / share.get(0, 1.0)) * longer).astype(np.float32)
     at = np.append(0, np.cumsum([len(t) for t in found])).astype(np.int64)
     return Sample(np.concatenate([*found, np.zeros(0, np.int32)]), at, y, weights / (weights.mean() if len(y) else 1))
 
@@ -138,10 +147,14 @@ def telling_terms(sample: Sample, least: int, sure: float, bits: int) -> tuple[n
     Returns the number by term id (0: dropped), and the sample's remaining terms
     with each row's first.
     """
-    owners, once = distinct_terms(np.repeat(np.arange(len(sample.labels)), np.diff(sample.at)), sample.terms.astype(np.int64))
-    rows = np.bincount(once, minlength=1 << bits)
     share = sample.labels.mean() if len(sample.labels) else 0.5
-    above = np.bincount(once, sample.labels[owners], 1 << bits) - rows * share
+    rows, above = np.zeros(1 << bits, np.int64), np.zeros(1 << bits)
+    for a in range(0, len(sample.labels), 512):  # a few rows at a time: what is counted takes far more room than the sample
+        cuts = sample.at[a : a + 513]
+        owners, once = distinct_terms(np.repeat(np.arange(len(cuts) - 1), np.diff(cuts)), sample.terms[cuts[0] : cuts[-1]].astype(np.int64))
+        np.add.at(rows, once, 1)
+        np.add.at(above, once, sample.labels[a + owners])
+    above -= rows * share
     telling = (rows >= least) & (np.abs(above) >= sure * np.sqrt(rows * share * (1 - share)))
     number = np.where(telling, np.cumsum(telling), 0).astype(np.int32)
     numbers = number[sample.terms]

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.llm.frames import others
+from estatelens.llm.frames import others, unused
 from estatelens.llm.textbytes import SPACE, pieces, prefix_hash, span_hash, text_bytes
 
 #: Bytes handed to the tokenizer at once.
@@ -115,8 +115,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", keep:
     by default. A null text counts as empty, with no tokens. ``tokenizer_path``
     must be readable on every executor and use a byte-level pre-tokenizer.
     """
-    narrow = docs.select(*others(docs.select(*keep), ("n_bytes", "n_tokens")), F.col(text).alias("_text"))
-    schema = narrow.drop("_text").schema.add("n_bytes", "long").add("n_tokens", "long")
+    name = unused(docs, text)
+    narrow = docs.select(*others(docs.select(*keep), ("n_bytes", "n_tokens")), F.col(text).alias(name))
+    schema = narrow.drop(name).schema.add("n_bytes", "long").add("n_tokens", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = piece_lengths(tokenizer_path)

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from estatelens.llm.frames import packed, unpacked
 from estatelens.llm.terms import Sample, Terms, batches_of, telling_terms, distinct_terms, labelled_sample, score_texts, sigmoid
 
 TERMS = Terms(bits=20, order=1)
@@ -85,6 +87,20 @@ def fit(sample: Sample, terms: Terms = TERMS, factors: int = 4, epochs: int = 12
     return model
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, most: int = 16_000) -> DataFrame:
+    """The rows of ``docs`` that score below a half, all columns kept.
+
+    Texts without a word stay, and so does everything if no label is known. Of ``docs``
+    ``doc_id, text`` are read.
+    """
+    sample = labelled_sample(docs, labels, "toxic", TERMS, most)
+    if not len(sample.labels):
+        return docs
+    scored = score_texts(packed(docs, F.col("text")), fit(sample), ("row", "text"))
+    wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return scored.where(wordless | (F.col("score") < 0.5)).select(*unpacked(docs))
+
+
 def toxicity_scores(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id",), most: int = 16_000) -> DataFrame:
     """Score every document's whole text: 0 to 1, higher for likelier toxic.
 
