@@ -46,20 +46,9 @@ def latest_fetch_per_url(fetched: DataFrame) -> DataFrame:
     """One current page per URL plus ``fetches``, the number of distinct fetch
     ids of the URL over all statuses. URLs without a successful fetch are
     dropped."""
-    ok_flag = (F.col("http_status") == 200) & F.col("html").isNotNull()
-    return (
-        fetched.select("url", "page_id", "fetched_at", "http_status", "html")
-        .groupBy("url")
-        .agg(
-            F.max_by(
-                F.when(ok_flag, F.struct("page_id", "fetched_at", "html")),
-                F.when(ok_flag, F.struct("fetched_at", "page_id")),
-            ).alias("p"),
-            F.count_distinct("page_id").alias("fetches"),
-        )
-        .where(F.col("p").isNotNull())
-        .select("url", "p.page_id", "p.fetched_at", "p.html", "fetches")
-    )
+    fetches = fetched.groupBy("url").agg(F.count_distinct("page_id").alias("fetches"))
+    # Counting beside the pages would send their bodies through a second shuffle.
+    return latest_pages(fetched).join(fetches, "url").select("url", "page_id", "fetched_at", "html", "fetches")
 
 
 def url_root(url: Column) -> Column:

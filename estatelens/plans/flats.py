@@ -115,10 +115,12 @@ def pair_labels_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def field_label_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many pages carry each label of each block, and the share of the
     pages having that block."""
-    b = labelled_blocks(S.fetched_pages(spark, base_dir))
+    ensure_checkpoint_dir(spark)
+    # The narrow label rows are counted twice; the pages are parsed once.
+    b = labelled_blocks(S.fetched_pages(spark, base_dir)).select("url", "block", "pairs.label").checkpoint()
     per_block = b.groupBy("block").agg(F.count_distinct("url").alias("with_block"))
     labels = (
-        b.select("url", "block", F.explode("pairs.label").alias("label"))
+        b.select("url", "block", F.explode("label").alias("label"))
         .groupBy("block", "label")
         .agg(F.count_distinct("url").alias("pages"))
     )
@@ -251,16 +253,14 @@ def flats_joined_to_complexes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("builder.name").alias("builder"),
     )
     have = latest_keys(fetched).select(F.col("url").alias("complex_url"), F.lit(True).alias("has_page"))
-    return (
-        flats.join(have, "complex_url", "left")
-        .join(complexes, "complex_url", "left")
-        .select(
-            "url",
-            "complex_url",
-            F.coalesce("has_page", F.lit(False)).alias("has_complex_page"),
-            "complex_name",
-            "builder",
-        )
+    # Flats without a link would all meet in one task of the joins.
+    linked = flats.where("complex_url is not null").join(have, "complex_url", "left").join(complexes, "complex_url", "left")
+    return linked.unionByName(flats.where("complex_url is null"), allowMissingColumns=True).select(
+        "url",
+        "complex_url",
+        F.coalesce("has_page", F.lit(False)).alias("has_complex_page"),
+        "complex_name",
+        "builder",
     )
 
 
@@ -286,8 +286,12 @@ def flat_snapshot_diff_frame(fetched: DataFrame, regions: DataFrame, day: dt.dat
     new_price, snapshot_date."""
     t1 = _utc_midnight_micros(day)
     t2 = t1 + 86_400_000_000
-    prices = _fetch_prices(fetched).withColumn("_us", F.unix_micros("fetched_at"))
     order = F.struct("fetched_at", "page_id")
+    flats = P.successful(fetched).where(F.col("url").contains(FL.FLAT_MARKER)).withColumn("_us", F.unix_micros("fetched_at"))
+    # Only the last fetch before either time is parsed, not a flat's whole history.
+    last = flats.groupBy("url").agg(*(F.max_by("page_id", F.when(F.col("_us") < t, order)).alias(f"p{t}") for t in (t1, t2)))
+    wanted = last.select(F.explode(F.array_distinct(F.array(f"p{t1}", f"p{t2}"))).alias("page_id")).where("page_id is not null")
+    prices = _fetch_prices(fetched.join(wanted, "page_id", "left_semi")).withColumn("_us", F.unix_micros("fetched_at"))
     snap = prices.groupBy("url").agg(
         F.max_by(F.struct("price"), F.when(F.col("_us") < t1, order)).alias("s1"),
         F.max_by(F.struct("price"), F.when(F.col("_us") < t2, order)).alias("s2"),

@@ -162,7 +162,7 @@ def discover_complex_listing_pages(spark: SparkSession, base_dir: str) -> DataFr
             .select("region", "page_num", F.lit(depth).alias("depth"))
             .checkpoint()
         )
-        reached = reached.unionByName(nxt).checkpoint()
+        reached = reached.unionByName(nxt)
         frontier = nxt
     edges.unpersist()
     ok_urls = P.successful(fetched.select("url", "http_status", "html")).select("url").distinct()
