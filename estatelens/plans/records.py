@@ -61,6 +61,8 @@ def complex_records(fetched: DataFrame, regions: DataFrame) -> DataFrame:
         F.col("people.score").alias("score"),
         F.col("people.max").alias("max"),
         F.col("people.voters").alias("voters"),
+        "sales_status",
+        F.col("deadline.status").alias("deadline"),
     )
 
 

@@ -10,7 +10,7 @@ from estatelens.operators.groups import linked_groups
 from estatelens.operators.medians import medians_by_day
 from estatelens.operators.nearest import nearest_neighbours
 from estatelens.operators.spellings import canonical_labels
-from estatelens.plans import market, records
+from estatelens.plans import complexes, flats, market, records, streams
 from estatelens.session import scratch_path
 
 
@@ -107,9 +107,33 @@ def test_medians_of_changing_numbers(spark):
     assert {(r.region, r.day_no): r["median"] for r in got.collect()} == want
 
 
+def test_complex_offers_equal_the_single_reports(spark, sf001):
+    """Every column as the report on it alone gives it."""
+    offers = {r.url: r for r in market.complex_offers(spark, sf001).collect()}
+    prices = {r.url: r for r in streams.stream_latest_flat_prices(spark, sf001).collect()}
+    rooms = {r.url: (r.fields or {}).get("main_Комнат") for r in flats.flat_main_fields(spark, sf001).collect()}
+    own = {}
+    for r in flats.flats_joined_to_complexes(spark, sf001).where("complex_url is not null").collect():
+        own.setdefault(r.complex_url, []).append(r.url)
+    pages = {name: {r.url: r[name] for r in report(spark, sf001).collect()} for name, report in
+             (("status", complexes.sales_status), ("score", complexes.aggregate_rating), ("name", complexes.builder_info))}
+    deadlines = {r.url: r.status for r in complexes.complex_deadline(spark, sf001).collect()}
+    assert set(offers) == set(pages["score"]) | set(own)
+    for url, r in offers.items():
+        known = [prices[u] for u in own.get(url, [])]
+        price, ppm = ([p[c] for p in known if p[c] is not None] for c in ("price", "per_m2"))
+        assert (r.flats, r.priced, r.min_price, r.median_ppm) == (len(known), len(price), min(price, default=None), median(ppm) if ppm else None)
+        assert (r.status, r.score, r.builder, r.deadline) == (*(pages[c].get(url) for c in ("status", "score", "name")), deadlines.get(url))
+        cheapest = {}
+        for p in known:
+            if p.price is not None and len(rooms[p.url] or []) == 1:
+                cheapest[rooms[p.url][0]] = min(p.price, cheapest.get(rooms[p.url][0], p.price))
+        assert r.cheapest == cheapest
+
+
 def test_reports_read_alike_from_stored_records(spark, sf001):
     path = scratch_path(spark, "records")
     stored = records.flat_records_table(spark, sf001, path)
     assert stored.count() == stored.select("kind", "url").distinct().count()
-    for report in (market.nearest_complexes, market.merge_label_spellings, market.flat_price_against_peers):
+    for report in (market.nearest_complexes, market.merge_label_spellings, market.flat_price_against_peers, market.delivery_calendar):
         assert sorted(report(spark, sf001).collect()) == sorted(report(spark, sf001, records=path).collect())

@@ -85,6 +85,8 @@ CASES = [
     ("nearest_complexes", PM.nearest_complexes, PM.NEAREST_COMPLEXES_SQL),
     ("flat_price_against_peers", PM.flat_price_against_peers, PM.FLAT_PRICE_AGAINST_PEERS_SQL),
     ("flat_market_by_day", PM.flat_market_by_day, PM.FLAT_MARKET_BY_DAY_SQL),
+    ("flat_price_index", PM.flat_price_index, PM.FLAT_PRICE_INDEX_SQL),
+    ("delivery_calendar", PM.delivery_calendar, PM.DELIVERY_CALENDAR_SQL),
     ("finish_flats_load", PO.finish_flats_load, PO.FINISH_FLATS_LOAD_SQL),
     ("finish_complexes_load", PO.finish_complexes_load, PO.FINISH_COMPLEXES_LOAD_SQL),
     ("publish_catalog_tables", PE.publish_catalog_tables, PE.PUBLISH_CATALOG_TABLES_SQL),
