@@ -5,6 +5,7 @@ import pytest
 from estatelens.plans import analytics as PA
 from estatelens.plans import batches as PB
 from estatelens.plans import complexes as PC
+from estatelens.plans import crawl as PW
 from estatelens.plans import exports as PE
 from estatelens.plans import flats as PF
 from estatelens.plans import loads as PO
@@ -87,6 +88,7 @@ CASES = [
     ("flat_market_by_day", PM.flat_market_by_day, PM.FLAT_MARKET_BY_DAY_SQL),
     ("flat_price_index", PM.flat_price_index, PM.FLAT_PRICE_INDEX_SQL),
     ("delivery_calendar", PM.delivery_calendar, PM.DELIVERY_CALENDAR_SQL),
+    ("plan_next_crawl", PW.plan_next_crawl, PW.PLAN_NEXT_CRAWL_SQL),
     ("finish_flats_load", PO.finish_flats_load, PO.FINISH_FLATS_LOAD_SQL),
     ("finish_complexes_load", PO.finish_complexes_load, PO.FINISH_COMPLEXES_LOAD_SQL),
     ("publish_catalog_tables", PE.publish_catalog_tables, PE.PUBLISH_CATALOG_TABLES_SQL),
