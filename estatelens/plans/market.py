@@ -12,9 +12,11 @@ from estatelens.operators import pages as P
 from estatelens.operators.elements import spread_for_python
 from estatelens.operators.medians import medians_by_day
 from estatelens.operators.nearest import nearest_neighbours
+from estatelens.operators.offers import better_offers
 from estatelens.operators.spellings import canonical_labels
 from estatelens.plans import complexes as PC
 from estatelens.plans import flats as PF
+from estatelens.plans.analytics import AREA
 from estatelens.plans.listings import utc_day
 from estatelens.plans.records import current_records
 from estatelens.session import ensure_checkpoint_dir
@@ -147,6 +149,22 @@ def complex_offers(spark: SparkSession, base_dir: str, records: str | None = Non
     )
 
 
+def better_flats_nearby(spark: SparkSession, base_dir: str, k: int = 3, records: str | None = None) -> DataFrame:
+    """The ``k`` cheapest flats in neighbouring complexes that are no smaller than a flat and cost less.
+
+    Flats take part if their page gives a complex, a price, and one item each for rooms and area.
+    """
+    ensure_checkpoint_dir(spark)
+    only = lambda label: F.when(F.size(F.col("fields")[label]) == 1, F.col("fields")[label][0])
+    area = F.translate(F.regexp_extract(only(AREA), r"^[0-9]+(?:[.,][0-9]+)?", 0), ",", ".").try_cast("double")
+    flats = current_records(spark, base_dir, "flat", records).select(
+        "url", F.col("complex_url").alias("place"), only(CL.ROOMS).alias("rooms"), area.alias("area"),
+        money(CL.split_price(F.col("fields")[CL.PRICE])["total"]).alias("price"),
+    ).dropna().checkpoint()
+    near = nearest_complexes(spark, base_dir, records=records)
+    return better_offers(flats, near.select(F.col("url").alias("place"), F.col("neighbour_url").alias("neighbour"), "distance_km"), k)
+
+
 def flat_market_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flats known, first seen and priced per region and day, and their median price per m².
 
@@ -201,6 +219,22 @@ SELECT f.*, g.peers, g.median_ppm, CASE WHEN g.median_ppm <> 0 THEN f.ppm / g.me
 FROM f JOIN g USING (url)
 """
 
+BETTER_FLATS_NEARBY_SQL = f"""
+WITH {PF.flat_fields_cte("latest")},
+f AS (
+    SELECT p.url, j.complex_url, p.rooms[1] AS rooms, p.total AS price,
+        TRY_CAST(replace(regexp_extract(a.items[1], '^[0-9]+([.,][0-9]+)?'), ',', '.') AS DOUBLE) AS area
+    FROM priced p JOIN ({PF.FLATS_JOINED_TO_COMPLEXES_SQL}) j USING (url) JOIN fields a ON a.url = p.url AND a.label = 'Площадь'
+    WHERE len(p.rooms) = 1 AND len(a.items) = 1
+)
+SELECT url, CAST(turn AS INTEGER) AS rank, better_url, saving, distance_km FROM (
+    SELECT a.url, b.url AS better_url, a.price - b.price AS saving, n.distance_km,
+        row_number() OVER (PARTITION BY a.url ORDER BY b.price, b.url) AS turn
+    FROM f a JOIN ({NEAREST_COMPLEXES_SQL}) n ON n.url = a.complex_url
+    JOIN f b ON b.complex_url = n.neighbour_url AND b.rooms = a.rooms AND b.area >= a.area AND b.price < a.price
+) WHERE turn <= 3
+"""
+
 FLAT_MARKET_BY_DAY_SQL = f"""
 WITH {PF.flat_fields_cte("ok")},
 f AS (SELECT region, url, ppm, fetched_at, page_id, CAST(fetched_at AS DATE) AS day FROM priced WHERE region IS NOT NULL),

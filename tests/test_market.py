@@ -9,6 +9,7 @@ import pytest
 from estatelens.operators.groups import linked_groups
 from estatelens.operators.medians import medians_by_day
 from estatelens.operators.nearest import nearest_neighbours
+from estatelens.operators.offers import better_offers
 from estatelens.operators.spellings import canonical_labels
 from estatelens.plans import complexes, flats, market, records, streams
 from estatelens.session import scratch_path
@@ -48,6 +49,24 @@ def test_fewer_points_than_neighbours(spark):
     assert nearest_neighbours(points.where("id = 'a'"), 5).collect() == []
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_better_offers_equal_all_pairs(spark, k):
+    """Many equal prices and areas, one place with most offers, neighbours without offers."""
+    rng = random.Random(k)
+    offers = [(f"u{i:03}", rng.choice("aaaabcd"), rng.choice("12"), rng.randrange(20, 32) / 2, rng.randrange(1, 25)) for i in range(250)]
+    near = [("a", "b", 1.0), ("a", "c", 2.5), ("b", "a", 1.0), ("c", "a", 2.5), ("c", "x", 3.0), ("d", "x", 4.0), ("x", "a", 9.0)]
+    want = []
+    for url, place, rooms, area, price in offers:
+        better = sorted((p, u, km) for u, at, r, size, p in offers for start, end, km in near
+                        if (start, end) == (place, at) and r == rooms and size >= area and p < price)
+        want += [(url, n, u, price - p, km) for n, (p, u, km) in enumerate(better[:k], 1)]
+    got = better_offers(
+        spark.createDataFrame(offers, "url string, place string, rooms string, area double, price long"),
+        spark.createDataFrame(near, "place string, neighbour string, distance_km double"), k,
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 100
+
+
 def one_edit(a, b):
     if len(a) > len(b):
         a, b = b, a

@@ -85,6 +85,7 @@ CASES = [
     ("resume_complexes_load", PB.resume_complexes_load, PB.RESUME_COMPLEXES_LOAD_SQL),
     ("nearest_complexes", PM.nearest_complexes, PM.NEAREST_COMPLEXES_SQL),
     ("flat_price_against_peers", PM.flat_price_against_peers, PM.FLAT_PRICE_AGAINST_PEERS_SQL),
+    ("better_flats_nearby", PM.better_flats_nearby, PM.BETTER_FLATS_NEARBY_SQL),
     ("flat_market_by_day", PM.flat_market_by_day, PM.FLAT_MARKET_BY_DAY_SQL),
     ("flat_price_index", PM.flat_price_index, PM.FLAT_PRICE_INDEX_SQL),
     ("delivery_calendar", PM.delivery_calendar, PM.DELIVERY_CALENDAR_SQL),
