@@ -16,6 +16,8 @@ from estatelens.operators import pages as P
 from estatelens.operators.complexes import COMPLEX_MARKER
 from estatelens.operators.elements import select_elements
 from estatelens.operators.flats import FLAT_MARKER
+from estatelens.operators.pagers import reachable_pages
+from estatelens.session import ensure_checkpoint_dir
 from estatelens.sources import tables as S
 
 
@@ -133,38 +135,13 @@ def dedupe_flat_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def discover_complex_listing_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Complex listing pages reachable from page 1 by following pagers.
-
-    Breadth-first: each round joins the newly reached pages to their pager
-    links and keeps pages not reached before. Rounds stop when nothing new is
-    reached; each round's frontier is checkpointed to cut the lineage.
-    """
+    """Complex listing pages reachable from page 1 by following pagers, with
+    the fewest steps to each."""
+    ensure_checkpoint_dir(spark)
     fetched, regions = _inputs(spark, base_dir)
-    edges = (
-        L.pager_values(fetched, regions)
-        .select("region", F.col("page_num").alias("src"), F.explode("pager").alias("dst"))
-        .distinct()
-        .cache()
-    )
-    start = regions.where(F.col("lists_complexes")).select(
-        "region", F.lit(1).cast("bigint").alias("page_num"), F.lit(0).alias("depth")
-    )
-    reached = start.checkpoint()
-    frontier = reached
-    depth = 0
-    while frontier.limit(1).count() > 0:
-        depth += 1
-        nxt = (
-            frontier.join(edges, (frontier["region"] == edges["region"]) & (frontier["page_num"] == edges["src"]))
-            .select(frontier["region"], edges["dst"].alias("page_num"))
-            .distinct()
-            .join(reached.select("region", "page_num"), ["region", "page_num"], "left_anti")
-            .select("region", "page_num", F.lit(depth).alias("depth"))
-            .checkpoint()
-        )
-        reached = reached.unionByName(nxt)
-        frontier = nxt
-    edges.unpersist()
+    links = L.pager_values(fetched, regions).select("region", "page_num", F.explode("pager").alias("to"))
+    start = regions.where(F.col("lists_complexes")).select("region", F.lit(1).cast("bigint").alias("page_num"))
+    reached = reachable_pages(links, start)
     ok_urls = P.successful(fetched.select("url", "http_status", "html")).select("url").distinct()
     r = regions.select("region", "root_url")
     with_url = reached.join(r, "region").withColumn(
