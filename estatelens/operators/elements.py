@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatelens.functions.html import Selector, select_nodes
+from estatelens.functions.html import PageReader, Selector
 from estatelens.functions import nodes as N
 
 NODE_TYPE = T.StructType(
@@ -43,6 +43,9 @@ _ARROW_NODE = pa.struct(
 )
 _ARROW_NODES = pa.list_(_ARROW_NODE)
 
+#: Elements take many times the memory of the page they are in, so few pages are held parsed at once.
+PARSED_BYTES = 1 << 20
+
 
 def _nodes_array(parsed: list[list[dict] | None]) -> pa.Array:
     """Build the ``nodes`` column directly from flat value lists (no per-row
@@ -85,13 +88,20 @@ def _nodes_array(parsed: list[list[dict] | None]) -> pa.Array:
     )
 
 
+def _slices(batch: pa.RecordBatch, html_col: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into pieces of about :data:`PARSED_BYTES` of page bodies."""
+    rows = max(1, batch.num_rows * PARSED_BYTES // max(1, batch.column(html_col).nbytes))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 def _parse_batches(selectors: dict[str, Selector], html_col: str, keep: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = PageReader(selectors)
         for batch in batches:
-            parsed = [select_nodes(body, selectors) for body in batch.column(html_col).to_pylist()]
-            arrays = [batch.column(c) for c in keep]
-            arrays.append(_nodes_array(parsed))
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + ["nodes"])
+            for pages in _slices(batch, html_col):
+                nodes = _nodes_array([reader.select(body) for body in pages.column(html_col).to_pylist()])
+                yield pa.RecordBatch.from_arrays([*(pages.column(c) for c in keep), nodes], names=keep + ["nodes"])
 
     return run
 

@@ -1,8 +1,12 @@
 """Golden cases for HTML extraction: listing, flat and complex pages."""
 
+import random
 
-from estatelens.functions.html import Selector, select_nodes
+import pyarrow as pa
+
+from estatelens.functions.html import PageReader, Selector, select_nodes
 from estatelens.operators import complexes as C
+from estatelens.operators import elements
 from estatelens.operators import flats as FL
 from estatelens.operators import listings as L
 from estatelens.operators import pages as P
@@ -182,3 +186,28 @@ def test_latest_page_prefers_newest_then_larger_id(spark):
     r = P.latest_fetch_per_url(fetched).collect()[0]
     assert (r["page_id"], r["html"], r["fetches"]) == (2, "b", 4)
     assert P.latest_pages(fetched).select("page_id").collect()[0][0] == 2
+
+
+def test_few_pages_are_held_parsed_at_once():
+    # One scan batch holds thousands of pages; their elements together would need many times its size.
+    body = "<div class='name'>x</div>" * 4000
+    batch = pa.RecordBatch.from_pydict({"url": [str(i) for i in range(60)], "html": [body] * 59 + [None]})
+    parts = list(elements._parse_batches({"n": Selector(tag="div", cls="name")}, "html", ["url"])(iter([batch])))
+    assert max(part.num_rows for part in parts) * len(body) <= 2 * elements.PARSED_BYTES
+    assert [url for part in parts for url in part["url"].to_pylist()] == batch["url"].to_pylist()
+    assert [nodes and len(nodes) for part in parts for nodes in part["nodes"].to_pylist()] == [4000] * 59 + [None]
+
+
+def test_plain_and_odd_markup_build_the_same_tree():
+    # Made-up markup. The comment at the end adds no element, but sends the page through the general parser.
+    tags = ["<p>", "</p>", "<li>", "</li>", "<ul>", "</ul>", "<div class='name'>", "</div>", "a&amp;b", "<br/>", "x > y",
+            "<script>", "</script>", "<title>", "</title>", "<DIV CLASS='name' id=\"1\">", "<img src='1'>", "</b>", " "]
+    reader = PageReader({"n": Selector(cls="name"), "p": Selector(tag="p"), "li": Selector(tag="li"), "img": Selector(tag="img")})
+    choose, plain = random.Random(5), 0
+    for _ in range(3000):
+        page = "".join(choose.choices(tags, k=12))
+        plain += reader._select_plain(page) is not None
+        if "<script>" not in page and "<title>" not in page:
+            assert reader._select_plain(page + "<!-- -->") is None
+            assert reader.select(page) == reader.select(page + "<!-- -->"), page
+    assert plain > 500
