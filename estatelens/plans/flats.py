@@ -253,14 +253,15 @@ def flats_joined_to_complexes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("builder.name").alias("builder"),
     )
     have = latest_keys(fetched).select(F.col("url").alias("complex_url"), F.lit(True).alias("has_page"))
-    # Flats without a link would all meet in one task of the joins.
-    linked = flats.where("complex_url is not null").join(have, "complex_url", "left").join(complexes, "complex_url", "left")
-    return linked.unionByName(flats.where("complex_url is null"), allowMissingColumns=True).select(
+    # Flats without a link look for a page of their own; else they would all meet in one task of the joins.
+    has_link = F.col("flat_link").isNotNull()
+    flats = flats.select("url", F.col("complex_url").alias("flat_link"), F.coalesce("complex_url", "url").alias("complex_url"))
+    return flats.join(have, "complex_url", "left").join(complexes, "complex_url", "left").select(
         "url",
-        "complex_url",
-        F.coalesce("has_page", F.lit(False)).alias("has_complex_page"),
-        "complex_name",
-        "builder",
+        F.col("flat_link").alias("complex_url"),
+        (has_link & F.coalesce("has_page", F.lit(False))).alias("has_complex_page"),
+        F.when(has_link, F.col("complex_name")).alias("complex_name"),
+        F.when(has_link, F.col("builder")).alias("builder"),
     )
 
 
