@@ -155,4 +155,4 @@ def test_reports_read_alike_from_stored_records(spark, sf001):
     stored = records.flat_records_table(spark, sf001, path)
     assert stored.count() == stored.select("kind", "url").distinct().count()
     for report in (market.nearest_complexes, market.merge_label_spellings, market.flat_price_against_peers, market.delivery_calendar):
-        assert sorted(report(spark, sf001).collect()) == sorted(report(spark, sf001, records=path).collect())
+        assert sorted(report(spark, sf001).collect(), key=repr) == sorted(report(spark, sf001, records=path).collect(), key=repr)
