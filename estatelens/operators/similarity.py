@@ -3,9 +3,9 @@
 Texts become sets of word 3-grams ("shingles"). Pairs whose Jaccard
 similarity reaches ``threshold`` are found exactly with prefix filtering:
 order every set's shingles by global rarity; two sets with Jaccard >= t must
-share one of the first ``|s| - ceil(t * |s|) + 1`` shingles of each. Only
-pairs sharing such a prefix shingle are compared, and each candidate's
-similarity is computed exactly on the full sets.
+share one of the first ``|s| - ceil(t * |s|) + 1`` shingles of each, and ``k``
+of them if both prefixes are ``k - 1`` longer. Only pairs that do are compared,
+and each candidate's similarity is computed exactly on the full sets.
 
 Identical sets are collapsed first, so copies of one stock text cost one set;
 their URL pairs (similarity 1.0) are part of the answer and are emitted from
@@ -19,6 +19,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Shingles that the longer prefixes of two near copies have in common.
+COMMON = 8
+
 _SPACE = r"[\s\x{1c}-\x{1f}\x{85}\p{Z}]+"
 
 
@@ -53,24 +56,31 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     members = sets.select("set_key", "id")
     distinct_sets = sets.groupBy("set_key").agg(F.any_value("sh").alias("sh")).withColumn("n", F.size("sh"))
 
-    tokens = distinct_sets.select("set_key", "n", F.explode("sh").alias("tok"))
+    # Shingles are counted and compared by 64-bit hashes, a few bytes instead of three words.
+    hashes = F.array_distinct(F.transform("sh", lambda s: F.xxhash64(s)))
+    tokens = distinct_sets.select("set_key", "n", F.explode(hashes).alias("tok"))
     freq = tokens.groupBy("tok").agg(F.count("*").alias("df"))
     ranked = tokens.join(freq, "tok").withColumn(
         "rk", F.row_number().over(Window.partitionBy("set_key").orderBy("df", "tok"))
     )
     # The epsilon keeps float error from shortening a prefix (which could lose pairs).
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
-    prefix = ranked.where(F.col("rk") <= prefix_len).select("tok", "set_key", "n")
-
-    a, b = prefix.alias("a"), prefix.alias("b")
-    cand = (
-        a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.set_key") < F.col("b.set_key")))
-        .where(
-            (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n") - F.lit(1e-9))
-        )
-        .select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb"))
-        .distinct()
+    prefix_len = (F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1).cast("int")
+    heads = ranked.where(F.col("rk") < prefix_len + COMMON).groupBy("set_key", "n").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rk", "tok"))), lambda t: t["tok"]).alias("head")
     )
+    prefix = heads.select("set_key", "n", "head", F.explode(F.slice("head", F.lit(1), prefix_len)).alias("tok"))
+    a, b = prefix.alias("a"), prefix.alias("b")
+    larger = F.greatest("a.n", "b.n") * F.lit(threshold) - F.lit(1e-9)
+    common = F.array_intersect("a.head", "b.head")
+    # Only pairs that can still be near copies leave the join, each at its rarest common shingle.
+    cand = a.join(
+        b,
+        (F.col("a.tok") == F.col("b.tok"))
+        & (F.col("a.set_key") < F.col("b.set_key"))
+        & (F.least("a.n", "b.n") >= larger)
+        & (F.size(common) >= F.least(F.lit(COMMON), F.ceil(larger)))
+        & (F.try_element_at(common, F.lit(1)) == F.col("a.tok")),
+    ).select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb"))
     sa = distinct_sets.select(F.col("set_key").alias("ka"), F.col("sh").alias("sa"))
     sb = distinct_sets.select(F.col("set_key").alias("kb"), F.col("sh").alias("sb"))
     inter = F.size(F.array_intersect("sa", "sb"))
