@@ -32,6 +32,15 @@ def test_finish_keeps_landed_and_replaces_torn_pages(spark):
     assert contents(spark, folder) == want
 
 
+def test_many_pages_make_few_files(spark):
+    folder = scratch_path(spark, "many")
+    pages = spark.range(300).select(F.lit("077").alias("region"), F.col("id").alias("page_num"), F.lit("[]").alias("content"))
+    write_pages(pages, folder)
+    write_pages(pages.where("page_num < 2").withColumn("content", F.lit('[{"a":"x"}]')), folder)
+    assert spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).count() <= 2 * pages.rdd.getNumPartitions()
+    assert contents(spark, folder) == {("077", n): '[{"a":"x"}]' if n < 2 else "[]" for n in range(300)}
+
+
 def test_finishing_twice_changes_only_the_source(spark, sf001):
     for finish, load_files in ((loads.finish_flats_load, "flat"), (loads.finish_complexes_load, "complex")):
         folder = scratch_path(spark, load_files)
