@@ -70,7 +70,7 @@ COMPLEX_SELECTORS = {
 def complex_pages(fetched: DataFrame) -> DataFrame:
     """Current complex pages (URLs containing ``/zhk/``), tokenised."""
     pages = latest_pages(fetched, F.col("url").contains(COMPLEX_MARKER))
-    return select_elements(pages.select("url", "page_id", "html"), COMPLEX_SELECTORS)
+    return select_elements(pages.select("url", "page_id", "fetched_at", "html"), COMPLEX_SELECTORS)
 
 
 def _stars(nodes: Column, widget: Column) -> Column:
@@ -117,7 +117,7 @@ def _expert(parts: Column) -> Column:
 def complex_details(fetched: DataFrame) -> DataFrame:
     """One row per current complex page with every extracted field.
 
-    Columns: url, page_id, has_block, h1, params (array<struct<label,
+    Columns: url, page_id, fetched_at, has_block, h1, params (array<struct<label,
     value_text>> of known labels present), expert, people, builder, address,
     metro, sales_status, apartments, floors, ceiling, project_type, parking,
     deadline, description.
@@ -136,6 +136,7 @@ def _complex_stages() -> list:
     stages.append([
         "url",
         "page_id",
+        "fetched_at",
         "nodes",
         N.first_of(nodes, "block").alias("block"),
         N.first_of(nodes, "h1").alias("h1_node"),
@@ -202,6 +203,7 @@ def _complex_stages() -> list:
     stages.append([
         "url",
         "page_id",
+        "fetched_at",
         "nodes",
         "bnodes",
         "block",
@@ -229,6 +231,7 @@ def _complex_stages() -> list:
     stages.append([
         "url",
         "page_id",
+        "fetched_at",
         col("block").isNotNull().alias("has_block"),
         ustrip(N.text(col("h1_node"))).alias("h1"),
         F.filter(

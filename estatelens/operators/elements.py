@@ -9,7 +9,7 @@ Everything downstream is native Spark over that array.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,9 +47,9 @@ _ARROW_NODES = pa.list_(_ARROW_NODE)
 PARSED_BYTES = 1 << 20
 
 
-def _nodes_array(parsed: list[list[dict] | None]) -> pa.Array:
+def _nodes_array(parsed: Iterable[list[dict] | None]) -> pa.Array:
     """Build the ``nodes`` column directly from flat value lists (no per-row
-    Arrow conversion)."""
+    Arrow conversion). Pages are taken one at a time, so that each is freed before the next."""
     page_offsets, page_null = [0], []
     sel, node_id, end_id, tag = [], [], [], []
     attr_offsets, attr_keys, attr_vals = [0], [], []
@@ -100,7 +100,7 @@ def _parse_batches(selectors: dict[str, Selector], html_col: str, keep: list[str
         reader = PageReader(selectors)
         for batch in batches:
             for pages in _slices(batch, html_col):
-                nodes = _nodes_array([reader.select(body) for body in pages.column(html_col).to_pylist()])
+                nodes = _nodes_array(map(reader.select, pages.column(html_col).to_pylist()))
                 yield pa.RecordBatch.from_arrays([*(pages.column(c) for c in keep), nodes], names=keep + ["nodes"])
 
     return run

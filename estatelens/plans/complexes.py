@@ -211,7 +211,7 @@ def complex_records(fetched: DataFrame, regions: DataFrame, limit: int = 0) -> D
     cards = L.complex_cards(fetched, regions).join(plan, ["region", "page_num"], "left_semi")
     details = C.complex_details(fetched)
     keys = latest_keys(fetched).select("url", F.lit(True).alias("has_page"))
-    rows = cards.join(keys, "url", "left").join(details.drop("page_id"), "url", "left")
+    rows = cards.join(keys, "url", "left").join(details.drop("page_id", "fetched_at"), "url", "left")
     has_page = F.coalesce(F.col("has_page"), F.lit(False))
     errors = F.array_compact(
         F.array(

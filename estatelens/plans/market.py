@@ -130,11 +130,12 @@ def complex_offers(spark: SparkSession, base_dir: str, records: str | None = Non
 
     Complexes without flats and those that only flats name have a row too.
     """
+    ensure_checkpoint_dir(spark)
     amount = lambda part: money(CL.split_price(F.col("fields")[CL.PRICE])[part])
     rooms = F.col("fields")[CL.ROOMS]
     flats = current_records(spark, base_dir, "flat", records).where("complex_url is not null").select(
         F.col("complex_url").alias("url"), F.when(F.size(rooms) == 1, rooms[0]).alias("rooms"), amount("total").alias("price"), amount("per_m2").alias("ppm")
-    )
+    ).checkpoint()  # read twice below, and the pages only once
     prices = flats.groupBy("url").agg(
         F.count("*").alias("flats"), F.count("price").alias("priced"), F.min("price").alias("min_price"), F.percentile("ppm", F.lit(0.5)).alias("median_ppm")
     )

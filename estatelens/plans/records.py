@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from estatelens.operators import complexes as C
 from estatelens.operators import flats as FL
 from estatelens.operators.pages import with_region
-from estatelens.plans.listings import latest_keys
 from estatelens.session import scratch_path
 from estatelens.sinks.tables import save_table
 from estatelens.sources import tables as S
@@ -48,10 +47,9 @@ def flat_records(fetched: DataFrame, regions: DataFrame) -> DataFrame:
 
 def complex_records(fetched: DataFrame, regions: DataFrame) -> DataFrame:
     """Current complex pages: their known labels as ``fields``, and what reports ask for as columns."""
-    times = latest_keys(fetched.where(F.col("url").contains(C.COMPLEX_MARKER))).select("url", "fetched_at")
     labels = F.transform("params", lambda p: F.struct(p["label"].alias("key"), F.array(p["value_text"]).alias("value")))
     none = F.array().cast("array<struct<key:string,value:array<string>>>")
-    return with_region(C.complex_details(fetched).join(times, "url"), regions).select(
+    return with_region(C.complex_details(fetched), regions).select(
         F.lit("complex").alias("kind"), "url", "region", "page_id", "fetched_at",
         FL.last_wins_map(F.coalesce(labels, none)).alias("fields"),
         F.col("h1").alias("name"),

@@ -6,6 +6,7 @@ import pytest
 from estatelens.plans import complexes as PC
 from estatelens.plans import flats as PF
 from estatelens.plans import listings as PL
+from estatelens.plans import market as PM
 
 
 def _plan(df) -> str:
@@ -21,6 +22,7 @@ def _plan(df) -> str:
         (PL.extract_flat_links, 1, "StringContains(url,/new-flats/?page=)"),
         (PL.attach_detail_pages, 2, "EqualTo(http_status,200)"),
         (PF.price_changes_between_fetches, 0, None),
+        (PM.complex_offers, 1, None),  # complex pages; what it needs of the flat pages is stored by then
     ],
 )
 def test_python_stages_and_pushdown(spark, sf001, job, python_stages, pushed):
