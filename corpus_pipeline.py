@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.llm import decontamination, mixing, near_duplicates, repeats, toxicity
 from estatelens.llm.frames import stored
+from estatelens.llm.repeats import PASSAGE_WORDS
 from estatelens.sources.tables import read_table
 
-#: Words in the shortest repeated passage that is cut, however few bytes they have.
-PASSAGE_WORDS = 51
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity score is below a half; texts without words stay, and all if there are no labels."""

@@ -87,15 +87,24 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is cut from every document because it also stands elsewhere."""
-    cut = repeats.without_repeats(read_table(spark, sf_dir, "documents"))
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    """What is cut from every document because it also stands elsewhere.
+
+    ``n_passages`` and ``n_passage_bytes`` tell how much of the text is in repeated
+    passages of many words, which may be too short in bytes to be cut.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    cut = repeats.without_repeats(docs, words=repeats.PASSAGE_WORDS, cut_words=False)
+    removed, in_passages = (
+        F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]) for spans in ("spans", "word_spans")
+    )
     return cut.select(
         "doc_id",
         (F.octet_length("kept") + removed).alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("word_spans").cast("long").alias("n_passages"),
+        in_passages.alias("n_passage_bytes"),
     )
 
 

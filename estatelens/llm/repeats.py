@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -32,6 +32,8 @@ LENGTH, GRAM = 400, 40
 BLOCK = 2000
 #: Windows of one text that are looked at together; bounds the memory for a very long text.
 STRETCH = 1 << 22
+#: Words in the shortest repeated passage that counts however few bytes it has.
+PASSAGE_WORDS = 51
 #: Words in the part of a window of words that anchors are chosen by.
 WORD_GRAM = 8
 #: Bits of the filter that tells tasks which anchors of words occur more than once.
@@ -258,7 +260,10 @@ def compare_blocks(suffixes: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, words: int | None = None) -> DataFrame:
-    """``text_hash, spans``: all stretches of repeated bytes, and of ``words`` repeated words, of each text that has any, unmerged."""
+    """``text_hash, spans``: all stretches of repeated bytes, and of ``words`` repeated words, of each text that has any, unmerged.
+
+    Of each span, ``by_words`` tells which of both it is.
+    """
     table = stored(anchor_table(docs), "anchors")
     copies = table.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("n_bytes").alias("n_bytes"))
     whole = copies.where((F.col("copies") > 1) & (F.col("n_bytes") >= LENGTH)).select(
@@ -282,10 +287,10 @@ def repeated_spans(docs: DataFrame, words: int | None = None) -> DataFrame:
         .agg(F.first("doc_id").alias("doc_id"), F.collect_list(F.struct("gram", "at", "since", "upto", deal.alias("deal"))).alias("anchors"))
     )
     found = settled(stored(compare_blocks(suffix_rows(docs, wanted)), "repeated-windows"))
-    stretches = found.withColumn("upto", F.col("upto") + LENGTH - 1).unionByName(whole)
+    stretches = found.withColumn("upto", F.col("upto") + LENGTH - 1).unionByName(whole).withColumn("by_words", F.lit(False))
     if words:
-        stretches = stretches.unionByName(repeated_words(docs, words))
-    return stretches.groupBy("text_hash").agg(F.collect_list(F.struct("since", "upto")).alias("spans"))
+        stretches = stretches.unionByName(repeated_words(docs, words).withColumn("by_words", F.lit(True)))
+    return stretches.groupBy("text_hash").agg(F.collect_list(F.struct("since", "upto", "by_words")).alias("spans"))
 
 
 def settled(found: DataFrame) -> DataFrame:
@@ -323,7 +328,8 @@ def repeated_words(docs: DataFrame, words: int) -> DataFrame:
 
     Blanks between the words may differ. A first pass counts the anchors, a second
     compares the windows at repeated ones: within a piece of the table at once, so
-    that a very common passage leaves few rows, and then across pieces.
+    that a very common passage leaves few rows, and then across pieces, where all
+    rows are shuffled once: by window, or by text and place if already settled.
     """
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -360,35 +366,45 @@ def repeated_words(docs: DataFrame, words: int) -> DataFrame:
                 none = np.full(len(met), -1)
                 texts = batch.column(0).to_numpy()[a:b]
                 shift = offsets[a:b] - begin
+                sure = pa.array(np.arange(new.sum() + len(left) + len(met)) < new.sum())
+                place = since[i[new]] - shift[own[i[new]]]
+                spread = mix(texts[own[i[new]]].view(np.uint64) + mix(place.astype(np.uint64)))
                 columns = [
                     np.concatenate([texts[own[i[new]]], texts[own[left]], none]),
-                    np.concatenate([since[i[new]] - shift[own[i[new]]], since[left] - shift[own[left]], none]).astype(np.int32),
+                    np.concatenate([place, since[left] - shift[own[left]], none]).astype(np.int32),
                     np.concatenate([upto[i[last]] - shift[own[i[last]]], upto[left] - shift[own[left]], none]).astype(np.int32),
+                    np.concatenate([spread, window[left], met]).view(np.int64),
                 ]
-                hashes = np.concatenate([np.zeros(new.sum(), np.uint64), window[left], met]).view(np.int64)
-                open_ = pa.array(hashes, mask=np.arange(len(hashes)) < new.sum())
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), open_], names=["text_hash", "since", "upto", "window"])
+                once = np.append(np.unique(spread, return_index=True)[1], np.arange(len(spread), len(sure)))
+                rows = pa.RecordBatch.from_arrays([*map(pa.array, columns), sure], names=["text_hash", "since", "upto", "window", "sure"])
+                yield rows.take(pa.array(once))
 
     narrow = docs.select(F.xxhash64("text").alias("text_hash"), "text")
-    return settled(stored(narrow.mapInArrow(compare, "text_hash long, since int, upto int, window long"), "repeated-words"))
+    found = narrow.mapInArrow(compare, "text_hash long, since int, upto int, window long, sure boolean")
+    counted = found.withColumn("n", F.count("*").over(Window.partitionBy("window")))
+    return counted.where("since >= 0 and (sure or n > 1)").select("text_hash", "since", "upto")
 
 
 def merged(begin: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
     """The union of stretches as the fewest, in order."""
     order = np.argsort(begin, kind="stable")
     begin, reach = begin[order], np.maximum.accumulate(end[order])
-    new = np.append(True, begin[1:] > reach[:-1])
-    return list(zip(begin[new].tolist(), reach[np.append(new[1:], True)].tolist(), strict=True))
+    new = np.append(True, begin[1:] > reach[:-1])[: len(begin)]
+    return list(zip(begin[new].tolist(), reach[np.append(new[1:], True)[: len(begin)]].tolist(), strict=True))
 
 
-def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), words: int | None = None, characters: bool = False) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), words: int | None = None, characters: bool = False, cut_words: bool = True
+) -> DataFrame:
     """Cut out of every text all bytes in passages of ``LENGTH`` bytes that occur elsewhere too.
 
-    With ``words``, passages of that many words go as well, however short.
+    With ``words``, passages of that many words go as well, however short; without
+    ``cut_words`` these stay, and are only listed in ``word_spans``.
 
     Elsewhere is any other place, in the same text or another; passages do not
     cross texts, and all their occurrences go. Returns the ``keep`` columns, the
-    merged ``spans`` (array of ``start, end`` in bytes) and the remaining bytes
+    merged ``spans`` (array of ``start, end`` in bytes) that went, the merged
+    ``word_spans`` of passages of ``words`` words, and the remaining bytes
     ``kept``, which may end within a character where a passage did; with
     ``characters``, what is left of such characters goes too. A null text is
     empty. Result names replace columns of the input.
@@ -398,26 +414,30 @@ def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), words:
     rows = packed(docs, F.xxhash64("text").alias("text_hash"), "text", keep=kept)
     joined = rows.join(spans, F.col("text_hash") == F.col("of"), "left").select("row", "text", "spans")
     pair = StructType().add("start", "integer").add("end", "integer")
-    schema = rows.select("row").schema.add("spans", ArrayType(pair)).add("kept", "binary")
+    schema = rows.select("row").schema.add("spans", ArrayType(pair)).add("word_spans", ArrayType(pair)).add("kept", "binary")
     arrow_pair = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, left = [], []
+            lists, worded, left = [], [], []
             for text, found in zip(batch.column(1), batch.column(2), strict=True):
                 raw = (text.as_py() or "").encode()
-                runs = []
+                runs, word_runs = [], []
                 if found.is_valid:
-                    runs = merged(*(found.values.field(i).to_numpy() for i in range(2)))
+                    begin, end, by_words = (found.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+                    gone = ~by_words | cut_words
+                    runs, word_runs = merged(begin[gone], end[gone]), merged(begin[by_words], end[by_words])
                     cuts = [0, *(x for run in runs for x in run), len(raw)]
                     parts = (raw[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
                     raw = b"".join(part.decode(errors="ignore").encode() if characters else part for part in parts)
                 lists.append([{"start": a, "end": b} for a, b in runs])
+                worded.append([{"start": a, "end": b} for a, b in word_runs])
                 left.append(raw)
-            columns = [batch.column(0), pa.array(lists, pa.list_(arrow_pair)), pa.array(left, pa.binary())]
+            columns = [batch.column(0), *(pa.array(x, pa.list_(arrow_pair)) for x in (lists, worded)), pa.array(left, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return joined.mapInArrow(run, schema).select(*unpacked(kept, ("spans", "kept")), "spans", "kept")
+    results = ("spans", "word_spans", "kept")
+    return joined.mapInArrow(run, schema).select(*unpacked(kept, results), *results)
 
 
 def cut_texts(docs: DataFrame, words: int | None = None) -> DataFrame:

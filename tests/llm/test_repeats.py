@@ -1,5 +1,6 @@
 """Repeated passages against a count of all windows, on made-up texts."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from estatelens.llm import repeats
+from estatelens.llm import queries, repeats
+from estatelens.session import scratch_path
 from tests.llm.rows import ODD_TEXTS, frame, odd_documents, prose
 
 
@@ -75,6 +77,22 @@ def test_short_passages_of_many_words(spark):
     assert [left.get(i, []) for i in range(len(texts))] == plain_word_cut(texts, 51)
 
 
+def test_query_reports_short_passages_of_many_words(spark):
+    rng = random.Random(9)
+    letters = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(n))
+    short, few, long = letters(51), letters(50), letters(120)
+    texts = [f"{letters(20)} {x} {letters(20)}" for x in (short, few, long) for _ in range(2)] + [letters(90), None, ""]
+    base = scratch_path(spark, "tables")
+    frame(spark, texts).write.parquet(f"{base}/documents.parquet")
+    got = {r.doc_id: r for r in queries.repeated_passages(spark, base).collect()}
+    assert len(got) == len(texts)
+    passages = [(1, len(short))] * 2 + [(0, 0)] * 2 + [(1, len(long))] * 2 + [(0, 0)] * 3
+    assert [(got[i].n_passages, got[i].n_passage_bytes) for i in range(len(texts))] == passages
+    for i, (removed, spans, kept) in enumerate(plain_cut(texts)):
+        want = (len(texts[i] or ""), removed, spans, hashlib.sha256(kept).hexdigest())
+        assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, got[i].kept_sha256) == want
+
+
 @pytest.mark.parametrize("rows", ["odd", "none"])
 def test_odd_and_empty_tables(spark, rows):
     docs = odd_documents(spark).withColumns({"spans": F.lit(1), "gram": F.lit("x")})
